@@ -104,7 +104,6 @@ UNICODE_DIGITS, ASCII_DIGIT_VALUES = _decimal_digit_table()
 # a signed run of ASCII digits filling the whole field; \A and \z rather than
 # ^ and $ so that a trailing line break is not tolerated
 INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
-TRAILING_COMMAS = r",+\z"
 
 # rejection reasons, in the order they are checked
 NULL_VALUE = "null_value"
@@ -113,9 +112,33 @@ NOT_INTEGER = "not_integer"
 OUT_OF_RANGE = "out_of_range"
 
 
+# digits that always fit: 18 for a 64-bit field, 9 for a 32-bit one
+_SAFE_DIGITS = {LONG: 18, INT: 9}
+
+
+def layout_pattern(layout: Layout) -> str:
+    """Regex a line (trailing commas removed) matches when it is valid for certain.
+
+    Numbers must be ASCII and short enough to fit their width, so a match
+    needs no further check. Lines that do not match (non-ASCII digits, long
+    numbers, damaged lines) go through the exact field-by-field check.
+    """
+    fields = []
+    for f in layout.fields:
+        if f.numeric:
+            fields.append(f"[+-]?[0-9]{{1,{_SAFE_DIGITS[f.kind]}}}")
+        else:
+            fields.append("[^,]*")
+    return r"\A" + ",".join(fields) + r"(?:,[\s\S]*)?\z"
+
+
 def split_line(line: Column) -> Column:
     """Split a message at every comma, dropping trailing empty fields."""
-    return F.split(F.regexp_replace(line, TRAILING_COMMAS, ""), ",", -1)
+    return F.split(strip_trailing_commas(line), ",", -1)
+
+
+def strip_trailing_commas(line: Column) -> Column:
+    return F.rtrim(line, F.lit(","))
 
 
 def ascii_digits(text: Column) -> Column:
@@ -128,33 +151,72 @@ def is_integer_text(text: Column) -> Column:
 
 
 def integer_value(text: Column, kind: str) -> Column:
-    """The field's value, or null when it does not fit ``kind``."""
-    return ascii_digits(text).try_cast(_SPARK_TYPE[kind])
+    """The field's value, or null when it is not an integer of width ``kind``.
+
+    The cast is only attempted on text shaped like an integer: a cast that
+    fails is far slower than the shape check.
+    """
+    ascii = ascii_digits(text)
+    return F.when(ascii.rlike(INTEGER_PATTERN), ascii.try_cast(_SPARK_TYPE[kind]))
 
 
-def parse_columns(line: Column, layout: Layout, parts: Column | None = None) -> dict[str, Column]:
-    """Typed field columns plus ``reject_reason`` and ``reject_field``.
+def is_valid(line: Column, layout: Layout) -> Column:
+    """True when ``line`` is valid in ``layout``, false otherwise (also for a null line).
 
-    ``reject_reason`` is null for a valid line; otherwise it is the first
-    failing check: null value, too few fields, then the first numeric field (in
-    field order) that is not an integer or does not fit its width.
-    ``reject_field`` is that numeric field's 0-based position.
+    One regex decides almost every line; only the lines it cannot vouch for
+    are split and checked field by field.
     """
-    parts = split_line(line) if parts is None else parts
-    count = F.size(parts)
+    stripped = strip_trailing_commas(line)
+    parts = F.split(stripped, ",", -1)
+    exact = F.size(parts) >= layout.min_fields
+    for pos, f in enumerate(layout.fields):
+        if f.numeric:
+            exact = exact & integer_value(F.get(parts, pos), f.kind).isNotNull()
+    return F.coalesce(stripped.rlike(layout_pattern(layout)) | exact, F.lit(False))
+
+
+def field_columns(line: Column, layout: Layout, valid: bool = False) -> dict[str, Column]:
+    """The layout's typed fields of ``line``; numeric fields are null when invalid.
+
+    With ``valid`` the line is known to be valid, so numbers are cast directly
+    and only translated to ASCII digits when the direct cast fails.
+    """
+    parts = split_line(line)
     out: dict[str, Column] = {}
-    reason = F.when(line.isNull(), F.lit(NULL_VALUE)).when(count < layout.min_fields, F.lit(TOO_FEW_FIELDS))
-    field = F.when(line.isNull() | (count < layout.min_fields), F.lit(None).cast("int"))
     for pos, f in enumerate(layout.fields):
         raw = F.get(parts, pos)
         if not f.numeric:
             out[f.name] = raw
+        elif valid:
+            out[f.name] = F.coalesce(raw.try_cast(f.spark_type), ascii_digits(raw).try_cast(f.spark_type))
+        else:
+            out[f.name] = integer_value(raw, f.kind)
+    return out
+
+
+def reject_columns(line: Column, layout: Layout) -> dict[str, Column]:
+    """``reject_reason`` and ``reject_field`` of a line, both null for a valid line.
+
+    ``reject_reason`` is the first failing check: null value, too few fields,
+    then the first numeric field (in field order) that is not an integer or
+    does not fit its width. ``reject_field`` is that numeric field's 0-based
+    position.
+    """
+    parts = split_line(line)
+    count = F.size(parts)
+    reason = F.when(line.isNull(), F.lit(NULL_VALUE)).when(count < layout.min_fields, F.lit(TOO_FEW_FIELDS))
+    field = F.when(line.isNull() | (count < layout.min_fields), F.lit(None).cast("int"))
+    for pos, f in enumerate(layout.fields):
+        if not f.numeric:
             continue
-        value = integer_value(raw, f.kind)
-        out[f.name] = value
+        raw = F.get(parts, pos)
         shaped = is_integer_text(raw)
+        value = ascii_digits(raw).try_cast(_SPARK_TYPE[f.kind])
         reason = reason.when(~shaped, F.lit(NOT_INTEGER)).when(value.isNull(), F.lit(OUT_OF_RANGE))
         field = field.when(~shaped | value.isNull(), F.lit(pos))
-    out["reject_reason"] = reason
-    out["reject_field"] = field
-    return out
+    return {"reject_reason": reason, "reject_field": field}
+
+
+def parse_columns(line: Column, layout: Layout) -> dict[str, Column]:
+    """Typed fields plus ``reject_reason`` and ``reject_field`` (see ``reject_columns``)."""
+    return {**field_columns(line, layout), **reject_columns(line, layout)}

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.layouts import Layout, parse_columns
+from ..functions.layouts import Layout, field_columns, is_valid, parse_columns, reject_columns
 
 FEED_META = ["msg_id", "topic_partition", "msg_offset", "arrival_ts"]
 
@@ -28,9 +28,11 @@ def parse(feed: DataFrame, layout: Layout, line_col: str = "line") -> DataFrame:
     return feed.select("*", *[c.alias(name) for name, c in cols.items()])
 
 
-def valid_records(feed: DataFrame, layout: Layout) -> DataFrame:
+def valid_records(feed: DataFrame, layout: Layout, line_col: str = "line") -> DataFrame:
     """Valid records with feed metadata and typed fields; landed copies are still present."""
-    return parse(feed, layout).where(F.col("reject_reason").isNull()).select(*FEED_META, *layout.names)
+    line = F.col(line_col)
+    fields = field_columns(line, layout, valid=True)
+    return feed.where(is_valid(line, layout)).select(*FEED_META, *[c.alias(n) for n, c in fields.items()])
 
 
 def land(feed: DataFrame, layout: Layout) -> DataFrame:
@@ -44,7 +46,10 @@ def rejects(feed: DataFrame, layout: Layout, feed_name: str | None = None, keep_
     With ``keep_line`` the raw line and record metadata travel along, which is
     what a quarantine table stores.
     """
-    parsed = parse(feed, layout).where(F.col("reject_reason").isNotNull())
+    line = F.col("line")
+    parsed = feed.where(~is_valid(line, layout)).select(
+        "*", *[c.alias(n) for n, c in reject_columns(line, layout).items()]
+    )
     cols: list[Column | str] = []
     if feed_name is not None:
         cols.append(F.lit(feed_name).alias("feed"))

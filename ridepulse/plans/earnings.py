@@ -27,12 +27,11 @@ DELAY_MS = 1_000
 LATENESS_MS = 10_000
 STAGE_MS = 5_000
 
-EARNINGS = [F.sum("fare").alias("total_fare"), F.count(F.lit(1)).alias("rides")]
-
 
 def driver_earnings(rides: DataFrame, time_ms: str, size_ms: int) -> DataFrame:
     """Fare total and ride count per driver per window of ``time_ms``."""
-    return tumble(rides, time_ms, size_ms, ["driver"], EARNINGS)
+    earnings = [F.sum("fare").alias("total_fare"), F.count(F.lit(1)).alias("rides")]
+    return tumble(rides, time_ms, size_ms, ["driver"], earnings)
 
 
 def counted_fares(spark: SparkSession, data_dir: str, size_ms: int = WINDOW_MS, lateness_ms: int = 0) -> DataFrame:

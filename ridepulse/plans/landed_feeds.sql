@@ -1,12 +1,13 @@
 -- Landing rules of the three feeds, as DuckDB SQL over views trip_feed, ride_feed, fare_feed.
 -- Lines split at every comma after trailing commas are removed; numeric fields are an optional
--- sign and decimal digits (any Unicode decimal digit, mapped to ASCII by the translate table).
+-- sign and decimal digits (any Unicode decimal digit, mapped to ASCII by the translate table,
+-- which only fields holding non-ASCII characters need).
 WITH
 trip_split AS (
   SELECT *, string_split(regexp_replace(line, ',+$', ''), ',') AS f FROM trip_feed
 ),
 trip_typed AS (
-  SELECT *, translate(f[1], '{digits}', '{values}') AS n0 FROM trip_split
+  SELECT *, CASE WHEN strlen(f[1]) = length(f[1]) THEN f[1] ELSE translate(f[1], '{digits}', '{values}') END AS n0 FROM trip_split
 ),
 trip_checked AS (
   SELECT msg_id, topic_partition, msg_offset, arrival_ts, line,
@@ -26,8 +27,8 @@ ride_split AS (
   SELECT *, string_split(regexp_replace(line, ',+$', ''), ',') AS f FROM ride_like
 ),
 ride_typed AS (
-  SELECT *, translate(f[3], '{digits}', '{values}') AS n2, translate(f[5], '{digits}', '{values}') AS n4,
-         translate(f[6], '{digits}', '{values}') AS n5, translate(f[7], '{digits}', '{values}') AS n6
+  SELECT *, CASE WHEN strlen(f[3]) = length(f[3]) THEN f[3] ELSE translate(f[3], '{digits}', '{values}') END AS n2, CASE WHEN strlen(f[5]) = length(f[5]) THEN f[5] ELSE translate(f[5], '{digits}', '{values}') END AS n4,
+         CASE WHEN strlen(f[6]) = length(f[6]) THEN f[6] ELSE translate(f[6], '{digits}', '{values}') END AS n5, CASE WHEN strlen(f[7]) = length(f[7]) THEN f[7] ELSE translate(f[7], '{digits}', '{values}') END AS n6
   FROM ride_split
 ),
 ride_checked AS (

@@ -13,6 +13,7 @@ FEED_TABLES = ("trip_feed", "ride_feed", "fare_feed", "group_commits")
 def duckdb_for(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
+    con.execute("SET enable_progress_bar = false")
     for name in FEED_TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
     return con
