@@ -36,8 +36,12 @@ def valid_records(feed: DataFrame, layout: Layout, line_col: str = "line") -> Da
 
 
 def land(feed: DataFrame, layout: Layout) -> DataFrame:
-    """One typed row per distinct valid ``msg_id``."""
-    return valid_records(feed, layout).dropDuplicates(["msg_id"])
+    """One typed row per distinct valid ``msg_id``.
+
+    Landed copies repeat a record in every column, so ``distinct`` is the
+    de-duplication by ``msg_id``; it plans as a hash aggregate.
+    """
+    return valid_records(feed, layout).distinct()
 
 
 def rejects(feed: DataFrame, layout: Layout, feed_name: str | None = None, keep_line: bool = False) -> DataFrame:

@@ -19,17 +19,18 @@ without funnelling the feed through one task, as a scan over a hierarchy of
 arrival-time buckets (hour, second, millisecond):
 
 1. the maximum event time per millisecond bucket is aggregated (partially, before
-   any shuffle), then rolled up to seconds and hours, tables whose sizes depend on
-   the time span covered, not on the number of records;
+   its shuffle), then rolled up to seconds and hours: tables whose sizes depend
+   on the time span covered, not on the number of records;
 2. an exclusive running maximum over hours, over the seconds of each hour and over
    the milliseconds of each second gives, per millisecond bucket, the maximum over
    all earlier buckets;
 3. inside each millisecond bucket a window function ordered by
    ``(arrival_ts, msg_id)`` adds the records of the same bucket that came earlier.
 
-Only step 3 touches every record; it shares one hash partitioning on the
-millisecond bucket with the de-duplication of landed copies (copies share their
-arrival time), so the whole scan costs one shuffle of the records.
+The records are shuffled once, hash-partitioned on the millisecond bucket: that
+partitioning serves both the de-duplication of landed copies (copies share their
+arrival time) and the window of step 3. Everything else runs on the small
+bucket tables.
 """
 
 from __future__ import annotations
@@ -69,20 +70,27 @@ def prior_max(
 ) -> DataFrame:
     """Add ``out``: the largest ``value`` over rows strictly before each row in ``(order_ts, tiebreak)`` order.
 
-    ``out`` is null for the first row. With ``dedup`` the rows are first made
-    distinct on ``tiebreak`` (copies of a record share ``order_ts``, so this
-    happens inside the same partitioning).
+    ``out`` is null for the first row. With ``dedup`` repeated rows are
+    dropped first: a record landed twice repeats every column, including its
+    ``order_ts``, so copies meet in the same partition of the scan's shuffle
+    and the de-duplication costs no shuffle of its own. Select only the
+    columns needed before calling.
     """
     names = [f"_b{i}" for i in range(len(widths))]
-    us = F.unix_micros(F.col(order_ts))
+    # arrival times are never null; saying so keeps the optimizer from adding a
+    # different null filter to each branch that reads the bucket tables, so the
+    # branches stay identical and Spark computes the shared tables once
+    us = F.coalesce(F.unix_micros(F.col(order_ts)), F.lit(0).cast("bigint"))
     rows = df
     for name, width in zip(names, widths):
         rows = rows.withColumn(name, _bucket(us, width))
     finest = names[-1]
 
-    # step 1: per-bucket maxima, finest level first; max ignores copies, so
-    # these need no de-duplication
-    levels = [rows.groupBy(*names).agg(F.max(value).alias("_m"))]
+    # step 1: per-bucket maxima, finest level first. These aggregate partially
+    # before their shuffle, so only a few rows per bucket and task move; max
+    # ignores copies, so no de-duplication is needed here.
+    finest_max = rows.groupBy(*names).agg(F.max(value).alias("_m"))
+    levels = [finest_max]
     for depth in range(len(names) - 1, 0, -1):
         levels.insert(0, levels[0].groupBy(*names[:depth]).agg(F.max("_m").alias("_m")))
 
@@ -97,10 +105,12 @@ def prior_max(
         level = levels[depth].select(parent, child, "_m").join(prefix.withColumnRenamed(_PRIOR, "_up"), parent)
         prefix = level.select(child, F.greatest("_up", F.max("_m").over(inside)).alias(_PRIOR))
 
-    # step 3: records of the same finest bucket that came earlier
+    # step 3: records of the same finest bucket that came earlier. This is the
+    # one shuffle of the records, on the finest bucket; copies of a record share
+    # their arrival time, so they meet in it and de-duplicate without another.
     rows = rows.repartition(finest)
     if dedup:
-        rows = rows.dropDuplicates([finest, tiebreak])
+        rows = rows.distinct()
     same_bucket = Window.partitionBy(finest).orderBy(order_ts, tiebreak).rowsBetween(_BEFORE, -1)
     rows = rows.withColumn("_within", F.max(value).over(same_bucket))
     rows = rows.join(prefix, finest)

@@ -2,22 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.layouts import FARE, RIDE, TRIP, Layout
-from ..operators.ingest import land, valid_records
+from ..operators.ingest import valid_records
 from ..operators.windows import with_arrival_ms
 from ..sources.feeds import FARE_FEED, RIDE_FEED, TRIP_FEED, read_feed
 
 LAYOUT_OF_FEED: dict[str, Layout] = {TRIP_FEED: TRIP, RIDE_FEED: RIDE, FARE_FEED: FARE}
 
 
-def landed(spark: SparkSession, data_dir: str, feed: str, layout: Layout | None = None) -> DataFrame:
-    """Distinct valid records of ``feed`` with ``arrival_ms``; the layout defaults to the feed's own."""
-    rows = land(read_feed(spark, data_dir, feed), layout or LAYOUT_OF_FEED[feed])
-    return with_arrival_ms(rows)
+def landed(spark: SparkSession, data_dir: str, feed: str, layout: Layout | None = None,
+           columns: Sequence[str] | None = None) -> DataFrame:
+    """Distinct valid records of ``feed`` with ``arrival_ms``; the layout defaults to the feed's own.
+
+    ``columns`` names the record columns a job needs (``msg_id`` is always
+    kept). Landed copies repeat a record in every column, so a ``distinct``
+    over just those columns de-duplicates by ``msg_id`` as a hash aggregate
+    and shuffles nothing the job does not read.
+    """
+    rows = valid(spark, data_dir, feed, layout, columns).distinct()
+    return with_arrival_ms(rows) if "arrival_ts" in rows.columns else rows
 
 
-def valid(spark: SparkSession, data_dir: str, feed: str, layout: Layout | None = None) -> DataFrame:
+def valid(spark: SparkSession, data_dir: str, feed: str, layout: Layout | None = None,
+          columns: Sequence[str] | None = None) -> DataFrame:
     """Valid records of ``feed`` before de-duplication (for jobs that de-duplicate in their own shuffle)."""
-    return valid_records(read_feed(spark, data_dir, feed), layout or LAYOUT_OF_FEED[feed])
+    rows = valid_records(read_feed(spark, data_dir, feed), layout or LAYOUT_OF_FEED[feed])
+    if columns is None:
+        return rows
+    return rows.select("msg_id", *[c for c in columns if c != "msg_id"])

@@ -18,19 +18,19 @@ from .common import landed
 WINDOW_MS = 10_000
 
 
-def dropoff_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+def dropoff_rides(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
     """Distinct records of the fare topic whose first six fields are a valid ride."""
-    return landed(spark, data_dir, FARE_FEED, RIDE)
+    return landed(spark, data_dir, FARE_FEED, RIDE, columns)
 
 
 def dropoffs_per_location_arrival_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides per drop-off location per 10-second arrival-time window."""
-    return tumble(dropoff_rides(spark, data_dir), "arrival_ms", WINDOW_MS, ["dropoff"])
+    return tumble(dropoff_rides(spark, data_dir, ["arrival_ts", "dropoff"]), "arrival_ms", WINDOW_MS, ["dropoff"])
 
 
 def dropoffs_per_location_dropoff_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides per drop-off location per 10-second drop-off-time window, however late they arrived."""
-    return tumble(dropoff_rides(spark, data_dir), "dropoff_ms", WINDOW_MS, ["dropoff"])
+    return tumble(dropoff_rides(spark, data_dir, ["dropoff_ms", "dropoff"]), "dropoff_ms", WINDOW_MS, ["dropoff"])
 
 
 def location_flow_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def location_flow_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     Each ride becomes two rows (its pickup and its drop-off) in the same scan,
     and one aggregate counts both sides.
     """
-    rides = dropoff_rides(spark, data_dir)
+    rides = dropoff_rides(spark, data_dir, ["pickup_ms", "pickup", "dropoff_ms", "dropoff"])
     sides = F.array(
         F.struct(window_start("pickup_ms", WINDOW_MS).alias("window_start"), F.col("pickup").alias("location"),
                  F.lit(1).alias("p"), F.lit(0).alias("d")),

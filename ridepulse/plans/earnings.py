@@ -26,6 +26,7 @@ WINDOW_MS = 10_000
 DELAY_MS = 1_000
 LATENESS_MS = 10_000
 STAGE_MS = 5_000
+FARE_COLUMNS = ["arrival_ts", "pickup_ms", "driver", "fare"]
 
 
 def driver_earnings(rides: DataFrame, time_ms: str, size_ms: int) -> DataFrame:
@@ -36,17 +37,20 @@ def driver_earnings(rides: DataFrame, time_ms: str, size_ms: int) -> DataFrame:
 
 def counted_fares(spark: SparkSession, data_dir: str, size_ms: int = WINDOW_MS, lateness_ms: int = 0) -> DataFrame:
     """Rides the event-time top-earner job counts under its 1-second watermark."""
-    return counted(valid(spark, data_dir, FARE_FEED), "pickup_ms", size_ms, DELAY_MS, lateness_ms)
+    rides = valid(spark, data_dir, FARE_FEED, columns=FARE_COLUMNS)
+    return counted(rides, "pickup_ms", size_ms, DELAY_MS, lateness_ms)
 
 
 def driver_earnings_per_event_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fare total per driver per 10-second pickup-time window, every valid ride counted."""
-    return driver_earnings(landed(spark, data_dir, FARE_FEED), "pickup_ms", WINDOW_MS)
+    rides = landed(spark, data_dir, FARE_FEED, columns=["pickup_ms", "driver", "fare"])
+    return driver_earnings(rides, "pickup_ms", WINDOW_MS)
 
 
 def driver_earnings_per_arrival_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """First stage of the two-stage job: fare total per driver per 5-second arrival window."""
-    totals = driver_earnings(landed(spark, data_dir, FARE_FEED), "arrival_ms", STAGE_MS)
+    rides = landed(spark, data_dir, FARE_FEED, columns=["arrival_ts", "driver", "fare"])
+    totals = driver_earnings(rides, "arrival_ms", STAGE_MS)
     return totals.drop("rides")
 
 
@@ -113,7 +117,7 @@ def top_driver_with_allowed_lateness(spark: SparkSession, data_dir: str) -> Data
 
 def late_rides_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides the event-time top-earner job drops as late, kept instead of lost."""
-    marked = classify(valid(spark, data_dir, FARE_FEED), "pickup_ms", WINDOW_MS, DELAY_MS, 0)
+    marked = classify(valid(spark, data_dir, FARE_FEED, columns=FARE_COLUMNS), "pickup_ms", WINDOW_MS, DELAY_MS, 0)
     return marked.where(F.col("status") != ON_TIME).select(
         "msg_id", "driver", "pickup_ms", "fare", "arrival_ts", "window_start"
     )

@@ -91,4 +91,4 @@ def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_ride_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid rides written back as canonical six-field lines; landing them again is the identity."""
-    return landed(spark, data_dir, RIDE_FEED).select("msg_id", to_line(RIDE))
+    return landed(spark, data_dir, RIDE_FEED, columns=RIDE.names).select("msg_id", to_line(RIDE))

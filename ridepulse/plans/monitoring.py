@@ -28,7 +28,8 @@ HEAVY_SHARE = 0.01
 
 
 def _lags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return landed(spark, data_dir, FARE_FEED).withColumn("lag_ms", F.col("arrival_ms") - F.col("pickup_ms"))
+    rides = landed(spark, data_dir, FARE_FEED, columns=["arrival_ts", "pickup_ms"])
+    return rides.withColumn("lag_ms", F.col("arrival_ms") - F.col("pickup_ms"))
 
 
 def arrival_lag_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +55,8 @@ def approx_lag_quantiles_per_window(spark: SparkSession, data_dir: str) -> DataF
 
 def approx_distinct_drivers_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct drivers per 10-second pickup-time window (HyperLogLog++ sketch)."""
-    return tumble(landed(spark, data_dir, FARE_FEED), "pickup_ms", WINDOW_MS, aggs=[
+    rides = landed(spark, data_dir, FARE_FEED, columns=["pickup_ms", "driver"])
+    return tumble(rides, "pickup_ms", WINDOW_MS, aggs=[
         F.approx_count_distinct("driver", DISTINCT_RSD).alias("distinct_drivers"),
         F.count(F.lit(1)).alias("rides"),
     ])
@@ -66,7 +68,8 @@ def approx_heavy_drivers_hourly(spark: SparkSession, data_dir: str, share: float
     Counts per (hour, driver) are a plain partial aggregate, so they are exact
     at no extra cost; the hour totals are one row per hour and join back.
     """
-    per_driver = tumble(landed(spark, data_dir, FARE_FEED), "pickup_ms", HOUR_MS, ["driver"])
+    rides = landed(spark, data_dir, FARE_FEED, columns=["pickup_ms", "driver"])
+    per_driver = tumble(rides, "pickup_ms", HOUR_MS, ["driver"])
     per_hour = per_driver.groupBy("window_start").agg(F.sum("rides").alias("window_rides"))
     joined = per_driver.join(per_hour, "window_start")
     return joined.where(F.col("rides") >= F.col("window_rides") * F.lit(share)).select(

@@ -19,11 +19,13 @@ from .common import landed, valid
 WINDOW_MS = 10_000
 DELAY_MS = 2_000
 LATENESS_MS = 10_000
+RIDE_COLUMNS = ["arrival_ts", "pickup_ms", "pickup", "driver"]
 
 
 def ride_lateness(spark: SparkSession, data_dir: str, lateness_ms: int = LATENESS_MS) -> DataFrame:
     """Every distinct valid ride with its window, watermark and lateness status."""
-    return classify(valid(spark, data_dir, RIDE_FEED), "pickup_ms", WINDOW_MS, DELAY_MS, lateness_ms)
+    return classify(valid(spark, data_dir, RIDE_FEED, columns=RIDE_COLUMNS), "pickup_ms", WINDOW_MS, DELAY_MS,
+                    lateness_ms)
 
 
 def lateness_status_per_ride(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +34,8 @@ def lateness_status_per_ride(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def counted_rides(spark: SparkSession, data_dir: str, lateness_ms: int = 0) -> DataFrame:
-    return counted(valid(spark, data_dir, RIDE_FEED), "pickup_ms", WINDOW_MS, DELAY_MS, lateness_ms)
+    rides = valid(spark, data_dir, RIDE_FEED, columns=RIDE_COLUMNS)
+    return counted(rides, "pickup_ms", WINDOW_MS, DELAY_MS, lateness_ms)
 
 
 def pickups_per_location_event_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +45,8 @@ def pickups_per_location_event_window(spark: SparkSession, data_dir: str) -> Dat
 
 def pickups_per_location_all_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill: rides per pickup location per pickup-time window, no ride dropped."""
-    return tumble(landed(spark, data_dir, RIDE_FEED), "pickup_ms", WINDOW_MS, ["pickup"])
+    rides = landed(spark, data_dir, RIDE_FEED, columns=["pickup_ms", "pickup"])
+    return tumble(rides, "pickup_ms", WINDOW_MS, ["pickup"])
 
 
 def pickups_with_allowed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,8 @@ from .common import landed, valid
 
 WINDOW_MS = 10_000
 DELAY_MS = 2_000
+TRIP_COLUMNS = ["arrival_ts", "event_ms", "pickup", "dropoff"]
+PAIR_COLUMNS = ["arrival_ts", "pickup", "dropoff"]
 
 
 def total_rides_per_arrival_window(spark: SparkSession, data_dir: str, size_ms: int = WINDOW_MS) -> DataFrame:
@@ -28,7 +30,7 @@ def total_rides_per_arrival_window(spark: SparkSession, data_dir: str, size_ms:
     The first trip is the one with the smallest ``arrival_ts``, then the
     smallest ``msg_id``; it is picked by an aggregate, not a sort.
     """
-    trips = landed(spark, data_dir, TRIP_FEED)
+    trips = landed(spark, data_dir, TRIP_FEED, columns=TRIP_COLUMNS)
     first = F.min(F.struct("arrival_ts", "msg_id", "event_ms", "pickup", "dropoff")).alias("first")
     out = tumble(trips, "arrival_ms", size_ms, aggs=[F.count(F.lit(1)).alias("rides"), first])
     return out.select("window_start", "window_end", "first.event_ms", "first.pickup", "first.dropoff", "rides")
@@ -40,17 +42,17 @@ def route_counts(trips: DataFrame, time_ms: str, size_ms: int = WINDOW_MS) -> Da
 
 def route_counts_per_arrival_window(spark: SparkSession, data_dir: str, size_ms: int = WINDOW_MS) -> DataFrame:
     """Trips per concatenated route per arrival-time window."""
-    return route_counts(landed(spark, data_dir, TRIP_FEED), "arrival_ms", size_ms)
+    return route_counts(landed(spark, data_dir, TRIP_FEED, columns=PAIR_COLUMNS), "arrival_ms", size_ms)
 
 
 def rides_per_location_pair(spark: SparkSession, data_dir: str, size_ms: int = WINDOW_MS) -> DataFrame:
     """Trips per (pickup, dropoff) pair per arrival-time window; pairs never collide."""
-    return tumble(landed(spark, data_dir, TRIP_FEED), "arrival_ms", size_ms, ["pickup", "dropoff"])
+    return tumble(landed(spark, data_dir, TRIP_FEED, columns=PAIR_COLUMNS), "arrival_ms", size_ms, ["pickup", "dropoff"])
 
 
 def route_collisions(spark: SparkSession, data_dir: str, size_ms: int = WINDOW_MS) -> DataFrame:
     """Routes of an arrival window that merge more than one distinct (pickup, dropoff) pair."""
-    pairs = tumble(landed(spark, data_dir, TRIP_FEED), "arrival_ms", size_ms, ["pickup", "dropoff"])
+    pairs = rides_per_location_pair(spark, data_dir, size_ms)
     per_route = with_route(pairs).groupBy("window_start", "window_end", "route").agg(
         F.count(F.lit(1)).alias("pairs"), F.sum("rides").alias("rides")
     )
@@ -78,7 +80,7 @@ def write_route_counts_text(
 
 def counted_trips(spark: SparkSession, data_dir: str, size_ms: int, delay_ms: int) -> DataFrame:
     """Trips an event-time job counts: those whose window had not closed behind the watermark."""
-    return counted(valid(spark, data_dir, TRIP_FEED), "event_ms", size_ms, delay_ms)
+    return counted(valid(spark, data_dir, TRIP_FEED, columns=TRIP_COLUMNS), "event_ms", size_ms, delay_ms)
 
 
 def rides_per_event_window(spark: SparkSession, data_dir: str, size_ms: int = WINDOW_MS,
