@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import sys
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 # settings every job expects; all are standard Spark options
@@ -51,3 +53,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, job: str, run: str | None = None) -> str:
     """A folder for one job's output or streaming checkpoint under the shared root."""
     return os.path.join(checkpoint_root(spark), "ridepulse", job, run or uuid.uuid4().hex)
+
+
+def ship_with_functions(module_name: str) -> None:
+    """Send a module's code along with the functions it hands to Python workers.
+
+    Functions are normally pickled by reference and re-imported on the
+    workers, which then need the package installed; pickling the module's
+    functions by value lets a job run where only the driver has it.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -21,6 +21,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import ship_with_functions
+
+ship_with_functions(__name__)
+
 OUTPUT_SCHEMA = "window_start BIGINT, window_end BIGINT, key STRING, rides BIGINT"
 STATE_SCHEMA = "starts ARRAY<BIGINT>, counts ARRAY<BIGINT>"
 

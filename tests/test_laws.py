@@ -112,3 +112,32 @@ def test_approximate_jobs_stay_within_their_error(spark, odd_dir):
             tolerance = -(-n // 100)
             positions = [i + 1 for i, v in enumerate(values) if v == got]
             assert positions and min(abs(p - target) for p in positions) <= tolerance
+
+
+def test_user_window_code_matches_the_declarative_jobs(spark, odd_dir):
+    from ridepulse.plans import custom
+
+    assert rows(custom.apply_global_window(spark, odd_dir)) == rows(earnings.top_driver_all_rides(spark, odd_dir))
+    keyed = custom.apply_keyed_window(spark, odd_dir).select("window_start", "pickup", "rides")
+    assert rows(keyed) == rows(pickups.pickups_per_location_all_rides(spark, odd_dir).select(
+        "window_start", "pickup", "rides"))
+    profile = custom.apply_keyed_window(spark, odd_dir).orderBy(F.desc("drivers")).first()
+    assert profile.drivers >= 1 and profile.top_driver is not None
+
+
+def test_running_counts_end_at_the_final_counts(spark, odd_dir):
+    from ridepulse.plans import custom
+
+    changes = custom.pickups_running_counts(spark, odd_dir)
+    last = changes.groupBy("window_start", "pickup").agg(F.max(F.struct("batch_start", "rides")).alias("l"))
+    final = last.select("window_start", "pickup", F.col("l.rides").alias("rides"))
+    assert rows(final) == rows(pickups.pickups_per_location_event_window(spark, odd_dir).select(
+        "window_start", "pickup", "rides"))
+    assert changes.where("batch_start >= window_end").count() > 0
+
+
+def test_wall_clock_replay_counts_arrival_windows(spark, odd_dir):
+    from ridepulse.plans import custom
+
+    wall = custom.dropoffs_per_location_wall_clock(spark, odd_dir).drop("emitted_ms")
+    assert rows(wall) == rows(dropoffs.dropoffs_per_location_arrival_window(spark, odd_dir))
