@@ -68,8 +68,7 @@ def apply_keyed_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_global_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """User code per 10-second pickup window across all drivers: the top earner, as the window function
-    of the original top-earner job computed it (per-driver sums, then the largest)."""
+    """User code per 10-second pickup window across all drivers: the top earner from per-driver fare sums."""
     fares = landed(spark, data_dir, FARE_FEED, columns=["pickup_ms", "driver", "fare"])
 
     def per_driver(df: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ BATCH_COLUMN = "batch_id"
 
 
 def to_console(df: DataFrame, checkpoint: str, output_mode: str = "append", trigger: dict | None = None):
-    """Print a stream's results, the way the original jobs printed theirs."""
+    """Print a stream's results to standard output, for watching a job by eye."""
     writer = df.writeStream.format("console").outputMode(output_mode).option("truncate", "false")
     writer = writer.option("checkpointLocation", checkpoint)
     if trigger:
