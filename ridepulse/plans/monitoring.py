@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.timecols import HOUR_MS
+from ..functions.timecols import HOUR_MS, minute_start
 from ..operators.offsets import consumer_lag, resume_positions
 from ..operators.windows import tumble
 from ..sources.feeds import FARE_FEED, FEEDS, TOPIC_OF_FEED, read_commits, read_feed
@@ -110,3 +110,34 @@ def resume_offsets_after_stop(spark: SparkSession, data_dir: str, at=None) -> Da
 def consumer_lag_per_partition(spark: SparkSession, data_dir: str, at=None) -> DataFrame:
     """Per group and partition: records appended by ``at`` that the group's last commit leaves unread."""
     return consumer_lag(read_commits(spark, data_dir), _all_records(spark, data_dir), _at(spark, data_dir, at))
+
+
+def busiest_pickup_zones_per_hour(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
+    """The ``top`` pickup zones of each one-hour pickup window, with rides and share of the hour.
+
+    A top-k report: zones are counted per hour with a partial aggregate, and
+    only the (hour, zone) counts are ranked, ties to the smaller zone name.
+    """
+    rides = landed(spark, data_dir, FARE_FEED, columns=["pickup_ms", "pickup"])
+    per_zone = tumble(rides, "pickup_ms", HOUR_MS, ["pickup"])
+    per_hour = per_zone.groupBy("window_start").agg(F.sum("rides").alias("_hour_rides"))
+    order = Window.partitionBy("window_start").orderBy(F.col("rides").desc(), F.col("pickup"))
+    ranked = per_zone.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    return ranked.join(per_hour, "window_start").select(
+        "window_start", "window_end", "rank", "pickup", "rides", (F.col("rides") / F.col("_hour_rides")).alias("share")
+    )
+
+
+def late_arrivals_per_partition(spark: SparkSession, data_dir: str, delay_ms: int = 1_000) -> DataFrame:
+    """Per fare-topic partition and minute of arrival: valid rides, and those arriving over ``delay_ms`` after pickup.
+
+    A ride that reaches the broker more than the watermark delay after its
+    pickup risks being dropped by an event-time job; a partition whose share
+    jumps points at a stalled producer or broker.
+    """
+    rides = landed(spark, data_dir, FARE_FEED, columns=["topic_partition", "arrival_ts", "pickup_ms"])
+    lag = F.col("arrival_ms") - F.col("pickup_ms")
+    out = rides.groupBy("topic_partition", minute_start("arrival_ts").alias("minute_start")).agg(
+        F.count(F.lit(1)).alias("rides"), F.count(F.when(lag > delay_ms, F.lit(1))).alias("late_rides")
+    )
+    return out.withColumn("late_share", F.col("late_rides") / F.col("rides"))
