@@ -152,3 +152,71 @@ def test_wall_clock_windows_close_while_idle(spark):
         q.stop()
     rows = spark.table("wall_clock").collect()
     assert [(r.key, r.rides) for r in rows] == [("B", 2)]
+
+
+def _replay_in_arrival_order(spark, data_dir, feed, slices):
+    """Write a feed as files of consecutive arrival-time slices, oldest first."""
+    from ridepulse.sources.feeds import read_feed
+
+    root = _scratch()
+    folder = os.path.join(root, "feed")
+    os.makedirs(folder)
+    rows = read_feed(spark, data_dir, feed)
+    bounds = rows.agg(F.min("arrival_ts"), F.max("arrival_ts")).first()
+    lo, hi = bounds[0].timestamp(), bounds[1].timestamp()
+    step = (hi - lo) / slices
+    for i in range(slices):
+        start, end = lo + i * step, (lo + (i + 1) * step if i < slices - 1 else hi + 1)
+        part = rows.where((F.unix_micros("arrival_ts") >= int(start * 1e6)) & (F.unix_micros("arrival_ts") < int(end * 1e6)))
+        tmp = os.path.join(root, f"tmp{i}")
+        part.coalesce(1).write.parquet(tmp)
+        for name in os.listdir(tmp):
+            if name.endswith(".parquet"):
+                os.rename(os.path.join(tmp, name), os.path.join(folder, f"{feed}-{i:04d}.parquet"))
+        time.sleep(0.05)
+    return root, folder
+
+
+def test_two_stage_stream_equals_table(spark, small_dir):
+    from ridepulse.plans.earnings import top_driver_two_stage_arrival
+    from ridepulse.sources.feeds import read_landed_stream
+    from ridepulse.streaming.windows import two_stage_top_driver_stream
+
+    root, folder = _replay_in_arrival_order(spark, small_dir, "fare_feed", 6)
+    landed_dir = os.path.join(root, "landed")
+    q = land_stream(read_feed_stream(spark, folder, "fare_feed", max_files_per_trigger=1), FARE, landed_dir,
+                    os.path.join(root, "ckpt-land"), "fare_feed", {"availableNow": True})
+    q.awaitTermination()
+    # landed rides as a stream, arrival windows closed by the replay's own later arrivals
+    fares = read_landed_stream(spark, os.path.join(landed_dir, "rides"), FARE.ddl())
+    q = (two_stage_top_driver_stream(fares).writeStream.outputMode("append").format("memory")
+         .queryName("two_stage").option("checkpointLocation", os.path.join(root, "ckpt-top"))
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    streamed = {(r.window_start, r.driver, r.total_fare) for r in spark.table("two_stage").collect()}
+    table = {(r.window_start, r.driver, r.total_fare) for r in top_driver_two_stage_arrival(spark, small_dir).collect()}
+    # the newest windows stay open at the end of a finite stream; everything emitted matches
+    assert streamed and streamed <= table
+    assert len(streamed) >= len(table) - 2
+
+
+def test_stream_starts_at_the_groups_committed_position(spark):
+    from ridepulse.streaming.positions import from_positions, kafka_starting_offsets
+
+    positions = spark.createDataFrame([("fare-events", 0, 3), ("fare-events", 1, 0)],
+                                      "topic STRING, topic_partition INT, resume_offset BIGINT")
+    assert kafka_starting_offsets(positions) == '{"fare-events": {"0": 3, "1": 0}}'
+    root = _scratch()
+    folder = os.path.join(root, "feed")
+    os.makedirs(folder)
+    data = [(m, p, off, T0, _fare_line("ann", 1, 1)) for m, (p, off) in enumerate([(0, 1), (0, 3), (0, 4), (1, 0)])]
+    df = spark.createDataFrame(data, FEED_SCHEMA).coalesce(1)
+    df.write.parquet(os.path.join(root, "tmp"))
+    for name in os.listdir(os.path.join(root, "tmp")):
+        if name.endswith(".parquet"):
+            os.rename(os.path.join(root, "tmp", name), os.path.join(folder, "fare_feed-0.parquet"))
+    stream = from_positions(read_feed_stream(spark, folder, "fare_feed"), positions)
+    q = (stream.writeStream.format("memory").queryName("resumed").option("checkpointLocation", os.path.join(root, "c"))
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert sorted((r.topic_partition, r.msg_offset) for r in spark.table("resumed").collect()) == [(0, 3), (0, 4), (1, 0)]
