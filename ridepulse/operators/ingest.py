@@ -35,12 +35,23 @@ def valid_records(feed: DataFrame, layout: Layout, line_col: str = "line") -> Da
     return feed.where(is_valid(line, layout)).select(*FEED_META, *[c.alias(n) for n, c in fields.items()])
 
 
-def land(feed: DataFrame, layout: Layout) -> DataFrame:
+def land(feed: DataFrame, layout: Layout, on_error: str = "skip") -> DataFrame:
     """One typed row per distinct valid ``msg_id``.
 
     Landed copies repeat a record in every column, so ``distinct`` is the
-    de-duplication by ``msg_id``; it plans as a hash aggregate.
+    de-duplication by ``msg_id``; it plans as a hash aggregate. Invalid lines
+    are left out (``on_error="skip"``, the companion of ``rejects``) or stop
+    the job at the first one (``on_error="fail"``), naming its ``msg_id`` and
+    reason.
     """
+    if on_error == "fail":
+        line = F.col("line")
+        reasons = reject_columns(line, layout)
+        message = F.concat(F.lit(f"invalid {layout.name} line in record "), F.col("msg_id").cast("string"),
+                           F.lit(": "), reasons["reject_reason"])
+        feed = feed.where(F.when(is_valid(line, layout), F.lit(True)).otherwise(F.raise_error(message)))
+    elif on_error != "skip":
+        raise ValueError(f"on_error must be 'skip' or 'fail', not {on_error!r}")
     return valid_records(feed, layout).distinct()
 
 

@@ -107,3 +107,14 @@ def test_fast_validity_agrees_with_reasons(spark, odd_dir):
             checked = parse(feed, layout).select(
                 is_valid(F.col("line"), layout).alias("fast"), F.col("reject_reason").isNull().alias("exact"))
             assert checked.where("fast <> exact").count() == 0
+
+
+def test_strict_landing_fails_on_the_first_bad_line(spark):
+    from pyspark.errors import PySparkException
+    from py4j.protocol import Py4JJavaError
+
+    good = _feed(spark, ["ann,A,1,B,2,3,5"])
+    assert land(good, FARE, on_error="fail").count() == 1
+    bad = _feed(spark, ["ann,A,1,B,2,3,5", "ann,A,1,B,2,3,12.5"])
+    with pytest.raises((PySparkException, Py4JJavaError), match="not_integer"):
+        land(bad, FARE, on_error="fail").collect()
