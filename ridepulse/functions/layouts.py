@@ -129,12 +129,20 @@ def layout_pattern(layout: Layout) -> str:
             fields.append(f"[+-]?[0-9]{{1,{_SAFE_DIGITS[f.kind]}}}")
         else:
             fields.append("[^,]*")
-    return r"\A" + ",".join(fields) + r"(?:,[\s\S]*)?\z"
+    # anchored at the start and stopping after the layout's last field, so the
+    # extra fields of a long line are never scanned (rlike finds, not matches)
+    return r"\A" + ",".join(fields) + r"(?:,|\z)"
 
 
-def split_line(line: Column) -> Column:
-    """Split a message at every comma, dropping trailing empty fields."""
-    return F.split(strip_trailing_commas(line), ",", -1)
+def split_line(line: Column, layout: Layout | None = None) -> Column:
+    """Split a message at every comma, dropping trailing empty fields.
+
+    With a ``layout`` the split stops after the layout's fields: everything
+    past them stays in one last element, which is ignored. The number of
+    elements still tells whether the layout's fields are all there.
+    """
+    limit = -1 if layout is None else layout.min_fields + 1
+    return F.split(strip_trailing_commas(line), ",", limit)
 
 
 def strip_trailing_commas(line: Column) -> Column:
@@ -167,7 +175,7 @@ def is_valid(line: Column, layout: Layout) -> Column:
     are split and checked field by field.
     """
     stripped = strip_trailing_commas(line)
-    parts = F.split(stripped, ",", -1)
+    parts = F.split(stripped, ",", layout.min_fields + 1)
     exact = F.size(parts) >= layout.min_fields
     for pos, f in enumerate(layout.fields):
         if f.numeric:
@@ -181,7 +189,7 @@ def field_columns(line: Column, layout: Layout, valid: bool = False) -> dict[str
     With ``valid`` the line is known to be valid, so numbers are cast directly
     and only translated to ASCII digits when the direct cast fails.
     """
-    parts = split_line(line)
+    parts = split_line(line, layout)
     out: dict[str, Column] = {}
     for pos, f in enumerate(layout.fields):
         raw = F.get(parts, pos)
@@ -202,7 +210,7 @@ def reject_columns(line: Column, layout: Layout) -> dict[str, Column]:
     does not fit its width. ``reject_field`` is that numeric field's 0-based
     position.
     """
-    parts = split_line(line)
+    parts = split_line(line, layout)
     count = F.size(parts)
     reason = F.when(line.isNull(), F.lit(NULL_VALUE)).when(count < layout.min_fields, F.lit(TOO_FEW_FIELDS))
     field = F.when(line.isNull() | (count < layout.min_fields), F.lit(None).cast("int"))

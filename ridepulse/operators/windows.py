@@ -40,19 +40,20 @@ def tumble(
     df: DataFrame,
     time_ms: str | Column,
     size_ms: int,
-    keys: Sequence[str] = (),
+    keys: Sequence[str | Column] = (),
     aggs: Sequence[Column] = (),
 ) -> DataFrame:
     """Aggregate ``df`` per tumbling window of ``size_ms`` and ``keys``.
 
-    Empty windows produce no row. With no ``aggs`` the result counts rows as
+    Keys are column names or computed columns (give them an alias). Empty
+    windows produce no row. With no ``aggs`` the result counts rows as
     ``rides``.
     """
     t = F.col(time_ms) if isinstance(time_ms, str) else time_ms
     aggs = list(aggs) or [F.count(F.lit(1)).alias("rides")]
     out = df.groupBy(window_start(t, size_ms).alias("window_start"), *keys).agg(*aggs)
-    return out.select("window_start", window_end("window_start", size_ms).alias("window_end"), *keys,
-                      *[c for c in out.columns if c not in ("window_start", *keys)])
+    rest = [c for c in out.columns if c != "window_start"]
+    return out.select("window_start", window_end("window_start", size_ms).alias("window_end"), *rest)
 
 
 def top_per_window(

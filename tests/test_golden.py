@@ -81,3 +81,9 @@ def test_two_stage_by_arrival(rides):
     totals = tumble(rides, "arrival_ms", 5_000, ["driver"], [F.sum("fare").alias("total_fare")])
     assert by_window(top_per_window(totals), "driver", "total_fare") == {
         0: {("bob", 50)}, 10000: {("bob", 44)}, 15000: {("bob", 10)}, 35000: {("cy", 99)}}
+
+
+def test_keys_can_be_computed(rides):
+    zone_size = F.length("pickup").alias("zone_size")
+    got = by_window(tumble(rides, "pickup_ms", 10_000, [zone_size]), "zone_size", "rides")
+    assert got[0] == {(1, 3), (2, 3)}
