@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 
 from ..functions.timecols import epoch_ms, window_end, window_start
 
-WIN = ["window_start", "window_end"]
-
 
 def with_arrival_ms(df: DataFrame, ts: str = "arrival_ts", name: str = "arrival_ms") -> DataFrame:
     return df.withColumn(name, epoch_ms(ts))
