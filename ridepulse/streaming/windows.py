@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from ..functions.layouts import Layout
 from ..operators.ingest import valid_records
-from ..operators.windows import with_arrival_ms
+from ..operators.windows import rank_per_window, with_arrival_ms
+from ..sources.sinks import write_keyed_batch
 
 # largest epoch-millisecond value that still converts to a timestamp
 _MAX_TIMESTAMP_MS = 253_402_300_799_999
@@ -130,3 +131,25 @@ def pickup_counts_stream(rides: DataFrame, delay_ms: int = 2_000, lateness_ms: i
     then holds corrected counts for rides up to the lateness behind.
     """
     return flatten_window(windowed(rides, "pickup_ms", 10_000, ["pickup"], delay_ms=delay_ms + lateness_ms))
+
+
+def driver_totals_stream(fares: DataFrame, time_ms: str = "pickup_ms", size_ms: int = 10_000,
+                         delay_ms: int = 1_000) -> DataFrame:
+    """Final fare total per driver of each closed window (append mode), flattened."""
+    totals = windowed(fares, time_ms, size_ms, ["driver"], [F.sum("fare").alias("total_fare")], delay_ms)
+    return flatten_window(totals)
+
+
+def leaderboard_batch_writer(path: str):
+    """A ``foreachBatch`` function ranking the drivers of the windows a micro-batch closed.
+
+    In append mode a window's per-driver totals all arrive in the micro-batch
+    that closes it, so each batch is ranked on its own with a batch window
+    function (ranking is not available on a stream) and upserted into the
+    keyed table at ``path``, keyed by (window, driver).
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        ranked = rank_per_window(batch).select("window_start", "window_end", "rank", "driver", "total_fare")
+        write_keyed_batch(ranked, batch_id, path)
+
+    return write

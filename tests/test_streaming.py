@@ -220,3 +220,24 @@ def test_stream_starts_at_the_groups_committed_position(spark):
          .trigger(availableNow=True).start())
     q.awaitTermination()
     assert sorted((r.topic_partition, r.msg_offset) for r in spark.table("resumed").collect()) == [(0, 3), (0, 4), (1, 0)]
+
+
+def test_leaderboard_stream_ranks_closed_windows(spark):
+    from ridepulse.streaming.windows import driver_totals_stream, leaderboard_batch_writer
+
+    root = _scratch()
+    feed_dir = os.path.join(root, "feed")
+    os.makedirs(feed_dir)
+    # made-up rides: three drivers in the first window, bob and cy tied; a later ride closes it
+    _write_file(spark, feed_dir, "a", [(1, 1, 0, _fare_line("cy", 1, 30)), (2, 2, 0, _fare_line("bob", 2, 20)),
+                                       (3, 3, 0, _fare_line("bob", 3, 10)), (4, 4, 0, _fare_line("ann", 4, 5))])
+    _write_file(spark, feed_dir, "b", [(5, 5, 1, _fare_line("ann", 25, 1))])
+    _write_file(spark, feed_dir, "c", [(6, 6, 2, _fare_line("ann", 60, 1))])
+    stream = parse_stream(read_feed_stream(spark, feed_dir, "fare_feed", max_files_per_trigger=1), FARE)
+    table = os.path.join(root, "board")
+    q = (driver_totals_stream(stream).writeStream.outputMode("append").foreachBatch(leaderboard_batch_writer(table))
+         .option("checkpointLocation", os.path.join(root, "ckpt")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    board = read_keyed_table(spark, table, ["window_start", "driver"]).where(F.col("window_start") == BASE_MS)
+    assert sorted((r.rank, r.driver, r.total_fare) for r in board.collect()) == [
+        (1, "bob", 30), (2, "cy", 30), (3, "ann", 5)]
