@@ -6,10 +6,12 @@ reason; ``to_lines`` writes rides back as canonical lines.
 
 De-duplication is by ``msg_id``: a record landed twice carries the same
 ``msg_id`` and identical values, while a line re-sent by its producer is a new
-record with its own ``msg_id`` and counts again. The de-duplicating shuffle is
-hash-partitioned on ``msg_id``, which spreads evenly however skewed the ride
-keys are, and it runs after validation and column pruning so that only the
-needed columns of valid records cross the network.
+record with its own ``msg_id`` and counts again. Because copies agree in every
+column, a ``distinct`` over any selection that includes ``msg_id`` is that
+de-duplication; it plans as a hash aggregate with map-side combining, its
+shuffle is hash-partitioned on columns that include ``msg_id`` (so it spreads
+evenly however skewed the ride keys are), and it runs after validation and
+column pruning so that only the needed columns of valid records move.
 """
 
 from __future__ import annotations
@@ -71,7 +73,7 @@ def rejects(feed: DataFrame, layout: Layout, feed_name: str | None = None, keep_
     cols += ["msg_id", F.col("reject_reason").alias("reason"), F.col("reject_field").alias("field")]
     if keep_line:
         cols += ["topic_partition", "msg_offset", "arrival_ts", "line"]
-    return parsed.select(*cols).dropDuplicates(["msg_id"])
+    return parsed.select(*cols).distinct()
 
 
 def with_route(df: DataFrame, pickup: str = "pickup", dropoff: str = "dropoff", name: str = "route") -> DataFrame:

@@ -58,7 +58,7 @@ def reject_rate_per_partition(spark: SparkSession, data_dir: str) -> DataFrame:
         frames.append(parsed.select(
             F.lit(feed).alias("feed"), "topic_partition", minute_start("arrival_ts").alias("minute_start"), "msg_id",
             F.col("reject_reason").isNotNull().alias("rejected"),
-        ).dropDuplicates(["msg_id"]))
+        ).distinct())
     out = _union(frames).groupBy("feed", "topic_partition", "minute_start").agg(
         F.count(F.lit(1)).alias("records"), F.count(F.when(F.col("rejected"), F.lit(1))).alias("rejected")
     )
