@@ -153,3 +153,26 @@ def leaderboard_batch_writer(path: str):
         write_keyed_batch(ranked, batch_id, path)
 
     return write
+
+
+def two_stage_emission_stream(fares: DataFrame, size_ms: int = 5_000, delay_ms: int = 0) -> DataFrame:
+    """The two-stage job labelled by the window in which first-stage totals reach the second stage.
+
+    First-stage totals are emitted when their arrival window ends, so they
+    belong to the second-stage window that starts there. The second stage
+    windows the first stage's own event time (``window_time``, one microsecond
+    before the end), which keeps the watermark, on a grid shifted by one
+    microsecond short of the size, so that moment opens the next window.
+    """
+    totals = arrival_windowed(fares, size_ms, ["driver"], [F.sum("fare").alias("total_fare")], delay_ms)
+    shift = f"{size_ms * 1000 - 1} microseconds"
+    best = F.min(F.struct((-F.col("total_fare")).alias("neg"), F.col("driver").alias("name"))).alias("best")
+    picked = totals.groupBy(F.window(F.window_time("window"), f"{size_ms} milliseconds", startTime=shift)
+                            .alias("emit")).agg(best)
+    start = F.unix_micros(F.col("emit.start")) + F.lit(1)
+    return picked.select(
+        F.floor(start / 1000).cast("bigint").alias("window_start"),
+        (F.floor(start / 1000).cast("bigint") + F.lit(size_ms)).alias("window_end"),
+        F.col("best.name").alias("driver"),
+        (-F.col("best.neg")).alias("total_fare"),
+    )

@@ -241,3 +241,23 @@ def test_leaderboard_stream_ranks_closed_windows(spark):
     board = read_keyed_table(spark, table, ["window_start", "driver"]).where(F.col("window_start") == BASE_MS)
     assert sorted((r.rank, r.driver, r.total_fare) for r in board.collect()) == [
         (1, "bob", 30), (2, "cy", 30), (3, "ann", 5)]
+
+
+def test_emission_window_stream_labels_the_next_window(spark, small_dir):
+    from ridepulse.plans.earnings import top_driver_two_stage_emission_window
+    from ridepulse.sources.feeds import read_landed_stream
+    from ridepulse.streaming.windows import two_stage_emission_stream
+
+    root, folder = _replay_in_arrival_order(spark, small_dir, "fare_feed", 4)
+    landed_dir = os.path.join(root, "landed")
+    land_stream(read_feed_stream(spark, folder, "fare_feed", max_files_per_trigger=1), FARE, landed_dir,
+                os.path.join(root, "ckpt-land"), "fare_feed", {"availableNow": True}).awaitTermination()
+    fares = read_landed_stream(spark, os.path.join(landed_dir, "rides"), FARE.ddl())
+    q = (two_stage_emission_stream(fares).writeStream.outputMode("append").format("memory").queryName("emission")
+         .option("checkpointLocation", os.path.join(root, "ckpt")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    streamed = {(r.window_start, r.driver, r.total_fare) for r in spark.table("emission").collect()}
+    table = {(r.window_start, r.driver, r.total_fare)
+             for r in top_driver_two_stage_emission_window(spark, small_dir).collect()}
+    assert streamed and streamed <= table
+    assert len(streamed) >= len(table) - 3
