@@ -48,9 +48,11 @@ def upsert_new_records(batch: DataFrame, path: str) -> None:
     batch = _with_hour(batch).distinct()
     if _table_exists(batch, path):
         hours = [r[0] for r in batch.select(HOUR_COLUMN).distinct().collect()]
-        existing = batch.sparkSession.read.parquet(path).where(F.col(HOUR_COLUMN).isin(hours)).select(
-            "msg_id", HOUR_COLUMN
-        )
+        # the table has the batch's own schema; giving it also reads a table
+        # that so far holds only empty batches
+        existing = batch.sparkSession.read.schema(batch.schema).parquet(path).where(
+            F.col(HOUR_COLUMN).isin(hours)
+        ).select("msg_id", HOUR_COLUMN)
         batch = batch.join(existing, ["msg_id", HOUR_COLUMN], "left_anti")
     batch.write.mode("append").partitionBy(HOUR_COLUMN).parquet(path)
 

@@ -261,3 +261,34 @@ def test_emission_window_stream_labels_the_next_window(spark, small_dir):
              for r in top_driver_two_stage_emission_window(spark, small_dir).collect()}
     assert streamed and streamed <= table
     assert len(streamed) >= len(table) - 3
+
+
+def test_pickup_stream_lies_between_the_table_rules(spark, small_dir):
+    from ridepulse.plans.pickups import pickups_per_location_all_rides, pickups_per_location_event_window
+    from ridepulse.sources.feeds import read_landed_stream
+
+    root, folder = _replay_in_arrival_order(spark, small_dir, "ride_feed", 8)
+    landed_dir = os.path.join(root, "landed")
+    land_stream(read_feed_stream(spark, folder, "ride_feed", max_files_per_trigger=1), RIDE, landed_dir,
+                os.path.join(root, "ckpt-land"), "ride_feed", {"availableNow": True}).awaitTermination()
+    rides = read_landed_stream(spark, os.path.join(landed_dir, "rides"), RIDE.ddl())
+    q = (pickup_counts_stream(rides).writeStream.outputMode("append").format("memory").queryName("pickup_stream")
+         .option("checkpointLocation", os.path.join(root, "ckpt")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    streamed = {(r.window_start, r.pickup): r.rides for r in spark.table("pickup_stream").collect()}
+    strict = {(r.window_start, r.pickup): r.rides for r in pickups_per_location_event_window(spark, small_dir).collect()}
+    every = {(r.window_start, r.pickup): r.rides for r in pickups_per_location_all_rides(spark, small_dir).collect()}
+    assert streamed
+    for key, n in streamed.items():
+        assert strict.get(key, 0) <= n <= every[key]
+
+
+def test_landing_takes_batches_without_rejects(spark):
+    from ridepulse.streaming.landing import landing_batch_writer
+
+    root = _scratch()
+    write = landing_batch_writer(FARE, os.path.join(root, "rides"), os.path.join(root, "quarantine"))
+    write(spark.createDataFrame([(1, 0, 1, T0, _fare_line("ann", 1, 5))], FEED_SCHEMA), 0)
+    write(spark.createDataFrame([(2, 0, 2, T0, _fare_line("bob", 1, 5)), (3, 0, 3, T0, "x")], FEED_SCHEMA), 1)
+    assert spark.read.parquet(os.path.join(root, "rides")).count() == 2
+    assert [r.msg_id for r in spark.read.parquet(os.path.join(root, "quarantine")).collect()] == [3]
