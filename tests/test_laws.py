@@ -141,3 +141,12 @@ def test_wall_clock_replay_counts_arrival_windows(spark, odd_dir):
 
     wall = custom.dropoffs_per_location_wall_clock(spark, odd_dir).drop("emitted_ms")
     assert rows(wall) == rows(dropoffs.dropoffs_per_location_arrival_window(spark, odd_dir))
+
+
+def test_route_text_replaces_earlier_output(spark, small_dir, tmp_path):
+    folder = str(tmp_path / "routes")
+    first = trips.write_route_counts_text(spark, small_dir, folder)
+    second = trips.write_route_counts_text(spark, small_dir, folder)
+    written = sorted(r.value for r in spark.read.text(folder).collect())
+    assert written == sorted(r.value for r in second.collect()) == sorted(r.value for r in first.collect())
+    assert all(v.startswith("(") and v.endswith(")") for v in written)

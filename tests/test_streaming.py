@@ -292,3 +292,31 @@ def test_landing_takes_batches_without_rejects(spark):
     write(spark.createDataFrame([(2, 0, 2, T0, _fare_line("bob", 1, 5)), (3, 0, 3, T0, "x")], FEED_SCHEMA), 1)
     assert spark.read.parquet(os.path.join(root, "rides")).count() == 2
     assert [r.msg_id for r in spark.read.parquet(os.path.join(root, "quarantine")).collect()] == [3]
+
+
+def test_window_stream_restarts_without_losing_or_repeating_windows(spark):
+    root = _scratch()
+    feed_dir, out_dir, ckpt = (os.path.join(root, d) for d in ("feed", "out", "ckpt"))
+    os.makedirs(feed_dir)
+
+    def run():
+        rides = parse_stream(read_feed_stream(spark, feed_dir, "fare_feed", max_files_per_trigger=1), RIDE)
+        q = (pickup_counts_stream(rides).writeStream.outputMode("append").format("parquet")
+             .option("path", out_dir).option("checkpointLocation", ckpt).trigger(availableNow=True).start())
+        q.awaitTermination()
+
+    # made-up pickups: one per second, windows of 10 s close as later files arrive
+    for i in range(3):
+        _write_file(spark, feed_dir, f"{i}", [(10 * i + k, 10 * i + k, i, _fare_line("ann", 10 * i + k, 1))
+                                              for k in range(10)])
+    run()
+    first = spark.read.parquet(out_dir).count()
+    for i in range(3, 6):
+        _write_file(spark, feed_dir, f"{i}", [(10 * i + k, 10 * i + k, i, _fare_line("ann", 10 * i + k, 1))
+                                              for k in range(10)])
+    run()
+    out = spark.read.parquet(out_dir)
+    windows = [(r.window_start - BASE_MS, r.rides) for r in out.orderBy("window_start").collect()]
+    assert first >= 1
+    assert windows == [(w * 10_000, 10) for w in range(len(windows))]
+    assert len(windows) >= 4
