@@ -2,7 +2,7 @@
 
 ``parse`` types every record and says why a bad one fails; ``land`` keeps the
 valid records once per ``msg_id``; ``rejects`` keeps the others with their
-reason; ``to_lines`` writes rides back as canonical lines.
+reason; ``to_line`` writes rides back as canonical lines.
 
 De-duplication is by ``msg_id``: a record landed twice carries the same
 ``msg_id`` and identical values, while a line re-sent by its producer is a new

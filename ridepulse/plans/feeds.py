@@ -13,9 +13,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.layouts import RIDE
+from ..functions.layouts import RIDE, is_valid
 from ..functions.timecols import minute_start
-from ..operators.ingest import FEED_META, parse, rejects, to_line
+from ..operators.ingest import FEED_META, rejects, to_line
 from ..sources.feeds import FARE_FEED, FEEDS, RIDE_FEED, TRIP_FEED, read_feed
 from .common import LAYOUT_OF_FEED, landed
 
@@ -54,10 +54,10 @@ def reject_rate_per_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed, broker partition and minute of arrival: records, rejected records and their share."""
     frames = []
     for feed in FEEDS:
-        parsed = parse(read_feed(spark, data_dir, feed), LAYOUT_OF_FEED[feed])
-        frames.append(parsed.select(
+        records = read_feed(spark, data_dir, feed)
+        frames.append(records.select(
             F.lit(feed).alias("feed"), "topic_partition", minute_start("arrival_ts").alias("minute_start"), "msg_id",
-            F.col("reject_reason").isNotNull().alias("rejected"),
+            (~is_valid(F.col("line"), LAYOUT_OF_FEED[feed])).alias("rejected"),
         ).distinct())
     out = _union(frames).groupBy("feed", "topic_partition", "minute_start").agg(
         F.count(F.lit(1)).alias("records"), F.count(F.when(F.col("rejected"), F.lit(1))).alias("rejected")
