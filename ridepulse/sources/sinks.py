@@ -18,6 +18,12 @@ from pyspark.sql import functions as F
 BATCH_COLUMN = "batch_id"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
+
+
 def to_console(df: DataFrame, checkpoint: str, output_mode: str = "append", trigger: dict | None = None):
     """Print a stream's results to standard output, for watching a job by eye."""
     writer = df.writeStream.format("console").outputMode(output_mode).option("truncate", "false")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ..functions.layouts import Layout
 from ..operators.ingest import rejects, valid_records
+from ..sources.sinks import path_exists
 
 HOUR_COLUMN = "arrival_hour"
 
@@ -29,16 +30,6 @@ def _with_hour(df: DataFrame) -> DataFrame:
     return df.withColumn(HOUR_COLUMN, F.date_format(F.date_trunc("hour", "arrival_ts"), "yyyyMMddHH"))
 
 
-def _table_exists(df: DataFrame, path: str) -> bool:
-    jvm = df.sparkSession._jvm
-    conf = df.sparkSession._jsc.hadoopConfiguration()
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(conf)
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")) or (
-        fs.exists(hpath) and len(fs.listStatus(hpath)) > 0
-    )
-
-
 def upsert_new_records(batch: DataFrame, path: str) -> None:
     """Append the rows of ``batch`` whose ``msg_id`` is not yet in the table at ``path``.
 
@@ -46,7 +37,7 @@ def upsert_new_records(batch: DataFrame, path: str) -> None:
     the list of hours is one value per hour of the batch, however many rows it has.
     """
     batch = _with_hour(batch).distinct()
-    if _table_exists(batch, path):
+    if path_exists(batch.sparkSession, path):
         hours = [r[0] for r in batch.select(HOUR_COLUMN).distinct().collect()]
         # the table has the batch's own schema; giving it also reads a table
         # that so far holds only empty batches

@@ -34,7 +34,7 @@ def _write_file(spark, folder, name, rows):
 
 
 def _fare_line(driver, pickup_s, fare, pickup="A"):
-    ms = BASE_MS + int(pickup_s * 1000)
+    ms = BASE_MS + round(pickup_s * 1000)
     return f"{driver},{pickup},{ms},B,{ms + 500},{ms + 550},{fare}"
 
 
@@ -320,3 +320,42 @@ def test_window_stream_restarts_without_losing_or_repeating_windows(spark):
     assert first >= 1
     assert windows == [(w * 10_000, 10) for w in range(len(windows))]
     assert len(windows) >= 4
+
+
+def _late_records(spark, batches):
+    from ridepulse.streaming.late_data import late_records_writer
+
+    root = _scratch()
+    feed_dir = os.path.join(root, "feed")
+    os.makedirs(feed_dir)
+    msg = 0
+    for i, times in enumerate(batches):
+        rows = []
+        for t in times:
+            msg += 1
+            rows.append((msg, msg, i, _fare_line("ann", t / 1000, 1)))
+        _write_file(spark, feed_dir, f"{i:03d}", rows)
+    stream = parse_stream(read_feed_stream(spark, feed_dir, "fare_feed", max_files_per_trigger=1), RIDE)
+    side, log = os.path.join(root, "late"), os.path.join(root, "log")
+    q = (stream.writeStream.foreachBatch(late_records_writer("pickup_ms", 10_000, 2_000, side, log))
+         .option("checkpointLocation", os.path.join(root, "ckpt")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    if not os.path.isdir(side):
+        return []
+    return sorted(r.pickup_ms - BASE_MS for r in spark.read.parquet(side).collect())
+
+
+def test_late_records_go_to_a_side_table(spark):
+    assert _late_records(spark, [[1000], [12000], [2000], [30000]]) == []
+    assert _late_records(spark, [[1000], [12000], [12500], [2000, 2001, 2002], [30000]]) == [2000, 2001, 2002]
+
+
+def test_side_table_matches_what_the_window_job_drops(spark):
+    batches = [[1000, 4000], [9000], [15000], [3000, 21000], [8000], [26000, 14000], [40000], [60000]]
+    late = _late_records(spark, batches)
+    counted = _run_batches(spark, batches, lambda s: pickup_counts_stream(s))
+    total = sum(len(b) for b in batches)
+    emitted = sum(r.rides for r in counted.collect())
+    open_windows = {t - t % 10_000 for b in batches for t in b if t - t % 10_000 >= 50_000}
+    still_open = sum(1 for b in batches for t in b if t - t % 10_000 in open_windows)
+    assert emitted + len(late) + still_open == total
