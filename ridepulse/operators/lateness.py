@@ -14,29 +14,33 @@ record is
 - ``late_allowed`` if not, but ``watermark < window_end - 1 + lateness``,
 - ``dropped`` otherwise.
 
-The running maximum is a global prefix scan in arrival order. It is computed
-without funnelling the feed through one task, as a scan over a hierarchy of
-arrival-time buckets (hour, second, millisecond):
-
-1. the maximum event time per millisecond bucket is aggregated (partially, before
-   its shuffle), then rolled up to seconds and hours: tables whose sizes depend
-   on the time span covered, not on the number of records;
-2. an exclusive running maximum over hours, over the seconds of each hour and over
-   the milliseconds of each second gives, per millisecond bucket, the maximum over
-   all earlier buckets;
-3. inside each millisecond bucket a window function ordered by
-   ``(arrival_ts, msg_id)`` adds the records of the same bucket that came earlier.
-
-The records are shuffled once, hash-partitioned on the millisecond bucket: that
-partitioning serves both the de-duplication of landed copies (copies share their
-arrival time) and the window of step 3. Everything else runs on the small
-bucket tables.
+The running maximum is a global prefix scan in arrival order, computed as a
+blocked scan so that no task receives more than its share of records:
+
+1. approximate quantiles of the arrival time cut the arrival order into
+   blocks of about equal size; the block count grows with the input size and
+   is capped, and the boundaries (one value per block) become constants of
+   the plan, so every retry assigns the same blocks;
+2. the largest event time per block is aggregated (partially, before its
+   shuffle) into a table of one row per block, and an exclusive running
+   maximum over that table gives each block the maximum over all earlier
+   blocks; it is broadcast, its size bounded by the block cap;
+3. the records are shuffled once, on their block, and a window function ordered
+   by ``(arrival_ts, msg_id)`` inside each block adds the records of the same
+   block that came earlier. Copies of a record share their arrival time, so
+   they meet in the same block and de-duplicate there.
+
+Blocks split any busy stretch of arrival time, down to a single microsecond:
+only records that arrive in the very same microsecond are always in one block.
+Correctness does not depend on the quantiles; only the balance of the blocks
+does.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,16 +51,45 @@ ON_TIME = "on_time"
 LATE_ALLOWED = "late_allowed"
 DROPPED = "dropped"
 
-# arrival-time bucket widths of the scan, coarsest first, in microseconds:
-# an hour, a second, a millisecond
-BUCKET_WIDTHS_US = (3_600_000_000, 1_000_000, 1_000)
+# input bytes per block of the scan, and the most blocks it uses; the cap
+# bounds the per-block table that is broadcast
+BLOCK_BYTES = 64 * 1024 * 1024
+MAX_BLOCKS = 100_000
 
+_BLOCK = "_block"
 _PRIOR = "_prior"
 _BEFORE = Window.unboundedPreceding
 
 
-def _bucket(us: Column, width: int) -> Column:
-    return us - F.pmod(us, F.lit(width).cast("bigint"))
+def _block_count(df: DataFrame) -> int:
+    """Blocks for ``df``: at least the shuffle width, one per ``BLOCK_BYTES`` of estimated input, capped.
+
+    Inputs whose size the planner cannot estimate get the shuffle width.
+    """
+    spark = df.sparkSession
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    unknown = int(spark.conf.get("spark.sql.defaultSizeInBytes", str(2**63 - 1)))
+    if estimate >= unknown:
+        return width
+    return max(1, min(MAX_BLOCKS, max(width, math.ceil(estimate / BLOCK_BYTES))))
+
+
+def arrival_blocks(df: DataFrame, order_ts: str = "arrival_ts", blocks: int | None = None) -> list[float]:
+    """Boundaries cutting ``order_ts`` into about ``blocks`` equal parts (epoch microseconds).
+
+    One aggregate over the input; the driver receives at most ``blocks - 1``
+    values. Quantiles need only be rough: the rank error of the sketch moves
+    a boundary a little, never the result of the scan.
+    """
+    blocks = blocks or _block_count(df)
+    if blocks <= 1:
+        return []
+    accuracy = max(1_000, 4 * blocks)
+    shares = [i / blocks for i in range(1, blocks)]
+    row = df.agg(F.percentile_approx(F.unix_micros(order_ts), shares, accuracy).alias("q")).first()
+    values = row["q"] if row is not None and row["q"] is not None else []
+    return sorted({float(v) for v in values})
 
 
 def prior_max(
@@ -66,55 +99,35 @@ def prior_max(
     order_ts: str = "arrival_ts",
     tiebreak: str = "msg_id",
     dedup: bool = True,
-    widths: Sequence[int] = BUCKET_WIDTHS_US,
+    blocks: int | None = None,
 ) -> DataFrame:
     """Add ``out``: the largest ``value`` over rows strictly before each row in ``(order_ts, tiebreak)`` order.
 
     ``out`` is null for the first row. With ``dedup`` repeated rows are
     dropped first: a record landed twice repeats every column, including its
-    ``order_ts``, so copies meet in the same partition of the scan's shuffle
-    and the de-duplication costs no shuffle of its own. Select only the
-    columns needed before calling.
+    ``order_ts``, so copies meet in the same block and the de-duplication
+    costs no shuffle of its own. Select only the columns needed before
+    calling. Computing the block boundaries runs one job when called.
     """
-    names = [f"_b{i}" for i in range(len(widths))]
-    # arrival times are never null; saying so keeps the optimizer from adding a
-    # different null filter to each branch that reads the bucket tables, so the
-    # branches stay identical and Spark computes the shared tables once
-    us = F.coalesce(F.unix_micros(F.col(order_ts)), F.lit(0).cast("bigint"))
-    rows = df
-    for name, width in zip(names, widths):
-        rows = rows.withColumn(name, _bucket(us, width))
-    finest = names[-1]
-
-    # step 1: per-bucket maxima, finest level first. These aggregate partially
-    # before their shuffle, so only a few rows per bucket and task move; max
-    # ignores copies, so no de-duplication is needed here.
-    finest_max = rows.groupBy(*names).agg(F.max(value).alias("_m"))
-    levels = [finest_max]
-    for depth in range(len(names) - 1, 0, -1):
-        levels.insert(0, levels[0].groupBy(*names[:depth]).agg(F.max("_m").alias("_m")))
-
-    # step 2: exclusive running maximum down the hierarchy
-    top = levels[0]
-    prefix = top.withColumn(
-        _PRIOR, F.max("_m").over(Window.orderBy(names[0]).rowsBetween(_BEFORE, -1))
-    ).select(names[0], _PRIOR)
-    for depth in range(1, len(names)):
-        parent, child = names[depth - 1], names[depth]
-        inside = Window.partitionBy(parent).orderBy(child).rowsBetween(_BEFORE, -1)
-        level = levels[depth].select(parent, child, "_m").join(prefix.withColumnRenamed(_PRIOR, "_up"), parent)
-        prefix = level.select(child, F.greatest("_up", F.max("_m").over(inside)).alias(_PRIOR))
-
-    # step 3: records of the same finest bucket that came earlier. This is the
-    # one shuffle of the records, on the finest bucket; copies of a record share
-    # their arrival time, so they meet in it and de-duplicate without another.
-    rows = rows.repartition(finest)
+    bounds = arrival_blocks(df, order_ts, blocks)
+    bucketizer = Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol="_us", outputCol=_BLOCK,
+                            handleInvalid="keep")
+    rows = bucketizer.transform(df.withColumn("_us", F.unix_micros(order_ts).cast("double")))
+    rows = rows.withColumn(_BLOCK, F.col(_BLOCK).cast("int")).drop("_us")
+
+    # step 2: largest value per block, then the running maximum over earlier blocks
+    per_block = rows.groupBy(_BLOCK).agg(F.max(value).alias("_m"))
+    earlier = Window.orderBy(_BLOCK).rowsBetween(_BEFORE, -1)
+    prefix = per_block.select(_BLOCK, F.max("_m").over(earlier).alias(_PRIOR))
+
+    # step 3: one shuffle of the records, on their block
+    rows = rows.repartition(_BLOCK)
     if dedup:
         rows = rows.distinct()
-    same_bucket = Window.partitionBy(finest).orderBy(order_ts, tiebreak).rowsBetween(_BEFORE, -1)
-    rows = rows.withColumn("_within", F.max(value).over(same_bucket))
-    rows = rows.join(prefix, finest)
-    return rows.withColumn(out, F.greatest(_PRIOR, "_within")).drop(*names, _PRIOR, "_within")
+    same_block = Window.partitionBy(_BLOCK).orderBy(order_ts, tiebreak).rowsBetween(_BEFORE, -1)
+    rows = rows.withColumn("_within", F.max(value).over(same_block))
+    rows = rows.join(F.broadcast(prefix), _BLOCK)
+    return rows.withColumn(out, F.greatest(_PRIOR, "_within")).drop(_BLOCK, _PRIOR, "_within")
 
 
 def with_watermark(
