@@ -61,7 +61,7 @@ def read_feed_stream(spark: SparkSession, data_dir: str, name: str, max_files_pe
 def read_landed_stream(spark: SparkSession, landed_dir: str, layout_ddl: str) -> DataFrame:
     """Follow a landed (typed, de-duplicated) table as a stream, for window jobs downstream of landing."""
     schema = "msg_id BIGINT, topic_partition INT, msg_offset BIGINT, arrival_ts TIMESTAMP, " + layout_ddl
-    return spark.readStream.schema(schema + ", arrival_hour STRING").parquet(landed_dir)
+    return spark.readStream.schema(schema + ", offset_block BIGINT").parquet(landed_dir)
 
 
 def read_topic(

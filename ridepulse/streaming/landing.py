@@ -2,10 +2,10 @@
 
 Each micro-batch is validated against the feed's layout. Valid records are
 upserted by ``msg_id`` into the typed table; invalid ones go to the quarantine
-table with their reason and raw line. Both tables are partitioned by the hour
-the record arrived, and a landed copy of a record arrives with it, so the
-upsert only compares the batch with the hours the batch touches, never with
-the whole table.
+table with their reason and raw line. Both tables are partitioned by broker
+partition and block of offsets, and a record delivered again keeps its
+partition and offset, so the upsert only compares the batch with the offset
+blocks it touches: work in proportion to the batch, never to the table.
 
 The streaming query keeps its source position in its checkpoint. After a stop,
 it resumes where it left off; a micro-batch that was cut short is replayed,
@@ -14,7 +14,9 @@ and the upsert turns the replay into a no-op for records already written.
 
 from __future__ import annotations
 
+import operator
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,29 +25,38 @@ from ..functions.layouts import Layout
 from ..operators.ingest import rejects, valid_records
 from ..sources.sinks import path_exists
 
-HOUR_COLUMN = "arrival_hour"
+OFFSET_BLOCK = "offset_block"
+# offsets per block of the landed tables, as a power of two
+OFFSET_BLOCK_BITS = 20
+PARTITION_COLUMNS = ["topic_partition", OFFSET_BLOCK]
 
 
-def _with_hour(df: DataFrame) -> DataFrame:
-    return df.withColumn(HOUR_COLUMN, F.date_format(F.date_trunc("hour", "arrival_ts"), "yyyyMMddHH"))
+def _with_block(df: DataFrame) -> DataFrame:
+    return df.withColumn(OFFSET_BLOCK, F.shiftright("msg_offset", OFFSET_BLOCK_BITS))
 
 
 def upsert_new_records(batch: DataFrame, path: str) -> None:
     """Append the rows of ``batch`` whose ``msg_id`` is not yet in the table at ``path``.
 
-    Only the table's partitions for the hours present in the batch are read:
-    the list of hours is one value per hour of the batch, however many rows it has.
+    Only the table's partitions for the (broker partition, offset block) pairs
+    present in the batch are read; the list of pairs is small, a few per
+    broker partition, however many rows the batch has.
     """
-    batch = _with_hour(batch).distinct()
+    batch = _with_block(batch).distinct()
     if path_exists(batch.sparkSession, path):
-        hours = [r[0] for r in batch.select(HOUR_COLUMN).distinct().collect()]
+        pairs = batch.select(*PARTITION_COLUMNS).distinct().collect()
+        if not pairs:
+            return
+        touched = reduce(operator.or_, [
+            (F.col("topic_partition") == p["topic_partition"]) & (F.col(OFFSET_BLOCK) == p[OFFSET_BLOCK]) for p in pairs
+        ])
         # the table has the batch's own schema; giving it also reads a table
         # that so far holds only empty batches
-        existing = batch.sparkSession.read.schema(batch.schema).parquet(path).where(
-            F.col(HOUR_COLUMN).isin(hours)
-        ).select("msg_id", HOUR_COLUMN)
-        batch = batch.join(existing, ["msg_id", HOUR_COLUMN], "left_anti")
-    batch.write.mode("append").partitionBy(HOUR_COLUMN).parquet(path)
+        existing = batch.sparkSession.read.schema(batch.schema).parquet(path).where(touched).select(
+            "msg_id", *PARTITION_COLUMNS
+        )
+        batch = batch.join(existing, ["msg_id", *PARTITION_COLUMNS], "left_anti")
+    batch.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(path)
 
 
 def landing_batch_writer(layout: Layout, table_path: str, quarantine_path: str, feed_name: str | None = None):
