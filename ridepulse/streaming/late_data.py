@@ -9,13 +9,15 @@ Spark filters late records of a micro-batch against the watermark the
 previous batch started with: the largest event time of the batches before
 the previous one, minus the delay. A record is dropped when the end of its
 window is at or behind that watermark. The writer keeps a log of each
-micro-batch's largest event time (one row per batch) next to the side table
-to know it. A replayed micro-batch overwrites its own rows in both, so the
+micro-batch's running largest event time (one row per batch) next to the
+side table to know it. A replayed micro-batch overwrites its own rows in both, so the
 side table is exactly once.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,14 +27,15 @@ from ..sources.sinks import BATCH_COLUMN, path_exists, write_keyed_batch
 LOG_SCHEMA = "max_event_ms BIGINT"
 
 
-def _watermark_before(batch: DataFrame, log_path: str, batch_id: int, delay_ms: int) -> int | None:
-    """The watermark late records of ``batch_id`` are filtered against, or None before there is one."""
-    spark = batch.sparkSession
-    if not path_exists(spark, log_path):
+def _logged_max(spark, log_path: str, batch_id: int) -> int | None:
+    """The largest event time up to and including ``batch_id``, as logged by that batch."""
+    if batch_id < 0:
+        return None
+    folder = os.path.join(log_path, f"{BATCH_COLUMN}={batch_id}")
+    if not path_exists(spark, folder):
         return None
-    log = spark.read.schema(f"{LOG_SCHEMA}, {BATCH_COLUMN} BIGINT").parquet(log_path)
-    row = log.where(F.col(BATCH_COLUMN) <= batch_id - 2).agg(F.max("max_event_ms")).first()
-    return None if row is None or row[0] is None else row[0] - delay_ms
+    row = spark.read.schema(LOG_SCHEMA).parquet(folder).first()
+    return None if row is None else row["max_event_ms"]
 
 
 def late_records_writer(time_ms: str, size_ms: int, delay_ms: int, side_path: str, log_path: str):
@@ -40,17 +43,24 @@ def late_records_writer(time_ms: str, size_ms: int, delay_ms: int, side_path: st
 
     ``time_ms`` is the event time in epoch milliseconds, ``size_ms`` the
     window size and ``delay_ms`` the watermark delay of the job it shadows.
+    Each batch logs the largest event time seen up to it, so a batch reads
+    two log entries however long the stream has run.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        watermark = _watermark_before(batch, log_path, batch_id, delay_ms)
-        if watermark is not None:
-            ends = window_end(window_start(time_ms, size_ms), size_ms)
-            late = batch.where(ends <= F.lit(watermark)).withColumn(
-                "window_start", window_start(time_ms, size_ms)
+        spark = batch.sparkSession
+        seen = _logged_max(spark, log_path, batch_id - 2)
+        if seen is not None:
+            watermark = seen - delay_ms
+            start = window_start(time_ms, size_ms)
+            late = batch.where(window_end(start, size_ms) <= F.lit(watermark)).withColumn(
+                "window_start", start
             ).withColumn("watermark", F.lit(watermark).cast("bigint"))
             write_keyed_batch(late, batch_id, side_path)
-        largest = batch.agg(F.max(time_ms).cast("bigint").alias("max_event_ms"))
-        write_keyed_batch(largest, batch_id, log_path)
+        largest = batch.agg(F.max(time_ms).cast("bigint").alias("m")).first()["m"]
+        previous = _logged_max(spark, log_path, batch_id - 1)
+        running = max((v for v in (previous, largest) if v is not None), default=None)
+        log_row = spark.createDataFrame([(running,)], LOG_SCHEMA)
+        log_row.write.mode("overwrite").parquet(os.path.join(log_path, f"{BATCH_COLUMN}={batch_id}"))
 
     return write
