@@ -20,14 +20,18 @@ def epoch_ms(ts: Column | str) -> Column:
 
 
 def window_start(t_ms: Column | str, size_ms: int) -> Column:
-    """Start of the tumbling window of ``size_ms`` holding ``t_ms`` (floor, also below zero)."""
+    """Start of the tumbling window of ``size_ms`` holding ``t_ms`` (floor, also below zero).
+
+    A time so close to the 64-bit limit that its window does not fit gives a
+    null window instead of failing the job.
+    """
     t = F.col(t_ms) if isinstance(t_ms, str) else t_ms
-    return t - F.pmod(t, F.lit(size_ms).cast("bigint"))
+    return F.try_subtract(t, F.pmod(t, F.lit(size_ms).cast("bigint")))
 
 
 def window_end(start: Column | str, size_ms: int) -> Column:
     s = F.col(start) if isinstance(start, str) else start
-    return s + F.lit(size_ms).cast("bigint")
+    return F.try_add(s, F.lit(size_ms).cast("bigint"))
 
 
 def minute_start(ts: Column | str) -> Column:

@@ -87,3 +87,9 @@ def test_keys_can_be_computed(rides):
     zone_size = F.length("pickup").alias("zone_size")
     got = by_window(tumble(rides, "pickup_ms", 10_000, [zone_size]), "zone_size", "rides")
     assert got[0] == {(1, 3), (2, 3)}
+
+
+def test_times_at_the_64_bit_limit_do_not_fail(spark):
+    df = spark.createDataFrame([(1, 2**63 - 1), (2, -(2**63)), (3, 5)], "msg_id BIGINT, t BIGINT")
+    got = {r.window_start: r.rides for r in tumble(df, "t", 10_000).collect()}
+    assert got[0] == 1 and sum(got.values()) == 3
