@@ -1,0 +1 @@
+"""Column expressions: message layouts and their validation, and epoch-millisecond window arithmetic."""
