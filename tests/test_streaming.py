@@ -359,3 +359,16 @@ def test_side_table_matches_what_the_window_job_drops(spark):
     open_windows = {t - t % 10_000 for b in batches for t in b if t - t % 10_000 >= 50_000}
     still_open = sum(1 for b in batches for t in b if t - t % 10_000 in open_windows)
     assert emitted + len(late) + still_open == total
+
+
+def test_console_sink_runs_a_stream(spark):
+    from ridepulse.sources.sinks import to_console
+
+    root = _scratch()
+    feed_dir = os.path.join(root, "feed")
+    os.makedirs(feed_dir)
+    _write_file(spark, feed_dir, "a", [(1, 1, 0, _fare_line("ann", 1, 5))])
+    rides = parse_stream(read_feed_stream(spark, feed_dir, "fare_feed"), FARE)
+    q = to_console(rides.select("msg_id", "driver", "fare"), os.path.join(root, "ckpt"), trigger={"availableNow": True})
+    q.awaitTermination()
+    assert q.lastProgress["numInputRows"] == 1
