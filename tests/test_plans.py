@@ -49,3 +49,11 @@ def test_scans_read_only_what_jobs_use(plans):
     for name, plan in plans.items():
         if name not in uses_offsets:
             assert "msg_offset" not in plan, name
+
+
+def test_lateness_jobs_shuffle_the_records_once(plans):
+    lateness_jobs = ["lateness_status_per_ride", "pickups_per_location_event_window", "top_driver_per_event_window",
+                     "rides_per_event_window", "late_rides_quarantine", "window_members"]
+    for name in lateness_jobs:
+        assert plans[name].count("REPARTITION_BY_COL") == 1, name
+        assert "BroadcastExchange" in plans[name], name
