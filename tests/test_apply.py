@@ -28,7 +28,7 @@ def test_sharded_form_equals_single_step(spark):
                               "zone": first.zone, "rides": int(parts.rides.sum()),
                               "spread": int(parts.hi.max() - parts.lo.min())}])
 
-    # one hot zone holds most rows
+    # made-up rows: one hot zone holds most of them
     data = [(i, "hot" if i % 4 else f"z{i % 7}", (i * 37) % 25_000) for i in range(2_000)]
     df = spark.createDataFrame(data, "msg_id BIGINT, zone STRING, t BIGINT")
     one = apply_window(df, "t", 10_000, whole, SCHEMA, ["zone"])

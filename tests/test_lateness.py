@@ -11,6 +11,7 @@ EPOCH = dt.datetime(2025, 3, 3, 7, 59, 58, tzinfo=dt.timezone.utc)
 
 
 def _rows(seed: int, n: int):
+    """Made-up records: (msg_id, arrival time, pickup time), with landed copies and broken clocks."""
     rnd = random.Random(seed)
     rows = []
     for i in range(n):

@@ -11,6 +11,7 @@ T0 = dt.datetime(2025, 3, 3, 7, tzinfo=dt.timezone.utc)
 
 
 def _records(rnd):
+    # made-up records: three broker partitions with sparse offsets over several buckets
     rows, msg = [], 0
     for part in range(3):
         start = rnd.randrange(0, 5) << OFFSET_BUCKET_BITS
@@ -44,6 +45,7 @@ def test_records_from_matches_brute_force(spark):
 
 
 def test_resume_and_lag_follow_the_latest_commit(spark):
+    # made-up commits of one group, including a rewind that ties on time with a forward commit
     commits = spark.createDataFrame([
         (1, "g", "t", 0, 10, T0 + dt.timedelta(seconds=5), None),
         (2, "g", "t", 0, 20, T0 + dt.timedelta(seconds=8), None),
