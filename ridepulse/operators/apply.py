@@ -13,7 +13,10 @@ whole on one task, shrink it first, in one of two ways:
 - ``partial``: a pandas step run on hash shards of each group, for code that
   needs raw rows; ``fn`` combines the shards' results.
 
-``fn`` alone is the simple, single-phase form.
+``fn`` alone is the simple, single-phase form. With ``many_groups`` the
+function receives several whole groups of a window at once (a group is never
+split across calls) and handles them with vectorized pandas, which saves the
+per-call cost when groups are small and many.
 """
 
 from __future__ import annotations
@@ -43,7 +46,8 @@ def apply_window(
     shards: int = 16,
     shard_by: str = "msg_id",
     pre_aggregate: Callable[[DataFrame], DataFrame] | None = None,
-    key_buckets: int = 64,
+    key_buckets: int | None = None,
+    many_groups: bool = False,
 ) -> DataFrame:
     """Run ``fn`` on all rows of each tumbling window of ``time_ms`` (and ``keys``).
 
@@ -52,8 +56,9 @@ def apply_window(
     hash shards of ``shard_by`` per group; ``partial`` maps each shard to rows
     of ``partial_schema`` (which must include the group columns) and ``fn``
     combines them per group. ``pre_aggregate`` receives the rows with the
-    window columns and must keep the group columns. ``key_buckets`` bounds how
-    many Python calls a window takes; each call runs ``fn`` per group in it.
+    window columns and must keep the group columns. ``key_buckets`` (default:
+    eight per shuffle partition) is the number of Python calls; each runs
+    ``fn`` on the whole groups hashed to it.
     """
     group = ["window_start", "window_end", *keys]
     spark = rows.sparkSession
@@ -67,26 +72,29 @@ def apply_window(
         if partial_schema is None:
             raise ValueError("partial needs partial_schema")
         sharded = windowed.withColumn(SHARD, F.pmod(F.xxhash64(shard_by), F.lit(shards)))
-        windowed = _grouped(sharded, [*group, SHARD], partial, partial_schema, key_buckets, partitions)
-    return _grouped(windowed, group, fn, schema, key_buckets, partitions)
+        windowed = _grouped(sharded, [*group, SHARD], partial, partial_schema, key_buckets, partitions, many_groups)
+    return _grouped(windowed, group, fn, schema, key_buckets, partitions, many_groups)
 
 
 def _grouped(df: DataFrame, group: Sequence[str], fn: PandasFn, schema: str,
-             key_buckets: int, partitions: int) -> DataFrame:
-    """``fn`` once per ``group``, with several groups of a window sharing one Arrow round trip.
+             key_buckets: int | None, partitions: int, many_groups: bool = False) -> DataFrame:
+    """``fn`` once per ``group``, with many groups sharing one Arrow round trip.
 
-    Groups are placed in ``key_buckets`` hash buckets per window; each bucket
-    is one call into Python, where ``fn`` runs on each of its groups. An
+    Groups are placed in ``key_buckets`` hash buckets of their key (a group
+    is never split); each bucket is one call into Python, where ``fn`` runs on
+    each of its groups, or on all of them at once with ``many_groups``. An
     explicit partition count keeps the Python stage from being coalesced into
     a few tasks when the shuffled data is small.
     """
-    buckets = F.pmod(F.xxhash64(*group), F.lit(key_buckets))
-    spread = df.withColumn(BUCKET, buckets).repartition(partitions, "window_start", BUCKET)
+    buckets = F.pmod(F.xxhash64(*group), F.lit(key_buckets or partitions * 8))
+    spread = df.withColumn(BUCKET, buckets).repartition(partitions, BUCKET)
     names = list(group)
 
     def per_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.drop(columns=[BUCKET])
+        if many_groups:
+            return fn(pdf)
         parts = [fn(part.reset_index(drop=True)) for _, part in pdf.groupby(names, sort=False, dropna=False)]
         return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame()
 
-    return spread.groupBy("window_start", BUCKET).applyInPandas(per_bucket, schema)
+    return spread.groupBy(BUCKET).applyInPandas(per_bucket, schema)

@@ -33,27 +33,30 @@ KEYED_SCHEMA = "window_start BIGINT, window_end BIGINT, pickup STRING, rides BIG
 GLOBAL_SCHEMA = "window_start BIGINT, window_end BIGINT, driver STRING, total_fare BIGINT"
 
 
-def _best(names: pd.Series, values: pd.Series) -> tuple[str, int]:
-    """The name with the largest value, ties to the smallest name (code point order)."""
-    top = values.max()
-    return min(names[values == top]), int(top)
+def _best_per_group(rows: pd.DataFrame, group: list[str], name: str, value: str) -> pd.DataFrame:
+    """Per group, the ``name`` with the largest ``value``, ties to the smallest name (code point order)."""
+    ordered = rows.assign(_neg=-rows[value]).sort_values([*group, "_neg", name], kind="mergesort")
+    return ordered.drop_duplicates(group, keep="first")[[*group, name, value]]
 
 
 def pickup_profile(per_driver: pd.DataFrame) -> pd.DataFrame:
-    """Per (window, pickup), given one row per driver: rides, distinct drivers and the busiest driver."""
-    driver, _ = _best(per_driver["driver"], per_driver["rides"])
-    return pd.DataFrame({
-        "window_start": per_driver["window_start"].iloc[:1], "window_end": per_driver["window_end"].iloc[:1],
-        "pickup": per_driver["pickup"].iloc[:1], "rides": [int(per_driver["rides"].sum())],
-        "drivers": [len(per_driver)], "top_driver": [driver],
-    })
+    """Per (window, pickup), given one row per driver: rides, distinct drivers and the busiest driver.
+
+    Handles any number of whole (window, pickup) groups in one call.
+    """
+    group = ["window_start", "window_end", "pickup"]
+    sums = per_driver.groupby(group, sort=False).agg(rides=("rides", "sum"), drivers=("driver", "size")).reset_index()
+    busiest = _best_per_group(per_driver, group, "driver", "rides").rename(columns={"driver": "top_driver"})
+    out = sums.merge(busiest[[*group, "top_driver"]], on=group)
+    return out[["window_start", "window_end", "pickup", "rides", "drivers", "top_driver"]]
 
 
 def best_earner(per_driver: pd.DataFrame) -> pd.DataFrame:
-    """Per window, given one row per driver: the driver with the largest fare total (ties: smallest name)."""
-    driver, total = _best(per_driver["driver"], per_driver["total_fare"])
-    return pd.DataFrame({"window_start": per_driver["window_start"].iloc[:1],
-                         "window_end": per_driver["window_end"].iloc[:1], "driver": [driver], "total_fare": [total]})
+    """Per window, given one row per driver: the driver with the largest fare total (ties: smallest name).
+
+    Handles any number of whole windows in one call.
+    """
+    return _best_per_group(per_driver, ["window_start", "window_end"], "driver", "total_fare")
 
 
 def apply_keyed_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +67,7 @@ def apply_keyed_window(spark: SparkSession, data_dir: str) -> DataFrame:
         return df.groupBy("window_start", "window_end", "pickup", "driver").agg(F.count(F.lit(1)).alias("rides"))
 
     return apply_window(rides, "pickup_ms", WINDOW_MS, pickup_profile, KEYED_SCHEMA, ["pickup"],
-                        pre_aggregate=per_driver)
+                        pre_aggregate=per_driver, many_groups=True)
 
 
 def apply_global_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +77,8 @@ def apply_global_window(spark: SparkSession, data_dir: str) -> DataFrame:
     def per_driver(df: DataFrame) -> DataFrame:
         return df.groupBy("window_start", "window_end", "driver").agg(F.sum("fare").alias("total_fare"))
 
-    return apply_window(fares, "pickup_ms", WINDOW_MS, best_earner, GLOBAL_SCHEMA, (), pre_aggregate=per_driver)
+    return apply_window(fares, "pickup_ms", WINDOW_MS, best_earner, GLOBAL_SCHEMA, (), pre_aggregate=per_driver,
+                        many_groups=True)
 
 
 def pickups_running_counts(spark: SparkSession, data_dir: str, trigger_ms: int = 1_000) -> DataFrame:
