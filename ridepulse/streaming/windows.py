@@ -176,3 +176,16 @@ def two_stage_emission_stream(fares: DataFrame, size_ms: int = 5_000, delay_ms:
         F.col("best.name").alias("driver"),
         (-F.col("best.neg")).alias("total_fare"),
     )
+
+
+def first_fare_stream(fares: DataFrame, size_ms: int = 10_000, delay_ms: int = 1_000) -> DataFrame:
+    """Each driver's first fare per pickup-time window: smallest arrival time, then smallest msg_id.
+
+    An aggregate (``min`` over a struct led by the order columns), so its
+    state is one row per (window, driver).
+    """
+    first = F.min(F.struct("arrival_ts", "msg_id", "fare")).alias("first")
+    picked = windowed(fares, "pickup_ms", size_ms, ["driver"], [first], delay_ms)
+    return flatten_window(picked.select(
+        "window", "driver", F.col("first.fare").alias("first_fare"), F.col("first.msg_id").alias("first_msg_id")
+    ))

@@ -372,3 +372,21 @@ def test_console_sink_runs_a_stream(spark):
     q = to_console(rides.select("msg_id", "driver", "fare"), os.path.join(root, "ckpt"), trigger={"availableNow": True})
     q.awaitTermination()
     assert q.lastProgress["numInputRows"] == 1
+
+
+def test_first_fare_stream(spark):
+    from ridepulse.streaming.windows import first_fare_stream
+
+    root = _scratch()
+    feed_dir = os.path.join(root, "feed")
+    os.makedirs(feed_dir)
+    # made-up rides: bob's second-arriving fare is his earlier pickup; a later ride closes the window
+    _write_file(spark, feed_dir, "a", [(1, 1, 0, _fare_line("bob", 5, 30)), (2, 2, 1, _fare_line("bob", 2, 20)),
+                                       (3, 3, 2, _fare_line("ann", 4, 7))])
+    _write_file(spark, feed_dir, "b", [(4, 4, 3, _fare_line("ann", 40, 1))])
+    stream = parse_stream(read_feed_stream(spark, feed_dir, "fare_feed", max_files_per_trigger=1), FARE)
+    q = (first_fare_stream(stream).writeStream.outputMode("append").format("memory").queryName("first_fare")
+         .option("checkpointLocation", os.path.join(root, "ckpt")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = sorted((r.driver, r.first_fare, r.first_msg_id) for r in spark.table("first_fare").collect())
+    assert got == [("ann", 7, 3), ("bob", 30, 1)]
