@@ -100,6 +100,7 @@ def prior_max(
     tiebreak: str = "msg_id",
     dedup: bool = True,
     blocks: int | None = None,
+    bounds_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out``: the largest ``value`` over rows strictly before each row in ``(order_ts, tiebreak)`` order.
 
@@ -107,9 +108,12 @@ def prior_max(
     dropped first: a record landed twice repeats every column, including its
     ``order_ts``, so copies meet in the same block and the de-duplication
     costs no shuffle of its own. Select only the columns needed before
-    calling. Computing the block boundaries runs one job when called.
+    calling. Computing the block boundaries runs one job when called; pass
+    ``bounds_from``, any DataFrame with the same ``order_ts`` column (the raw
+    feed, say), to take them from a cheaper scan. Boundaries only steer how
+    evenly the blocks fill, never the result.
     """
-    bounds = arrival_blocks(df, order_ts, blocks)
+    bounds = arrival_blocks(bounds_from if bounds_from is not None else df, order_ts, blocks or _block_count(df))
     bucketizer = Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol="_us", outputCol=_BLOCK,
                             handleInvalid="keep")
     rows = bucketizer.transform(df.withColumn("_us", F.unix_micros(order_ts).cast("double")))
@@ -136,9 +140,10 @@ def with_watermark(
     delay_ms: int,
     out: str = "watermark",
     dedup: bool = True,
+    bounds_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add the per-record watermark: the largest earlier ``time_ms`` minus ``delay_ms``."""
-    scanned = prior_max(rides, time_ms, out="_prior_time", dedup=dedup)
+    scanned = prior_max(rides, time_ms, out="_prior_time", dedup=dedup, bounds_from=bounds_from)
     return scanned.withColumn(out, F.col("_prior_time") - F.lit(delay_ms).cast("bigint")).drop("_prior_time")
 
 
@@ -159,9 +164,10 @@ def classify(
     delay_ms: int,
     lateness_ms: int = 0,
     dedup: bool = True,
+    bounds_from: DataFrame | None = None,
 ) -> DataFrame:
     """Each distinct record with ``window_start``, ``window_end``, ``watermark`` and ``status``."""
-    marked = with_watermark(rides, time_ms, delay_ms, dedup=dedup)
+    marked = with_watermark(rides, time_ms, delay_ms, dedup=dedup, bounds_from=bounds_from)
     start = window_start_of(F.col(time_ms), size_ms)
     marked = marked.withColumn("window_start", start).withColumn("window_end", window_end_of("window_start", size_ms))
     return marked.withColumn("status", lateness_status(F.col("watermark"), F.col("window_end"), lateness_ms))
@@ -173,7 +179,9 @@ def counted(
     size_ms: int,
     delay_ms: int,
     lateness_ms: int = 0,
+    bounds_from: DataFrame | None = None,
 ) -> DataFrame:
     """The records an event-time window job counts: on time, or late within the allowed lateness."""
     kept = [ON_TIME] if lateness_ms == 0 else [ON_TIME, LATE_ALLOWED]
-    return classify(rides, time_ms, size_ms, delay_ms, lateness_ms).where(F.col("status").isin(kept))
+    marked = classify(rides, time_ms, size_ms, delay_ms, lateness_ms, bounds_from=bounds_from)
+    return marked.where(F.col("status").isin(kept))

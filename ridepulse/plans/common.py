@@ -27,6 +27,15 @@ def landed(spark: SparkSession, data_dir: str, feed: str, layout: Layout | None
     return with_arrival_ms(rows) if "arrival_ts" in rows.columns else rows
 
 
+def arrival_times(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    """The arrival time of every record of ``feed``, valid or not: a one-column scan, no parsing.
+
+    Enough to place the block boundaries of a late-data scan, which only need
+    to follow how arrivals spread over time.
+    """
+    return read_feed(spark, data_dir, feed).select("arrival_ts")
+
+
 def valid(spark: SparkSession, data_dir: str, feed: str, layout: Layout | None = None,
           columns: Sequence[str] | None = None) -> DataFrame:
     """Valid records of ``feed`` before de-duplication (for jobs that de-duplicate in their own shuffle)."""

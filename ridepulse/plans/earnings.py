@@ -20,7 +20,7 @@ from ..functions.timecols import HOUR_MS, window_end, window_start
 from ..operators.lateness import ON_TIME, classify, counted
 from ..operators.windows import first_per_group, rank_per_window, top_per_window, tumble
 from ..sources.feeds import FARE_FEED
-from .common import landed, valid
+from .common import arrival_times, landed, valid
 
 WINDOW_MS = 10_000
 DELAY_MS = 1_000
@@ -38,7 +38,8 @@ def driver_earnings(rides: DataFrame, time_ms: str, size_ms: int) -> DataFrame:
 def counted_fares(spark: SparkSession, data_dir: str, size_ms: int = WINDOW_MS, lateness_ms: int = 0) -> DataFrame:
     """Rides the event-time top-earner job counts under its 1-second watermark."""
     rides = valid(spark, data_dir, FARE_FEED, columns=FARE_COLUMNS)
-    return counted(rides, "pickup_ms", size_ms, DELAY_MS, lateness_ms)
+    return counted(rides, "pickup_ms", size_ms, DELAY_MS, lateness_ms,
+                   bounds_from=arrival_times(spark, data_dir, FARE_FEED))
 
 
 def driver_earnings_per_event_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +118,8 @@ def top_driver_with_allowed_lateness(spark: SparkSession, data_dir: str) -> Data
 
 def late_rides_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides the event-time top-earner job drops as late, kept instead of lost."""
-    marked = classify(valid(spark, data_dir, FARE_FEED, columns=FARE_COLUMNS), "pickup_ms", WINDOW_MS, DELAY_MS, 0)
+    rides = valid(spark, data_dir, FARE_FEED, columns=FARE_COLUMNS)
+    marked = classify(rides, "pickup_ms", WINDOW_MS, DELAY_MS, 0, bounds_from=arrival_times(spark, data_dir, FARE_FEED))
     return marked.where(F.col("status") != ON_TIME).select(
         "msg_id", "driver", "pickup_ms", "fare", "arrival_ts", "window_start"
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..operators.lateness import ON_TIME, classify, counted
 from ..operators.windows import tumble
 from ..sources.feeds import RIDE_FEED
-from .common import landed, valid
+from .common import arrival_times, landed, valid
 
 WINDOW_MS = 10_000
 DELAY_MS = 2_000
@@ -24,8 +24,9 @@ RIDE_COLUMNS = ["arrival_ts", "pickup_ms", "pickup", "driver"]
 
 def ride_lateness(spark: SparkSession, data_dir: str, lateness_ms: int = LATENESS_MS) -> DataFrame:
     """Every distinct valid ride with its window, watermark and lateness status."""
-    return classify(valid(spark, data_dir, RIDE_FEED, columns=RIDE_COLUMNS), "pickup_ms", WINDOW_MS, DELAY_MS,
-                    lateness_ms)
+    rides = valid(spark, data_dir, RIDE_FEED, columns=RIDE_COLUMNS)
+    return classify(rides, "pickup_ms", WINDOW_MS, DELAY_MS, lateness_ms,
+                    bounds_from=arrival_times(spark, data_dir, RIDE_FEED))
 
 
 def lateness_status_per_ride(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +36,8 @@ def lateness_status_per_ride(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def counted_rides(spark: SparkSession, data_dir: str, lateness_ms: int = 0) -> DataFrame:
     rides = valid(spark, data_dir, RIDE_FEED, columns=RIDE_COLUMNS)
-    return counted(rides, "pickup_ms", WINDOW_MS, DELAY_MS, lateness_ms)
+    return counted(rides, "pickup_ms", WINDOW_MS, DELAY_MS, lateness_ms,
+                   bounds_from=arrival_times(spark, data_dir, RIDE_FEED))
 
 
 def pickups_per_location_event_window(spark: SparkSession, data_dir: str) -> DataFrame:

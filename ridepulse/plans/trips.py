@@ -16,7 +16,7 @@ from ..operators.lateness import counted
 from ..operators.windows import tumble
 from ..session import job_folder
 from ..sources.feeds import TRIP_FEED
-from .common import landed, valid
+from .common import arrival_times, landed, valid
 
 WINDOW_MS = 10_000
 DELAY_MS = 2_000
@@ -80,7 +80,8 @@ def write_route_counts_text(
 
 def counted_trips(spark: SparkSession, data_dir: str, size_ms: int, delay_ms: int) -> DataFrame:
     """Trips an event-time job counts: those whose window had not closed behind the watermark."""
-    return counted(valid(spark, data_dir, TRIP_FEED, columns=TRIP_COLUMNS), "event_ms", size_ms, delay_ms)
+    trips = valid(spark, data_dir, TRIP_FEED, columns=TRIP_COLUMNS)
+    return counted(trips, "event_ms", size_ms, delay_ms, bounds_from=arrival_times(spark, data_dir, TRIP_FEED))
 
 
 def rides_per_event_window(spark: SparkSession, data_dir: str, size_ms: int = WINDOW_MS,
