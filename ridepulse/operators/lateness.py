@@ -114,10 +114,13 @@ def prior_max(
     evenly the blocks fill, never the result.
     """
     bounds = arrival_blocks(bounds_from if bounds_from is not None else df, order_ts, blocks or _block_count(df))
-    bucketizer = Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol="_us", outputCol=_BLOCK,
-                            handleInvalid="keep")
-    rows = bucketizer.transform(df.withColumn("_us", F.unix_micros(order_ts).cast("double")))
-    rows = rows.withColumn(_BLOCK, F.col(_BLOCK).cast("int")).drop("_us")
+    if bounds:
+        bucketizer = Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol="_us", outputCol=_BLOCK,
+                                handleInvalid="keep")
+        rows = bucketizer.transform(df.withColumn("_us", F.unix_micros(order_ts).cast("double")))
+        rows = rows.withColumn(_BLOCK, F.col(_BLOCK).cast("int")).drop("_us")
+    else:
+        rows = df.withColumn(_BLOCK, F.lit(0))
 
     # step 2: largest value per block, then the running maximum over earlier blocks
     per_block = rows.groupBy(_BLOCK).agg(F.max(value).alias("_m"))

@@ -67,3 +67,17 @@ def test_result_does_not_depend_on_partitioning(spark):
     a = sorted(classify(df.repartition(1), "pickup_ms", 10_000, 1_000).collect())
     b = sorted(classify(df.repartition(13), "pickup_ms", 10_000, 1_000).collect())
     assert a == b
+
+
+def test_block_boundaries_never_change_the_result(spark):
+    rows = _rows(3, 300)
+    df = spark.createDataFrame(rows, "msg_id BIGINT, arrival_ts TIMESTAMP, pickup_ms BIGINT")
+    # made-up arrival times unrelated to the records, so the blocks are badly placed
+    other = spark.createDataFrame([(EPOCH + dt.timedelta(hours=h),) for h in (-5, 0, 0, 7)], "arrival_ts TIMESTAMP")
+    want = _brute(rows, 2_000, 10_000, 10_000)
+    for source, blocks in ((other, 5), (df, 1), (df, 37)):
+        from ridepulse.operators.lateness import prior_max
+
+        scanned = prior_max(df, "pickup_ms", "m", blocks=blocks, bounds_from=source)
+        got = {r.msg_id: None if r.m is None else r.m - 2_000 for r in scanned.collect()}
+        assert got == {k: v[0] for k, v in want.items()}
