@@ -23,11 +23,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.layouts import Layout
 from ..operators.ingest import valid_records
-from ..operators.windows import rank_per_window, with_arrival_ms
-from ..sources.sinks import write_keyed_batch
+from ..operators.windows import rank_per_window, top_per_window, with_arrival_ms
+from ..sources.sinks import BATCH_COLUMN, write_keyed_batch
 
 # largest epoch-millisecond value that still converts to a timestamp
 _MAX_TIMESTAMP_MS = 253_402_300_799_999
@@ -135,7 +136,7 @@ def pickup_counts_stream(rides: DataFrame, delay_ms: int = 2_000, lateness_ms: i
 
 def driver_totals_stream(fares: DataFrame, time_ms: str = "pickup_ms", size_ms: int = 10_000,
                          delay_ms: int = 1_000) -> DataFrame:
-    """Final fare total per driver of each closed window (append mode), flattened."""
+    """Fare total per driver and window, flattened: final totals in append mode, running ones in update mode."""
     totals = windowed(fares, time_ms, size_ms, ["driver"], [F.sum("fare").alias("total_fare")], delay_ms)
     return flatten_window(totals)
 
@@ -189,3 +190,34 @@ def first_fare_stream(fares: DataFrame, size_ms: int = 10_000, delay_ms: int = 1
     return flatten_window(picked.select(
         "window", "driver", F.col("first.fare").alias("first_fare"), F.col("first.msg_id").alias("first_msg_id")
     ))
+
+
+def corrected_winners_writer(totals_path: str, winners_path: str):
+    """A ``foreachBatch`` function keeping the top earner of each window correct as late rides arrive.
+
+    Feed it the update-mode stream of ``driver_totals_stream`` (with the
+    allowed lateness in its delay). Each micro-batch upserts the changed
+    (window, driver) totals, stored per window so that only the windows the
+    batch touched are read back, then recomputes those windows' winners and
+    upserts them keyed by window: a late ride that changes a winner re-emits
+    the window with its new winner.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        touched = [r["window_start"] for r in batch.select("window_start").distinct().collect()]
+        batch.write.mode("overwrite").partitionBy("window_start").parquet(
+            f"{totals_path}/{BATCH_COLUMN}={batch_id}"
+        )
+        if not touched:
+            return
+        schema = T.StructType([*batch.schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
+        stored = spark.read.schema(schema).parquet(totals_path)
+        stored = stored.where(F.col("window_start").isin(touched))
+        latest = stored.groupBy("window_start", "driver").agg(
+            F.max(F.struct(BATCH_COLUMN, "window_end", "total_fare")).alias("_l")
+        ).select("window_start", "_l.window_end", "driver", "_l.total_fare")
+        winners = top_per_window(latest)
+        write_keyed_batch(winners, batch_id, winners_path)
+
+    return write

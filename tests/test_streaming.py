@@ -390,3 +390,27 @@ def test_first_fare_stream(spark):
     q.awaitTermination()
     got = sorted((r.driver, r.first_fare, r.first_msg_id) for r in spark.table("first_fare").collect())
     assert got == [("ann", 7, 3), ("bob", 30, 1)]
+
+
+def test_late_ride_corrects_the_winner(spark):
+    from ridepulse.sources.sinks import read_keyed_history
+    from ridepulse.streaming.windows import corrected_winners_writer, driver_totals_stream
+
+    root = _scratch()
+    feed_dir = os.path.join(root, "feed")
+    os.makedirs(feed_dir)
+    # made-up rides: bob leads window 0, then a late ride of ann's (within the allowed lateness) overtakes him
+    _write_file(spark, feed_dir, "a", [(1, 1, 0, _fare_line("ann", 1, 30)), (2, 2, 0, _fare_line("bob", 2, 50))])
+    _write_file(spark, feed_dir, "b", [(3, 3, 1, _fare_line("cy", 12, 1))])
+    _write_file(spark, feed_dir, "c", [(4, 4, 2, _fare_line("cy", 13, 1))])
+    _write_file(spark, feed_dir, "d", [(5, 5, 3, _fare_line("ann", 3, 25))])
+    stream = parse_stream(read_feed_stream(spark, feed_dir, "fare_feed", max_files_per_trigger=1), FARE)
+    totals_path, winners_path = os.path.join(root, "totals"), os.path.join(root, "winners")
+    q = (driver_totals_stream(stream, delay_ms=1_000 + 10_000).writeStream.outputMode("update")
+         .foreachBatch(corrected_winners_writer(totals_path, winners_path))
+         .option("checkpointLocation", os.path.join(root, "ckpt")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    final = read_keyed_table(spark, winners_path, ["window_start"]).where(F.col("window_start") == BASE_MS).collect()
+    assert [(r.driver, r.total_fare) for r in final] == [("ann", 55)]
+    history = read_keyed_history(spark, winners_path).where(F.col("window_start") == BASE_MS)
+    assert sorted((r.batch_id, r.driver) for r in history.collect())[0][1] == "bob"
