@@ -6,7 +6,7 @@ global orders of the shingles, and only pairs that pass every order are
 compared in full:
 
 1. by fingerprint. Of a set of ``n`` shingles only the first ``n - ceil(t n) +
-   e(n)`` take part, where ``e(n)`` is a tenth of ``n``: two linked documents
+   e(n)`` take part, where ``e(n)`` is a twentieth of ``n``: two linked documents
    share at least ``e(t n)`` of them. A document that shares fewer with all
    others together has no link.
 2. by number of documents that have the shingle, rarest first. Within those
@@ -34,12 +34,12 @@ from pyspark.sql import functions as F
 
 from .blocks import block_pairs
 from .components import components
-from .storage import keep
+from .storage import discard, keep, new_folder
 from .words import shingle_sets
 
 WORDS = 5
 PERCENT = 75  # least similarity
-EXTRA = 10  # percent of a set by which its first prefix is longer
+EXTRA = 5  # percent of a set by which its first prefix is longer
 BLOCK = 128  # documents compared at a time
 
 
@@ -158,8 +158,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     nothing. Other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc"), F.col(text_col).alias("text"))
+    folder = new_folder(docs.sparkSession, "sketches")  # the largest table made here; it goes as soon as it has served
     sketches = keep(texts.mapInArrow(_sketches(words, percent), "doc bigint, n bigint, digest binary, prefix array<bigint>"),
-                    "sketches")
+                    "sketches", folder)
+    alone = keep(sketches.where("n = 0 or doc is null").select("doc", "n", F.col("doc").alias("component")), "alone")
 
     # equal sets: one class, known by its smallest document
     sized = sketches.where("n > 0 and doc is not null")
@@ -179,6 +181,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ranked = ranked.join(firsts, "doc").where(F.size("s") >= need)
     rare = F.explode(F.slice("s", F.lit(1), (F.size("s") - need + 1).cast("int"))).alias("s")
     rare = keep(ranked.select("doc", "n", rare).select("doc", "n", "s.shingle"), "rare")
+    discard(docs.sparkSession, folder)
 
     # every document against the pivot of each of its rare shingles
     pivot = F.min(F.struct(F.xxhash64("doc").alias("rank"), "doc", "n")).alias("pivot")
@@ -207,7 +210,6 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     found = components(links.unionByName(more), "a", "b")
     result = members.join(found, F.col("class") == F.col("node"), "left")
     result = result.select("doc", "n", F.coalesce("component", "class").alias("component"))
-    alone = sketches.where("n = 0 or doc is null").select("doc", "n", F.col("doc").alias("component"))
     return result.unionByName(alone).select(F.col("doc").alias(id_col), F.col("n").alias("n_shingles"),
                                             F.col("component").alias("component_id"))
 

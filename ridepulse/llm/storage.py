@@ -17,17 +17,23 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/llm/{name}-{uuid.uuid4().hex}"
 
 
-def keep(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once as Parquet in the shared folder and read it back.
+def keep(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
+    """Write ``df`` once as Parquet in the shared folder, or a given new one, and read it back.
 
     Cuts the lineage: later steps, retries and lost executors read the files
     instead of repeating the work.
     """
-    path = new_folder(df.sparkSession, name)
+    path = folder or new_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def discard(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this run has made with ``keep`` and that nothing will read again."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def once_per_worker(key: str, make: Callable):
     """What ``make()`` returned the first time this process asked for ``key``.
 
