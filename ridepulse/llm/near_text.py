@@ -6,7 +6,7 @@ global orders of the shingles, and only pairs that pass every order are
 compared in full:
 
 1. by fingerprint. Of a set of ``n`` shingles only the first ``n - ceil(t n) +
-   e(n)`` take part, where ``e(n)`` is a twentieth of ``n``: two linked documents
+   e(n)`` take part, where ``e(n)`` is a tenth of ``n``: two linked documents
    share at least ``e(t n)`` of them. A document that shares fewer with all
    others together has no link.
 2. by number of documents that have the shingle, rarest first. Within those
@@ -18,7 +18,7 @@ Copies of one text (equal sets) are a single member of the join. Documents with
 a common rare shingle are not paired with each other: each is compared with one
 pivot, so a large group of near copies costs as many comparisons as it has
 members. Only groups that these links leave in several components are then
-compared across components, in blocks.
+compared across components: small ones pair by pair, large ones in blocks.
 """
 
 from __future__ import annotations
@@ -39,8 +39,9 @@ from .words import shingle_sets
 
 WORDS = 5
 PERCENT = 75  # least similarity
-EXTRA = 5  # percent of a set by which its first prefix is longer
+EXTRA = 10  # percent of a set by which its first prefix is longer
 BLOCK = 128  # documents compared at a time
+SMALL = 32  # documents with a common rare shingle that are compared pair by pair
 
 
 def _sure(n, percent):
@@ -167,7 +168,6 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sized = sketches.where("n > 0 and doc is not null")
     classes = sized.groupBy("digest").agg(F.min("doc").alias("class"))
     members = keep(sized.select("doc", "n", "digest").join(classes, "digest").select("doc", "n", "class"), "classes")
-    firsts = members.where("doc = class").select("doc", "n").distinct()
 
     # first order: the prefix shingles that several documents share, with the number of documents
     held = sized.select("doc", F.explode("prefix").alias("shingle"))
@@ -178,9 +178,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     extra = lambda n: F.greatest(F.lit(1), F.ceil(n * EXTRA / 100))
     need = extra(F.ceil(F.col("n") * percent / 100))
     ranked = postings.groupBy("doc").agg(F.array_sort(F.collect_list(F.struct("df", "shingle"))).alias("s"))
-    ranked = ranked.join(firsts, "doc").where(F.size("s") >= need)
+    ranked = ranked.join(members.distinct(), "doc").where(F.size("s") >= need)
     rare = F.explode(F.slice("s", F.lit(1), (F.size("s") - need + 1).cast("int"))).alias("s")
-    rare = keep(ranked.select("doc", "n", rare).select("doc", "n", "s.shingle"), "rare")
+    rare = ranked.select("class", "n", rare).select(F.col("class").alias("doc"), "n", "s.shingle")
+    rare = keep(rare.distinct(), "rare")  # a class may have been seen in several tasks
     discard(docs.sparkSession, folder)
 
     # every document against the pivot of each of its rare shingles
@@ -190,17 +191,27 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     alike = f"doc <> pivot and 100 * least(n, m) >= {percent} * greatest(n, m)"
     pairs = keep(met.where(alike).select("doc", "pivot").distinct(), "pairs")
     wanted = rare.join(pivots.select("shingle"), "shingle").select("doc").distinct()
-    sets = keep(texts.join(wanted, "doc", "left_semi").mapInArrow(_sets(words), "doc bigint, shingles binary"), "sets")
-    both = pairs.join(sets, "doc").withColumnRenamed("shingles", "x")
-    both = both.join(sets.select(F.col("doc").alias("pivot"), F.col("shingles").alias("y")), "pivot")
-    links = keep(both.select("doc", "pivot", "x", "y").mapInArrow(_linked(percent), "a bigint, b bigint"), "near")
+    sets = keep(texts.join(wanted, "doc", "left_semi").mapInArrow(_sets(words), "doc bigint, shingles binary").distinct(), "sets")
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(sets, "doc").withColumnRenamed("shingles", "x")
+        both = both.join(sets.select(F.col("doc").alias("pivot"), F.col("shingles").alias("y")), "pivot")
+        return keep(both.select("doc", "pivot", "x", "y").mapInArrow(_linked(percent), "a bigint, b bigint"), "near")
+
+    links = compared(pairs)
 
     # shingles whose documents are still in several components: compare across these
     found = components(links, "a", "b")
     parts = rare.join(found, rare.doc == found.node, "left")
-    parts = keep(parts.select("doc", "shingle", F.coalesce("component", "doc").alias("part")), "parts")
-    split = parts.groupBy("shingle").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least < most")
-    open_parts = keep(parts.join(split, "shingle").select("doc", "part", "least").distinct(), "open")
+    parts = keep(parts.select("doc", "n", "shingle", F.coalesce("component", "doc").alias("part")), "parts")
+    split = parts.groupBy("shingle").agg(F.min("part").alias("least"), F.max("part").alias("most"), F.count("*").alias("docs"))
+    split = split.where("least < most")
+    few = parts.join(split.where(F.col("docs") <= SMALL), "shingle").select("shingle", "doc", "n", "part")
+    others = few.select("shingle", F.col("doc").alias("pivot"), F.col("n").alias("m"), F.col("part").alias("other"))
+    new = few.join(others, "shingle").where("doc < pivot and part <> other").where(alike).select("doc", "pivot").distinct()
+    links = links.unionByName(compared(keep(new, "pairs")))
+    many = parts.join(split.where(F.col("docs") > SMALL), "shingle")
+    open_parts = keep(many.select("doc", "part", "least").distinct(), "open")
     families = components(open_parts, "part", "least").withColumnRenamed("component", "grp")
     open_docs = open_parts.select("doc", "part").distinct().join(families, F.col("part") == F.col("node"))
     dealt = block_pairs(open_docs.select("grp", "part", F.col("doc").alias("item")), BLOCK, skip_within=True)
