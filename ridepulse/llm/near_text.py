@@ -40,7 +40,7 @@ from .words import shingle_sets
 WORDS = 5
 PERCENT = 75  # least similarity
 EXTRA = 10  # percent of a set by which its first prefix is longer
-BLOCK = 128  # documents compared at a time
+BLOCK = 512  # documents compared at a time
 SMALL = 32  # documents with a common rare shingle that are compared pair by pair
 
 
