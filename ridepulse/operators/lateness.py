@@ -44,7 +44,6 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.timecols import window_end as window_end_of
 from ..functions.timecols import window_start as window_start_of
 
 ON_TIME = "on_time"
@@ -145,17 +144,20 @@ def with_watermark(
     dedup: bool = True,
     bounds_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Add the per-record watermark: the largest earlier ``time_ms`` minus ``delay_ms``."""
+    """Add the per-record watermark: the largest earlier ``time_ms`` minus ``delay_ms``.
+
+    One below the smallest 64-bit value is null, which like it closes no window.
+    """
     scanned = prior_max(rides, time_ms, out="_prior_time", dedup=dedup, bounds_from=bounds_from)
-    return scanned.withColumn(out, F.col("_prior_time") - F.lit(delay_ms).cast("bigint")).drop("_prior_time")
+    return scanned.withColumn(out, F.try_subtract("_prior_time", F.lit(delay_ms).cast("bigint"))).drop("_prior_time")
 
 
 def lateness_status(watermark: Column, window_end: Column, lateness_ms: int) -> Column:
     """``on_time``, ``late_allowed`` or ``dropped`` for a record's watermark and window end."""
-    close = window_end - F.lit(1)
+    close = window_end - F.lit(1)  # null for a window that ends beyond 64 bits, which no watermark reaches
     return (
-        F.when(watermark.isNull() | (watermark < close), F.lit(ON_TIME))
-        .when(watermark < close + F.lit(lateness_ms), F.lit(LATE_ALLOWED))
+        F.when(watermark.isNull() | window_end.isNull() | (watermark < close), F.lit(ON_TIME))
+        .when(F.coalesce(F.try_subtract(watermark, F.lit(lateness_ms).cast("bigint")) < close, F.lit(True)), F.lit(LATE_ALLOWED))
         .otherwise(F.lit(DROPPED))
     )
 
@@ -172,7 +174,9 @@ def classify(
     """Each distinct record with ``window_start``, ``window_end``, ``watermark`` and ``status``."""
     marked = with_watermark(rides, time_ms, delay_ms, dedup=dedup, bounds_from=bounds_from)
     start = window_start_of(F.col(time_ms), size_ms)
-    marked = marked.withColumn("window_start", start).withColumn("window_end", window_end_of("window_start", size_ms))
+    size = F.lit(size_ms).cast("bigint")
+    end = F.try_add(F.col(time_ms), size - F.pmod(F.col(time_ms), size))  # fits even where the start does not
+    marked = marked.withColumn("window_start", start).withColumn("window_end", end)
     return marked.withColumn("status", lateness_status(F.col("watermark"), F.col("window_end"), lateness_ms))
 
 

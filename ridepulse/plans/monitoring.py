@@ -27,18 +27,26 @@ QUANTILE_ACCURACY = 10_000
 HEAVY_SHARE = 0.01
 
 
+def _lag() -> Column:
+    """Arrival minus pickup; wider than 64 bits, since broken clocks can be as far off as the type allows."""
+    return F.col("arrival_ms").cast("decimal(20,0)") - F.col("pickup_ms").cast("decimal(20,0)")
+
+
 def _lags(spark: SparkSession, data_dir: str) -> DataFrame:
     rides = landed(spark, data_dir, FARE_FEED, columns=["arrival_ts", "pickup_ms"])
-    return rides.withColumn("lag_ms", F.col("arrival_ms") - F.col("pickup_ms"))
+    return rides.withColumn("lag_ms", _lag())
 
 
 def arrival_lag_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per 10-second pickup-time window: ride count, min, max and mean lag, rides over 2 s."""
+    """Per 10-second pickup-time window: ride count, min, max and mean lag, rides over 2 s.
+
+    A smallest or largest lag that does not fit 64 bits is null; the mean counts it.
+    """
     lag = F.col("lag_ms")
     return tumble(_lags(spark, data_dir), "pickup_ms", WINDOW_MS, aggs=[
         F.count(F.lit(1)).alias("rides"),
-        F.min(lag).alias("min_lag_ms"),
-        F.max(lag).alias("max_lag_ms"),
+        F.min(lag).try_cast("bigint").alias("min_lag_ms"),
+        F.max(lag).try_cast("bigint").alias("max_lag_ms"),
         (F.sum(lag).cast("double") / F.count(F.lit(1))).alias("avg_lag_ms"),
         F.count(F.when(lag > LAG_OVER_MS, F.lit(1))).alias("over_2s"),
     ])
@@ -50,7 +58,7 @@ def approx_lag_quantiles_per_window(spark: SparkSession, data_dir: str) -> DataF
     out = tumble(_lags(spark, data_dir), "pickup_ms", WINDOW_MS,
                  aggs=[F.count(F.lit(1)).alias("rides"), q.alias("_q")])
     return out.select("window_start", "window_end", "rides",
-                      F.col("_q")[0].alias("p50_lag_ms"), F.col("_q")[1].alias("p99_lag_ms"))
+                      F.col("_q")[0].try_cast("bigint").alias("p50_lag_ms"), F.col("_q")[1].try_cast("bigint").alias("p99_lag_ms"))
 
 
 def approx_distinct_drivers_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +144,7 @@ def late_arrivals_per_partition(spark: SparkSession, data_dir: str, delay_ms: in
     jumps points at a stalled producer or broker.
     """
     rides = landed(spark, data_dir, FARE_FEED, columns=["topic_partition", "arrival_ts", "pickup_ms"])
-    lag = F.col("arrival_ms") - F.col("pickup_ms")
+    lag = _lag()
     out = rides.groupBy("topic_partition", minute_start("arrival_ts").alias("minute_start")).agg(
         F.count(F.lit(1)).alias("rides"), F.count(F.when(lag > delay_ms, F.lit(1))).alias("late_rides")
     )

@@ -69,13 +69,13 @@ def write_route_counts_text(
 ) -> DataFrame:
     """Write route counts as ``(route,count)`` lines into ``out_dir``, replacing earlier output.
 
-    Returns the lines written. Without ``out_dir`` the lines go to a new folder
-    under the session's shared checkpoint root.
+    Returns the lines written. Without ``out_dir`` the lines go to one folder
+    of this job under the session's shared checkpoint root.
     """
     lines = route_count_lines(route_counts_per_arrival_window(spark, data_dir, size_ms))
-    target = out_dir or job_folder(spark, "route_counts_text")
+    target = out_dir or job_folder(spark, "route_counts_text", "latest")
     lines.write.mode("overwrite").text(target)
-    return lines
+    return spark.read.text(target, lineSep="\n")
 
 
 def counted_trips(spark: SparkSession, data_dir: str, size_ms: int, delay_ms: int) -> DataFrame:

@@ -35,15 +35,16 @@ def build_session(master: str = "local[*]", app_name: str = "ridepulse", shuffle
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session has none (a local session, a test), one is set under the
-    warehouse folder so that checkpoints and job outputs still land in a
-    location every executor can read.
+    A local session that has none gets one under the warehouse folder; on a
+    cluster that setting is required.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not (spark.sparkContext.master + "[").startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
         configured = warehouse.rstrip("/") + "/_checkpoints"
     spark.sparkContext.setCheckpointDir(configured)

@@ -68,15 +68,14 @@ def read_topic(
     spark: SparkSession,
     bootstrap_servers: str,
     topic: str,
-    starting_offsets: str = "latest",
+    starting_offsets: str | None = None,
     stream: bool = True,
 ) -> DataFrame:
     """Follow a broker topic and shape its records like a landed feed.
 
-    ``starting_offsets="latest"`` with a stable checkpoint resumes where the
-    query stopped and otherwise starts at the newest record;
-    ``"earliest"`` with a fresh checkpoint replays the whole topic. With
-    ``stream=False`` the topic is read as a bounded table. Needs the Kafka
+    A stream resumes from its checkpoint, and without one starts at the newest
+    record, or with ``starting_offsets="earliest"`` replays the whole topic.
+    With ``stream=False`` the topic is read from its start as a bounded table. Needs the Kafka
     connector on the classpath.
     """
     reader = spark.readStream if stream else spark.read
@@ -84,11 +83,11 @@ def read_topic(
         reader.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
-        .option("startingOffsets", starting_offsets)
+        .option("startingOffsets", starting_offsets or ("latest" if stream else "earliest"))
         .load()
     )
     return raw.selectExpr(
-        "xxhash64(topic, partition, offset) AS msg_id",
+        "shiftleft(CAST(partition AS BIGINT), 44) + offset AS msg_id",  # unique in the topic, in offset order
         "partition AS topic_partition",
         "offset AS msg_offset",
         "timestamp AS arrival_ts",

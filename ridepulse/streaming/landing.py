@@ -14,9 +14,7 @@ and the upsert turns the replay into a no-op for records already written.
 
 from __future__ import annotations
 
-import operator
 import os
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,23 +36,18 @@ def _with_block(df: DataFrame) -> DataFrame:
 def upsert_new_records(batch: DataFrame, path: str) -> None:
     """Append the rows of ``batch`` whose ``msg_id`` is not yet in the table at ``path``.
 
-    Only the table's partitions for the (broker partition, offset block) pairs
-    present in the batch are read; the list of pairs is small, a few per
-    broker partition, however many rows the batch has.
+    The table is joined on its partition columns, so that Spark reads only the
+    (broker partition, offset block) pairs present in the batch, however many
+    a backlog touches.
     """
     batch = _with_block(batch).distinct()
     if path_exists(batch.sparkSession, path):
-        pairs = batch.select(*PARTITION_COLUMNS).distinct().collect()
-        if not pairs:
-            return
-        touched = reduce(operator.or_, [
-            (F.col("topic_partition") == p["topic_partition"]) & (F.col(OFFSET_BLOCK) == p[OFFSET_BLOCK]) for p in pairs
-        ])
+        touched = batch.select(*PARTITION_COLUMNS).distinct()
         # the table has the batch's own schema; giving it also reads a table
         # that so far holds only empty batches
-        existing = batch.sparkSession.read.schema(batch.schema).parquet(path).where(touched).select(
+        existing = batch.sparkSession.read.schema(batch.schema).parquet(path).select(
             "msg_id", *PARTITION_COLUMNS
-        )
+        ).join(touched, PARTITION_COLUMNS, "left_semi")
         batch = batch.join(existing, ["msg_id", *PARTITION_COLUMNS], "left_anti")
     batch.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(path)
 

@@ -41,9 +41,11 @@ def kafka_starting_offsets(positions: DataFrame) -> str:
 def from_positions(feed_stream: DataFrame, positions: DataFrame) -> DataFrame:
     """Keep the records of a feed stream at or after each partition's resume offset.
 
+    A partition without a stored position, new or never committed, is read from its start.
+
     A stream-static join against the per-partition positions (one row per
     partition), so every micro-batch is filtered without state.
     """
     starts = F.broadcast(positions.select("topic_partition", "resume_offset"))
-    joined = feed_stream.join(starts, "topic_partition")
-    return joined.where(F.col("msg_offset") >= F.col("resume_offset")).drop("resume_offset")
+    joined = feed_stream.join(starts, "topic_partition", "left")
+    return joined.where(F.col("resume_offset").isNull() | (F.col("msg_offset") >= F.col("resume_offset"))).drop("resume_offset")

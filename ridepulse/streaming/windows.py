@@ -30,8 +30,8 @@ from ..operators.ingest import valid_records
 from ..operators.windows import rank_per_window, top_per_window, with_arrival_ms
 from ..sources.sinks import BATCH_COLUMN, write_keyed_batch
 
-# largest epoch-millisecond value that still converts to a timestamp
-_MAX_TIMESTAMP_MS = 253_402_300_799_999
+# timestamps hold 64-bit microseconds; a day is left for the end of the window
+_MAX_TIMESTAMP_MS = (2**63 - 1) // 1000 - 86_400_000
 
 
 def parse_stream(feed_stream: DataFrame, layout: Layout, columns: Sequence[str] | None = None) -> DataFrame:
@@ -47,7 +47,7 @@ def parse_stream(feed_stream: DataFrame, layout: Layout, columns: Sequence[str]
 
 
 def event_time(ms: str | Column) -> Column:
-    """Timestamp of an epoch-millisecond column; out-of-range values become null instead of failing."""
+    """Timestamp of an epoch-millisecond column; values that no timestamp can hold become null instead of failing."""
     t = F.col(ms) if isinstance(ms, str) else ms
     return F.when(t.between(-_MAX_TIMESTAMP_MS, _MAX_TIMESTAMP_MS), F.timestamp_millis(t))
 
