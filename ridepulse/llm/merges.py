@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import os
 import re
+import sys
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +30,8 @@ DROPOUT = 0.1
 REMEMBERED = 400_000
 _SPACE = "▁"  # how pieces show a space
 _WORDS = re.compile(" *[^ ]+| +")
-_CELLS = 1 << 20  # letters merged at a time
+_CELLS = 1 << 17  # letters merged at a time
+_TOGETHER = 50_000  # words after which texts are encoded
 _NONE = np.iinfo(np.int64).max
 
 
@@ -43,7 +46,11 @@ class Pieces(dict):
         names = [model.id_to_piece(i) for i in range(self.size)]
         plain = {n: i for i, n in enumerate(names) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))}
         self.bytes = {int(n[3:5], 16): i for i, n in enumerate(names) if model.is_byte(i)}
-        self.letters = {n: i for n, i in plain.items() if len(n) == 1}
+        self.letters = -2 - np.arange(sys.maxunicode + 1)  # by code point
+        for n, i in plain.items():
+            if len(n) == 1:  # a letter that looks like the sign for a space is spelled in bytes
+                self.letters[ord(" " if n == _SPACE else n)] = i
+        self.letters[ord(_SPACE)] = -2 - ord(_SPACE)
         pairs = sorted((plain[n[:k]] * self.size + plain[n[k:]], i) for n, i in plain.items() for k in range(1, len(n))
                        if n[:k] in plain and n[k:] in plain)
         self.pairs = np.array([p for p, _ in pairs])
@@ -55,11 +62,11 @@ class Pieces(dict):
         self.text = [back.get(i, n.replace(_SPACE, " ").encode() if n in plain else b"") for i, n in enumerate(names)]
         self.seed, self.limit = np.uint64(seed), np.uint64(min(int(dropout * 2**64), 2**64 - 1))
 
-    def learn(self, words: list[str]) -> None:
+    def learn(self, words: Iterable[str]) -> None:
         """Encode the words not yet known."""
         if len(self) > REMEMBERED:
             self.clear()
-        new = sorted({w for w in words if w not in self}, key=len)
+        new = sorted(set(words).difference(self), key=len)
         start = 0
         while start < len(new):
             end = start + 1
@@ -68,35 +75,45 @@ class Pieces(dict):
             self._encode(new[start:end])
             start = end
 
+    def _price(self, left, right, left_at, right_at, keys) -> tuple[np.ndarray, np.ndarray]:
+        """Rank of the merge of neighbouring pieces (``_NONE``: not possible, or skipped), and the piece it makes."""
+        pair = np.where((left >= 0) & (right >= 0), left * self.size + right, -1)
+        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        into, can = self.merged[at], self.pairs[at] == pair
+        if self.limit:
+            stretch = (left_at * 1_000_003 + right_at) * 1_000_003 + into
+            can &= mix(keys + stretch.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)) >= self.limit
+        return np.where(can, self.rank[into], _NONE), into
+
     def _encode(self, words: list[str]) -> None:
+        """Merge within all words at once, one merge a word and step; a step prices only the pairs that it changes."""
         size = len(words[-1])
-        cells = np.full((len(words), size + 1), -1, np.int64)  # ids; -1 is the end, lower numbers are unknown letters
-        for row, word in enumerate(words):  # a letter that looks like the sign for a space is spelled in bytes
-            cells[row, :len(word)] = [self.letters.get(_SPACE if c == " " else c, -2 - ord(c)) if c != _SPACE else -2 - ord(c) for c in word]
-        begin = np.broadcast_to(np.arange(size + 1), cells.shape)
-        rows = np.arange(len(words))
+        places = np.arange(size + 1)
+        cells = np.full((len(words), size + 1), -1, np.int64)  # ids; -1 is no piece, lower numbers are unknown letters
+        letters = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
+        cells[places < np.array([len(w) for w in words])[:, None]] = self.letters[letters]
         keys = mix(np.array([zlib.crc32(w.encode()) for w in words], np.uint64) * np.uint64(0x9E3779B97F4A7C15) + self.seed)
+        after, before = np.tile(places + 1, (len(words), 1)), np.tile(places - 1, (len(words), 1))
+        cost, into = np.full(cells.shape, _NONE), np.zeros(cells.shape, np.int64)
+        cost[:, :-1], into[:, :-1] = self._price(cells[:, :-1], cells[:, 1:], places[:-1], places[1:], keys[:, None])
+        rows = np.arange(len(words))
         while len(rows):
-            left, right = cells[:, :-1], cells[:, 1:]
-            pair = np.where((left >= 0) & (right >= 0), left * self.size + right, -1)
-            at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-            can = self.pairs[at] == pair
-            if self.limit:
-                stretch = (begin[:, :-1] * 1_000_003 + begin[:, 1:]) * 1_000_003 + self.merged[at]
-                can &= mix(keys[:, None] + stretch.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)) >= self.limit
-            cost = np.where(can, self.rank[self.merged[at]], _NONE)
-            best = cost.argmin(axis=1)
-            line = np.arange(len(rows))
-            open_rows = cost[line, best] < _NONE
-            for i in np.flatnonzero(~open_rows):
-                self[words[rows[i]]] = self._ids(cells[i])
-            line, best = line[open_rows], best[open_rows]
-            cells[line, best] = self.merged[at[line, best]]
-            stay = np.ones(cells.shape, bool)
-            stay[line, best + 1] = False
-            stay, width = stay[open_rows], cells.shape[1] - 1
-            cells, begin = cells[open_rows][stay].reshape(-1, width), begin[open_rows][stay].reshape(-1, width)
-            rows, keys = rows[open_rows], keys[open_rows]
+            best = cost[rows].argmin(axis=1)
+            going = cost[rows, best] < _NONE
+            rows, best = rows[going], best[going]
+            gone = after[rows, best]
+            then = after[rows, gone]
+            cells[rows, best], cells[rows, gone], cost[rows, gone] = into[rows, best], -1, _NONE
+            after[rows, best], before[rows, then] = then, best
+            # before the first piece is place -1, the empty last cell: nothing merges with it
+            for left, right in ((best, then), (before[rows, best], best)):
+                cost[rows, left], into[rows, left] = self._price(cells[rows, left], cells[rows, right], left, right, keys[rows])
+        held = cells != -1
+        ids, ends = cells[held].astype("<u4").tobytes(), 4 * held.sum(axis=1).cumsum()
+        for word, start, end in zip(words, [0, *ends.tolist()], ends.tolist()):
+            self[word] = ids[start:end]
+        for row in np.flatnonzero((cells < -1).any(axis=1)):
+            self[words[row]] = self._ids(cells[row])
 
     def _ids(self, cells: np.ndarray) -> bytes:
         ids = []
@@ -110,11 +127,14 @@ class Pieces(dict):
 
 def encode(texts: list[str | None], pieces: Pieces) -> list[bytes]:
     """Ids of whole texts, 4 bytes each; a null or empty text has none."""
-    split = [_WORDS.findall(" " + t) if t else [] for t in texts]  # texts begin as if after a space
-    found = []
-    for words in split:
-        pieces.learn(words)
-        found.append(b"".join(map(pieces.__getitem__, words)))
+    found, waiting, size = [], [], 0
+    for n, text in enumerate(texts, 1):
+        waiting.append(_WORDS.findall(" " + text) if text else [])  # texts begin as if after a space
+        size += len(waiting[-1])
+        if size >= _TOGETHER or n == len(texts):
+            pieces.learn(chain.from_iterable(waiting))
+            found += [b"".join(map(pieces.__getitem__, words)) for words in waiting]
+            waiting, size = [], 0
     return found
 
 
