@@ -17,22 +17,22 @@ record is
 The running maximum is a global prefix scan in arrival order, computed as a
 blocked scan so that no task receives more than its share of records:
 
-1. approximate quantiles of the arrival time cut the arrival order into
-   blocks of about equal size; the block count grows with the input size and
-   is capped, and the boundaries (one value per block) become constants of
-   the plan, so every retry assigns the same blocks;
+1. records are counted per millisecond of arrival, and running sums of the
+   counts cut the arrival order into blocks of about equal size, several for
+   each shuffle partition; the boundaries (one value per block) become
+   constants of the plan, so every retry assigns the same blocks;
 2. the largest event time per block is aggregated (partially, before its
    shuffle) into a table of one row per block, and an exclusive running
    maximum over that table gives each block the maximum over all earlier
-   blocks; it is broadcast, its size bounded by the block cap;
+   blocks; it is broadcast, its size fixed by the number of shuffle partitions;
 3. the records are shuffled once, on their block, and a window function ordered
    by ``(arrival_ts, msg_id)`` inside each block adds the records of the same
    block that came earlier. Copies of a record share their arrival time, so
    they meet in the same block and de-duplicate there.
 
-Blocks split any busy stretch of arrival time, down to a single microsecond:
-only records that arrive in the very same microsecond are always in one block.
-Correctness does not depend on the quantiles; only the balance of the blocks
+Blocks split any busy stretch of arrival time, down to a single millisecond:
+only records that arrive in the very same one are always in one block.
+Correctness does not depend on the boundaries; only the balance of the blocks
 does.
 """
 
@@ -44,51 +44,42 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.timecols import HOUR_MS
 from ..functions.timecols import window_start as window_start_of
 
 ON_TIME = "on_time"
 LATE_ALLOWED = "late_allowed"
 DROPPED = "dropped"
 
-# input bytes per block of the scan, and the most blocks it uses; the cap
-# bounds the per-block table that is broadcast
-BLOCK_BYTES = 64 * 1024 * 1024
-MAX_BLOCKS = 100_000
+BLOCKS_PER_PARTITION = 8  # enough that hashing blocks to shuffle partitions fills them evenly
 
 _BLOCK = "_block"
 _PRIOR = "_prior"
 _BEFORE = Window.unboundedPreceding
 
 
-def _block_count(df: DataFrame) -> int:
-    """Blocks for ``df``: at least the shuffle width, one per ``BLOCK_BYTES`` of estimated input, capped.
-
-    Inputs whose size the planner cannot estimate get the shuffle width.
-    """
-    spark = df.sparkSession
-    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    unknown = int(spark.conf.get("spark.sql.defaultSizeInBytes", str(2**63 - 1)))
-    if estimate >= unknown:
-        return width
-    return max(1, min(MAX_BLOCKS, max(width, math.ceil(estimate / BLOCK_BYTES))))
-
-
 def arrival_blocks(df: DataFrame, order_ts: str = "arrival_ts", blocks: int | None = None) -> list[float]:
     """Boundaries cutting ``order_ts`` into about ``blocks`` equal parts (epoch microseconds).
 
-    One aggregate over the input; the driver receives at most ``blocks - 1``
-    values. Quantiles need only be rough: the rank error of the sketch moves
-    a boundary a little, never the result of the scan.
+    Records are counted per millisecond, partially before the shuffle. The
+    counts are summed up within each hour, which has a bounded number of
+    milliseconds, and over the hours. The driver receives at most
+    ``blocks - 1`` values.
     """
-    blocks = blocks or _block_count(df)
+    blocks = blocks or BLOCKS_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if blocks <= 1:
         return []
-    accuracy = max(1_000, 4 * blocks)
-    shares = [i / blocks for i in range(1, blocks)]
-    row = df.agg(F.percentile_approx(F.unix_micros(order_ts), shares, accuracy).alias("q")).first()
-    values = row["q"] if row is not None and row["q"] is not None else []
-    return sorted({float(v) for v in values})
+    counts = df.where(F.col(order_ts).isNotNull()).groupBy(F.unix_millis(order_ts).alias("ms")).agg(F.count(F.lit(1)).alias("n"))
+    counts = counts.withColumn("hour", F.floor(F.col("ms") / HOUR_MS))
+    hours = counts.groupBy("hour").agg(F.sum("n").alias("hour_n"))
+    everything = Window.orderBy("hour").rowsBetween(_BEFORE, Window.unboundedFollowing)
+    hours = hours.select("hour", F.sum("hour_n").over(everything).alias("total"),
+                         (F.sum("hour_n").over(Window.orderBy("hour").rowsBetween(_BEFORE, 0)) - F.col("hour_n")).alias("earlier"))
+    within = F.sum("n").over(Window.partitionBy("hour").orderBy("ms").rowsBetween(_BEFORE, 0)) - F.col("n")
+    before = counts.withColumn("within", within).join(hours, "hour")
+    block = F.floor((F.col("earlier") + F.col("within")) / F.col("total") * blocks)
+    first = before.groupBy(block.alias("block")).agg(F.min("ms").alias("ms")).where("block > 0")
+    return sorted(row.ms * 1000.0 for row in first.collect())
 
 
 def prior_max(
@@ -112,7 +103,7 @@ def prior_max(
     feed, say), to take them from a cheaper scan. Boundaries only steer how
     evenly the blocks fill, never the result.
     """
-    bounds = arrival_blocks(bounds_from if bounds_from is not None else df, order_ts, blocks or _block_count(df))
+    bounds = arrival_blocks(bounds_from if bounds_from is not None else df, order_ts, blocks)
     if bounds:
         bucketizer = Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol="_us", outputCol=_BLOCK,
                                 handleInvalid="keep")

@@ -39,7 +39,10 @@ def records_from(records: DataFrame, positions: DataFrame, offset_col: str, keys
     are counted from a per-bucket tally, and only the records of the bucket the
     position falls in are compared one by one (an equi-join on that bucket).
     """
-    distinct = records.select("topic", "topic_partition", "msg_offset", "msg_id").distinct()
+    # what every position has passed is dropped first; one row per broker partition is small enough to broadcast
+    least = positions.groupBy("topic", "topic_partition").agg(F.min(offset_col).alias("_least"))
+    unread = records.join(F.broadcast(least), ["topic", "topic_partition"]).where(F.col("msg_offset") >= F.col("_least"))
+    distinct = unread.select("topic", "topic_partition", "msg_offset", "msg_id").distinct()
     distinct = distinct.withColumn("_bucket", F.shiftright("msg_offset", OFFSET_BUCKET_BITS))
     tally = distinct.groupBy("topic", "topic_partition", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     pos = positions.select(*keys, "topic", "topic_partition", F.col(offset_col).alias("_from")).withColumn(

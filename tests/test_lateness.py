@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from ridepulse.operators.lateness import classify, prior_max
+from ridepulse.operators.lateness import arrival_blocks, classify, prior_max
 
 EPOCH = dt.datetime(2025, 3, 3, 7, 59, 58, tzinfo=dt.timezone.utc)
 
@@ -81,3 +81,15 @@ def test_block_boundaries_never_change_the_result(spark):
         scanned = prior_max(df, "pickup_ms", "m", blocks=blocks, bounds_from=source)
         got = {r.msg_id: None if r.m is None else r.m - 2_000 for r in scanned.collect()}
         assert got == {k: v[0] for k, v in want.items()}
+
+
+def test_blocks_fill_evenly_whatever_the_spread_of_arrivals(spark):
+    # made-up arrivals: most in one busy second, the rest over two days
+    busy = [(EPOCH + dt.timedelta(milliseconds=i % 1000),) for i in range(8_000)]
+    calm = [(EPOCH + dt.timedelta(minutes=i),) for i in range(2_000)]
+    times = spark.createDataFrame(busy + calm, "arrival_ts TIMESTAMP")
+    bounds = arrival_blocks(times, blocks=20)
+    assert len(bounds) == 19
+    micros = [(t - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1) for t, in busy + calm]
+    sizes = [sum(a <= m < b for m in micros) for a, b in zip([float("-inf"), *bounds], [*bounds, float("inf")])]
+    assert sum(sizes) == 10_000 and max(sizes) <= 520
