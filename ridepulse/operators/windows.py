@@ -81,12 +81,18 @@ def rank_per_window(
 ) -> DataFrame:
     """Position of each row within its window: ``value`` descending, then ``name`` ascending.
 
-    Ranks are dense positions 1, 2, 3 ... with no shared rank. This is a
-    window function partitioned by the window, over per-driver totals (not
-    rides), and its sort spills to disk when a window has many drivers.
+    Ranks are dense positions 1, 2, 3 ... with no shared rank. Rows of a
+    window are first counted per distinct ``value``; running sums over these
+    counts say how many rows come before each value, and only rows that tie are
+    sorted together, by name. So a window's rows are spread over as many tasks
+    as it has distinct values. ``value`` may not be null.
     """
-    order = Window.partitionBy(*by).orderBy(F.col(value).desc(), F.col(name).asc())
-    return totals.withColumn(rank, F.row_number().over(order))
+    before = Window.partitionBy(*by).orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    counts = totals.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_rows"))
+    places = counts.select(*by, value, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    among_ties = F.row_number().over(Window.partitionBy(*by, value).orderBy(name))
+    ranked = totals.join(places, [*by, value]).withColumn(rank, (F.col("_before") + among_ties).cast("int"))
+    return ranked.select(*totals.columns, rank)
 
 
 def first_per_group(

@@ -26,13 +26,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.layouts import Layout
-from ..operators.ingest import valid_records
+from ..operators.ingest import valid_records, with_route
 from ..operators.windows import rank_per_window, top_per_window, with_arrival_ms
 from ..sources.sinks import BATCH_COLUMN, write_keyed_batch
 
 # timestamps hold 64-bit microseconds; a day is left for the end of the window
 _MAX_TIMESTAMP_MS = (2**63 - 1) // 1000 - 86_400_000
 
+# how far a broker partition may lag behind the fastest one before its records miss their arrival window
+ARRIVAL_DELAY_MS = 120_000
+
 
 def parse_stream(feed_stream: DataFrame, layout: Layout, columns: Sequence[str] | None = None) -> DataFrame:
     """Valid records of a feed stream with the needed columns; invalid lines are skipped, never fatal.
@@ -89,12 +92,14 @@ def arrival_windowed(
     size_ms: int,
     keys: Sequence[str] = (),
     aggs: Sequence[Column] = (),
-    delay_ms: int = 0,
+    delay_ms: int = ARRIVAL_DELAY_MS,
 ) -> DataFrame:
     """Aggregate a stream per tumbling window of arrival time (the stand-in for processing time).
 
-    Arrival times only grow within a broker partition, so a small delay closes
-    windows promptly and no record is late.
+    Arrival times only grow within a broker partition, but the watermark
+    follows the fastest partition. ``delay_ms`` is how long a window waits for
+    the slower ones: raise it for topics that lag further, lower it to get
+    results sooner where all partitions keep pace.
     """
     rows = with_arrival_ms(rows)
     return windowed(rows, "arrival_ms", size_ms, keys, aggs, delay_ms)
@@ -118,12 +123,29 @@ def top_driver_stream(fares: DataFrame, time_ms: str = "pickup_ms", size_ms: int
     return flatten_window(top_per_window_stream(totals))
 
 
-def two_stage_top_driver_stream(fares: DataFrame, size_ms: int = 5_000, delay_ms: int = 0) -> DataFrame:
+def two_stage_top_driver_stream(fares: DataFrame, size_ms: int = 5_000, delay_ms: int = ARRIVAL_DELAY_MS) -> DataFrame:
     """The two-stage job: per-driver totals per arrival window, then the best total of each window."""
     totals = arrival_windowed(fares, size_ms, ["driver"], [F.sum("fare").alias("total_fare")], delay_ms)
     return flatten_window(top_per_window_stream(totals))
 
 
+def total_rides_stream(trips: DataFrame, size_ms: int = 10_000, delay_ms: int = ARRIVAL_DELAY_MS) -> DataFrame:
+    """Trips per arrival window, with the fields of the window's first trip (earliest arrival, then smallest msg_id)."""
+    first = F.min(F.struct("arrival_ts", "msg_id", "event_ms", "pickup", "dropoff")).alias("first")
+    totals = arrival_windowed(trips, size_ms, aggs=[F.count(F.lit(1)).alias("rides"), first], delay_ms=delay_ms)
+    return flatten_window(totals.select("window", "first.event_ms", "first.pickup", "first.dropoff", "rides"))
+
+
+def route_counts_stream(trips: DataFrame, size_ms: int = 10_000, delay_ms: int = ARRIVAL_DELAY_MS) -> DataFrame:
+    """Trips per concatenated route per arrival window."""
+    return flatten_window(arrival_windowed(with_route(trips), size_ms, ["route"], delay_ms=delay_ms))
+
+
+def event_route_counts_stream(trips: DataFrame, size_ms: int = 10_000, delay_ms: int = 2_000) -> DataFrame:
+    """Trips per concatenated route per event-time window; trips behind the watermark are dropped."""
+    return flatten_window(windowed(with_route(trips), "event_ms", size_ms, ["route"], delay_ms=delay_ms))
+
+
 def pickup_counts_stream(rides: DataFrame, delay_ms: int = 2_000, lateness_ms: int = 0) -> DataFrame:
     """Pickups per location per 10-second pickup-time window.
 
@@ -150,13 +172,15 @@ def leaderboard_batch_writer(path: str):
     keyed table at ``path``, keyed by (window, driver).
     """
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # ranking reads it twice
         ranked = rank_per_window(batch).select("window_start", "window_end", "rank", "driver", "total_fare")
         write_keyed_batch(ranked, batch_id, path)
+        batch.unpersist()
 
     return write
 
 
-def two_stage_emission_stream(fares: DataFrame, size_ms: int = 5_000, delay_ms: int = 0) -> DataFrame:
+def two_stage_emission_stream(fares: DataFrame, size_ms: int = 5_000, delay_ms: int = ARRIVAL_DELAY_MS) -> DataFrame:
     """The two-stage job labelled by the window in which first-stage totals reach the second stage.
 
     First-stage totals are emitted when their arrival window ends, so they

@@ -189,7 +189,7 @@ def test_two_stage_stream_equals_table(spark, small_dir):
     q.awaitTermination()
     # landed rides as a stream, arrival windows closed by the replay's own later arrivals
     fares = read_landed_stream(spark, os.path.join(landed_dir, "rides"), FARE.ddl())
-    q = (two_stage_top_driver_stream(fares).writeStream.outputMode("append").format("memory")
+    q = (two_stage_top_driver_stream(fares, delay_ms=0).writeStream.outputMode("append").format("memory")
          .queryName("two_stage").option("checkpointLocation", os.path.join(root, "ckpt-top"))
          .trigger(availableNow=True).start())
     q.awaitTermination()
@@ -253,7 +253,7 @@ def test_emission_window_stream_labels_the_next_window(spark, small_dir):
     land_stream(read_feed_stream(spark, folder, "fare_feed", max_files_per_trigger=1), FARE, landed_dir,
                 os.path.join(root, "ckpt-land"), "fare_feed", {"availableNow": True}).awaitTermination()
     fares = read_landed_stream(spark, os.path.join(landed_dir, "rides"), FARE.ddl())
-    q = (two_stage_emission_stream(fares).writeStream.outputMode("append").format("memory").queryName("emission")
+    q = (two_stage_emission_stream(fares, delay_ms=0).writeStream.outputMode("append").format("memory").queryName("emission")
          .option("checkpointLocation", os.path.join(root, "ckpt")).trigger(availableNow=True).start())
     q.awaitTermination()
     streamed = {(r.window_start, r.driver, r.total_fare) for r in spark.table("emission").collect()}
@@ -414,3 +414,52 @@ def test_late_ride_corrects_the_winner(spark):
     assert [(r.driver, r.total_fare) for r in final] == [("ann", 55)]
     history = read_keyed_history(spark, winners_path).where(F.col("window_start") == BASE_MS)
     assert sorted((r.batch_id, r.driver) for r in history.collect())[0][1] == "bob"
+
+
+def test_arrival_windows_wait_for_a_partition_that_lags_by_a_minute(spark):
+    from ridepulse.streaming.windows import two_stage_top_driver_stream
+
+    root = _scratch()
+    feed_dir = os.path.join(root, "feed")
+    os.makedirs(feed_dir)
+    # made-up rides: the second file holds what a slower partition received a minute before the first file's rides
+    _write_file(spark, feed_dir, "a", [(1, 1, 1, _fare_line("ann", 1, 5)), (2, 2, 62, _fare_line("ann", 60, 1))])
+    _write_file(spark, feed_dir, "b", [(3, 1, 2, _fare_line("bob", 1, 300))])
+    _write_file(spark, feed_dir, "c", [(4, 3, 400, _fare_line("ann", 400, 1))])
+    stream = parse_stream(read_feed_stream(spark, feed_dir, "fare_feed", max_files_per_trigger=1), FARE)
+    q = (two_stage_top_driver_stream(stream).writeStream.outputMode("append").format("memory").queryName("lagging")
+         .option("checkpointLocation", os.path.join(root, "ckpt")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    winners = {r.window_start: (r.driver, r.total_fare) for r in spark.table("lagging").collect()}
+    assert winners == {BASE_MS: ("bob", 300), BASE_MS + 60_000: ("ann", 1)}
+
+
+def test_trip_streams_equal_their_table_jobs(spark, small_dir):
+    from ridepulse.functions.layouts import TRIP
+    from ridepulse.plans import trips as jobs
+    from ridepulse.sources.feeds import read_landed_stream
+    from ridepulse.streaming.windows import event_route_counts_stream, route_counts_stream, total_rides_stream
+
+    root, folder = _replay_in_arrival_order(spark, small_dir, "trip_feed", 3)
+    landed_dir = os.path.join(root, "landed")
+    land_stream(read_feed_stream(spark, folder, "trip_feed", max_files_per_trigger=1), TRIP, landed_dir,
+                os.path.join(root, "ckpt-land"), "trip_feed", {"availableNow": True}).awaitTermination()
+
+    def emitted(build, name):
+        trips = read_landed_stream(spark, os.path.join(landed_dir, "rides"), TRIP.ddl())
+        (build(trips).writeStream.outputMode("append").format("memory").queryName(name)
+         .option("checkpointLocation", os.path.join(root, name)).trigger(availableNow=True).start().awaitTermination())
+        return {tuple(r) for r in spark.table(name).collect()}
+
+    # the newest windows stay open at the end of a finite stream; everything emitted matches
+    totals = {tuple(r) for r in jobs.total_rides_per_arrival_window(spark, small_dir).collect()}
+    streamed = emitted(lambda trips: total_rides_stream(trips, delay_ms=0), "total_rides")
+    assert streamed <= totals and len(streamed) >= len(totals) - 2
+    routes = {tuple(r) for r in jobs.route_counts_per_arrival_window(spark, small_dir).collect()}
+    last = max(r[0] for r in routes)
+    streamed = emitted(lambda trips: route_counts_stream(trips, delay_ms=0), "route_counts")
+    assert streamed <= routes and streamed >= {r for r in routes if r[0] < last - 10_000}
+    # the landed table is read as one micro-batch here, so no trip is behind the watermark
+    every = {tuple(r) for r in jobs.route_counts(jobs.landed(spark, small_dir, "trip_feed"), "event_ms").collect()}
+    streamed = emitted(event_route_counts_stream, "event_routes")
+    assert streamed and streamed <= every
