@@ -220,6 +220,13 @@ class ToxicityModel:
         return rows.mapInArrow(run, f"`{id_col}` bigint, score double")
 
 
+def _chosen(rows: DataFrame, most: int) -> DataFrame:
+    """Ids of at most ``most`` rows of each class, by a hash of their ids."""
+    order = F.xxhash64("id")
+    return rows.where("toxic").select("id").orderBy(order, "id").limit(most).unionByName(
+        rows.where("not toxic").select("id").orderBy(order, "id").limit(most)).distinct()
+
+
 def train(labelled: DataFrame, most: int = EXAMPLES) -> ToxicityModel:
     """Fit a model to rows of (id, text, toxic).
 
@@ -228,11 +235,7 @@ def train(labelled: DataFrame, most: int = EXAMPLES) -> ToxicityModel:
     """
     rows = labelled.where("text is not null and toxic is not null").select(F.col("id").cast("bigint"), "text", F.col("toxic") == 1)
     rows = rows.toDF("id", "text", "toxic")
-    # keep the order on ids only: texts are fetched for the chosen ones
-    order = F.xxhash64("id")
-    ids = rows.where("toxic").select("id").orderBy(order, "id").limit(most).unionByName(
-        rows.where("not toxic").select("id").orderBy(order, "id").limit(most))
-    examples = rows.join(ids.distinct(), "id").cache()
+    examples = rows.join(_chosen(rows, most), "id").cache()
     strings = choose_landmarks(examples)
     if not strings:
         examples.unpersist()
@@ -257,7 +260,11 @@ def train_on_tables(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """A model of the labelled ``documents`` that are not held out."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out()).select("doc_id", "toxic")
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    return train(docs.join(labels, "doc_id").withColumnRenamed("doc_id", "id"))
+    known = docs.where("text is not null").select("doc_id").join(labels, "doc_id")
+    chosen = _chosen(known.select(F.col("doc_id").cast("bigint").alias("id"), (F.col("toxic") == 1).alias("toxic")), EXAMPLES)
+    # at most twice EXAMPLES ids: only their texts are moved to the labels
+    few = docs.join(F.broadcast(chosen.withColumnRenamed("id", "doc_id")), "doc_id")
+    return train(few.join(labels, "doc_id").withColumnRenamed("doc_id", "id"))
 
 
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
