@@ -106,6 +106,7 @@ def resample(docs: DataFrame, target: DataFrame, k: int | None = None, seed: int
     large as the number of documents that weigh no less than all but a share
     ``LOST`` of the target texts: it leaves out what is unlike any of them.
     """
+    target = keep(target.select(text_col), "target")  # read twice, and often the result of a join
     goal = ngram_model(target, text_col)
     raw = ngram_model(docs, text_col)
     weights = keep(log_weights(docs, goal, raw, id_col, text_col), "weights")
