@@ -33,6 +33,7 @@ _CARD = r"[0-9](?:[ -]?[0-9])++"
 _PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 _LOOSE_PHONE = r"(?<![0-9+.-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9.-])"
 _LOOSE_EMAIL = r"(?i)(?<![a-z0-9._%+-])[a-z0-9._%+-]{1,64}+ ?[(\[]at[)\]] ?[a-z0-9-]{1,64}+(?: ?(?:\.|[(\[]dot[)\]]) ?[a-z0-9-]{1,64}+)++"
+_DIGITS = "[0-9]{2}|[0-9][ -][0-9]"  # in every card and phone number
 
 _BYTE = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2}|(?<=0))"
 ENDINGS = ["com", "org", "net", "edu", "gov", "io", "de", "fr", "es", "uk", "eu", "it", "nl", "ch", "at"]
@@ -58,11 +59,13 @@ def _starts(parts: Column) -> Column:
         lambda a: a["all"])))
 
 
-def _matches(df: DataFrame, name: str, pattern: str, needs: str | None = None) -> DataFrame:
-    """Add ``name``: the pattern's matches in ``text`` as (start, end, value, before, after), in code points."""
+def _matches(df: DataFrame, name: str, pattern: str, needs: str) -> DataFrame:
+    """Add ``name``: the pattern's matches in ``text`` as (start, end, value, before, after), in code points.
+
+    Only texts in which the cheaper pattern ``needs`` occurs are searched; it must occur in every match.
+    """
     marked = F.regexp_replace("text", F.lit(pattern), F.lit(f"{_MARK}$0{_MARK}"))
-    has = F.col("text").contains(needs) if needs else F.col("text").rlike("[0-9]{2}|[0-9][ -][0-9]")
-    df = df.withColumn("_parts", F.when(has, F.split(marked, _MARK)))
+    df = df.withColumn("_parts", F.when(F.col("text").rlike(needs), F.split(marked, _MARK)))
     df = df.withColumn("_parts", F.when(F.size("_parts") > 1, F.col("_parts")))
     df = df.withColumn("_starts", F.when(F.col("_parts").isNotNull(), _starts(F.col("_parts"))))
     part, start = (lambda i: F.get("_parts", i)), (lambda i: F.get("_starts", i))
@@ -114,8 +117,8 @@ def _candidate(kind: str, x: Column, strict: bool) -> Column:
 def candidates(docs: DataFrame) -> DataFrame:
     """Add ``spans`` to rows with a ``text``: every certain and possible piece of personal data."""
     rows = docs.withColumn("text", F.translate(F.coalesce("text", F.lit("")), _MARK, "\u0002"))
-    sources = [("email", _EMAIL, "@", True), ("ip", _IP, None, True), ("card", _CARD, None, True), ("phone", _PHONE, "+", True),
-               ("phone", _LOOSE_PHONE, None, False), ("email", _LOOSE_EMAIL, "at", False)]
+    sources = [("email", _EMAIL, "@", True), ("ip", _IP, r"[0-9]\.[0-9]", True), ("card", _CARD, _DIGITS, True), ("phone", _PHONE, r"\+", True),
+               ("phone", _LOOSE_PHONE, _DIGITS, False), ("email", _LOOSE_EMAIL, r"(?i)[(\[]at[)\]]", False)]
     for i, (_, pattern, needs, _) in enumerate(sources):
         rows = _matches(rows, f"_found{i}", pattern, needs)
     judged = lambda kind, strict: lambda x: _candidate(kind, x, strict)

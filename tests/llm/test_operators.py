@@ -90,6 +90,16 @@ def test_personal_data_spans_equal_the_plain_patterns(spark):
     assert masked[2] == "\x01[EMAIL] é😀 [EMAIL] [PHONE]" and masked[5] is None and masked[7] == texts[7]
 
 
+def test_short_addresses_and_capitals_are_found(spark):
+    # addresses made up for the test
+    texts = ["Use DNS 8.8.8.8 or 1.1.1.1.", "CONTACT JANE (AT) EXAMPLE (DOT) COM"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["doc_id"]: r["n_ip"] for r in personal_data.find(docs).collect()} == {0: 2, 1: 0}
+    assert {r["doc_id"]: r["text"] for r in personal_data.mask(docs).collect()}[0] == "Use DNS [IP] or [IP]."
+    kinds = {r["doc_id"]: [s["kind"] for s in r["spans"]] for r in personal_data.candidates(docs).collect()}
+    assert kinds == {0: [1, 1], 1: [0]}
+
+
 def test_merges_decode_and_equal_the_library_without_dropout():
     import sentencepiece
 
