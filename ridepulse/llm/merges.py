@@ -2,10 +2,10 @@
 
 A text is cut into words with the spaces before them. Within a word the best
 merge of two neighbouring pieces is made again and again. With dropout each
-possible merge (which pieces, at which place of this word) is skipped or not by a hash
-keyed with the seed: the same seed gives the same pieces on any machine, another
-seed another segmentation. All of them decode to the same text. Without dropout
-the pieces are SentencePiece's own.
+merge whose turn comes is skipped or not by a hash of the seed, the text's id, the
+word's place in the text and the turn. So one word gets various segmentations
+within a corpus, and the same seed gives the same pieces on any machine. All of
+them decode to the same text. Without dropout the pieces are SentencePiece's own.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ import os
 import re
 import sys
 import zlib
-from collections.abc import Iterable, Iterator
-from itertools import chain
+from collections.abc import Iterator
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -33,10 +33,15 @@ _WORDS = re.compile(" *[^ ]+| +")
 _CELLS = 1 << 17  # letters merged at a time
 _TOGETHER = 50_000  # words after which texts are encoded
 _NONE = np.iinfo(np.int64).max
+_TURNS = 64  # turns whose skips are told apart to remember a segmentation
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Pieces(dict):
-    """Ids of words under one model, seed and dropout, as little-endian 32-bit numbers."""
+    """Ids of words under one model, seed and dropout, as little-endian 32-bit numbers.
+
+    Held by word where no merge is skipped, else by word and the turns that are.
+    """
 
     def __init__(self, path: str, seed: int, dropout: float):
         import sentencepiece
@@ -62,58 +67,106 @@ class Pieces(dict):
         self.text = [back.get(i, n.replace(_SPACE, " ").encode() if n in plain else b"") for i, n in enumerate(names)]
         self.seed, self.limit = np.uint64(seed), np.uint64(min(int(dropout * 2**64), 2**64 - 1))
 
-    def learn(self, words: Iterable[str]) -> None:
-        """Encode the words not yet known."""
+    def split(self, texts: list[list[str]], ids: list[int]) -> list[bytes]:
+        """Ids of texts given as words, each text with its own id."""
+        words, sizes = list(chain.from_iterable(texts)), np.array([len(t) for t in texts])
         if len(self) > REMEMBERED:
             self.clear()
-        new = sorted(set(words).difference(self), key=len)
+        keys = np.zeros(len(words), np.uint64)
+        if self.limit and words:
+            own = mix(np.array(ids, np.int64).astype(np.uint64) * _STEP + self.seed)
+            place = np.arange(len(words)) - np.repeat(sizes.cumsum() - sizes, sizes)
+            keys = mix(np.repeat(own, sizes) + place.astype(np.uint64) * _STEP)
+            names = self._names(words, keys)
+        else:
+            names = words
+        new = {name: at for at, name in enumerate(names) if name not in self}
+        self._learn(list(new), keys[list(new.values())])
+        found = map(self.__getitem__, names)
+        joined = [b"".join(islice(found, size)) for size in sizes.tolist()]
+        for name in new:
+            if type(name) is tuple and len(name) == 3:  # of one place only
+                del self[name]
+        return joined
+
+    def _skips(self, keys: np.ndarray, turn: int) -> np.ndarray:
+        """Whether the merge whose turn it is is skipped, for words with these keys."""
+        return mix(keys + np.uint64((turn + 1) * int(_STEP) % 2**64)) < self.limit
+
+    def _names(self, words: list[str], keys: np.ndarray) -> list:
+        """What the segmentation of each word is held by."""
+        turns = np.fromiter(map(len, words), np.int64, len(words)) - 1  # at most: one for each merge and skip
+        skipped, rows = np.zeros(len(words), np.uint64), np.flatnonzero(turns > 0)
+        for turn in range(_TURNS):
+            hit = rows[self._skips(keys[rows], turn)]
+            skipped[hit] |= np.uint64(1 << turn)
+            turns[hit] += 1
+            rows = rows[turns[rows] > turn + 1]
+            if not len(rows):
+                break
+        names = list(words)
+        varied = np.flatnonzero(skipped)
+        for at, skips in zip(varied.tolist(), skipped[varied].tolist()):
+            names[at] = (words[at], skips)
+        for at in rows.tolist():  # too long to be told apart
+            names[at] = (words[at], 0, at)
+        return names
+
+    def _learn(self, names: list, keys: np.ndarray) -> None:
+        """Encode what is not yet known."""
+        words = [n if type(n) is str else n[0] for n in names]
+        sizes = np.array([len(w) for w in words], np.int64)
+        order = np.argsort(sizes, kind="stable")
         start = 0
-        while start < len(new):
+        while start < len(order):
             end = start + 1
-            while end < len(new) and (end - start + 1) * len(new[end]) <= _CELLS:
+            while end < len(order) and (end - start + 1) * sizes[order[end]] <= _CELLS:
                 end += 1
-            self._encode(new[start:end])
+            part = order[start:end].tolist()
+            self._encode([names[i] for i in part], [words[i] for i in part], keys[part])
             start = end
 
-    def _price(self, left, right, left_at, right_at, keys) -> tuple[np.ndarray, np.ndarray]:
-        """Rank of the merge of neighbouring pieces (``_NONE``: not possible, or skipped), and the piece it makes."""
+    def _price(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rank of the merge of neighbouring pieces (``_NONE``: not possible), and the piece it makes."""
         pair = np.where((left >= 0) & (right >= 0), left * self.size + right, -1)
         at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-        into, can = self.merged[at], self.pairs[at] == pair
-        if self.limit:
-            stretch = (left_at * 1_000_003 + right_at) * 1_000_003 + into
-            can &= mix(keys + stretch.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)) >= self.limit
-        return np.where(can, self.rank[into], _NONE), into
-
-    def _encode(self, words: list[str]) -> None:
-        """Merge within all words at once, one merge a word and step; a step prices only the pairs that it changes."""
+        into = self.merged[at]
+        return np.where(self.pairs[at] == pair, self.rank[into], _NONE), into
+
+    def _encode(self, names: list, words: list[str], keys: np.ndarray) -> None:
+        """Merge within all words at once, one merge a word and turn; a turn prices only the pairs that it changes."""
         size = len(words[-1])
         places = np.arange(size + 1)
         cells = np.full((len(words), size + 1), -1, np.int64)  # ids; -1 is no piece, lower numbers are unknown letters
         letters = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
         cells[places < np.array([len(w) for w in words])[:, None]] = self.letters[letters]
-        keys = mix(np.array([zlib.crc32(w.encode()) for w in words], np.uint64) * np.uint64(0x9E3779B97F4A7C15) + self.seed)
+        varied = np.array([type(n) is tuple for n in names])
         after, before = np.tile(places + 1, (len(words), 1)), np.tile(places - 1, (len(words), 1))
         cost, into = np.full(cells.shape, _NONE), np.zeros(cells.shape, np.int64)
-        cost[:, :-1], into[:, :-1] = self._price(cells[:, :-1], cells[:, 1:], places[:-1], places[1:], keys[:, None])
-        rows = np.arange(len(words))
-        while len(rows):
-            best = cost[rows].argmin(axis=1)
-            going = cost[rows, best] < _NONE
-            rows, best = rows[going], best[going]
+        cost[:, :-1], into[:, :-1] = self._price(cells[:, :-1], cells[:, 1:])
+        going = np.arange(len(words))
+        for turn in count():
+            best = cost[going].argmin(axis=1)
+            possible = cost[going, best] < _NONE
+            going, best = going[possible], best[possible]
+            if not len(going):
+                break
+            skip = varied[going] & self._skips(keys[going], turn)
+            cost[going[skip], best[skip]] = _NONE
+            rows, best = going[~skip], best[~skip]
             gone = after[rows, best]
             then = after[rows, gone]
             cells[rows, best], cells[rows, gone], cost[rows, gone] = into[rows, best], -1, _NONE
             after[rows, best], before[rows, then] = then, best
             # before the first piece is place -1, the empty last cell: nothing merges with it
             for left, right in ((best, then), (before[rows, best], best)):
-                cost[rows, left], into[rows, left] = self._price(cells[rows, left], cells[rows, right], left, right, keys[rows])
+                cost[rows, left], into[rows, left] = self._price(cells[rows, left], cells[rows, right])
         held = cells != -1
         ids, ends = cells[held].astype("<u4").tobytes(), 4 * held.sum(axis=1).cumsum()
-        for word, start, end in zip(words, [0, *ends.tolist()], ends.tolist()):
-            self[word] = ids[start:end]
+        for name, start, end in zip(names, [0, *ends.tolist()], ends.tolist()):
+            self[name] = ids[start:end]
         for row in np.flatnonzero((cells < -1).any(axis=1)):
-            self[words[row]] = self._ids(cells[row])
+            self[names[row]] = self._ids(cells[row])
 
     def _ids(self, cells: np.ndarray) -> bytes:
         ids = []
@@ -125,15 +178,18 @@ class Pieces(dict):
         return np.array(ids, "<u4").tobytes()
 
 
-def encode(texts: list[str | None], pieces: Pieces) -> list[bytes]:
-    """Ids of whole texts, 4 bytes each; a null or empty text has none."""
+def encode(texts: list[str | None], pieces: Pieces, ids: list[int | None] | None = None) -> list[bytes]:
+    """Piece ids of whole texts, 4 bytes each; a null or empty text has none.
+
+    Which merges are skipped follows each text's number in ``ids``, by default its place in the list.
+    """
+    own = range(len(texts)) if ids is None else [-1 if i is None else i for i in ids]
     found, waiting, size = [], [], 0
     for n, text in enumerate(texts, 1):
         waiting.append(_WORDS.findall(" " + text) if text else [])  # texts begin as if after a space
         size += len(waiting[-1])
         if size >= _TOGETHER or n == len(texts):
-            pieces.learn(chain.from_iterable(waiting))
-            found += [b"".join(map(pieces.__getitem__, words)) for words in waiting]
+            found += pieces.split(waiting, own[n - len(waiting):n])
             waiting, size = [], 0
     return found
 
@@ -150,7 +206,7 @@ def _run(path: str, seed: int, dropout: float, with_ids: bool):
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
                 texts = part.column(1).to_pylist()
-                ids = encode(texts, pieces)
+                ids = encode(texts, pieces, part.column(0).to_pylist())
                 same = [decode(i, pieces) == (t or "") for i, t in zip(ids, texts)]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array([zlib.crc32(i) for i in ids], pa.int64()),

@@ -115,6 +115,18 @@ def test_merges_decode_and_equal_the_library_without_dropout():
     assert [merges.decode(i, pieces) for i in varied[0]] == [t or "" for t in texts]
 
 
+def test_one_word_gets_several_segmentations_under_one_seed():
+    pieces = merges.Pieces(tokenizer(merges.MODEL), 1, 0.1)
+    texts = ["something"] * 300 + ["something " * 300]
+    found = merges.encode(texts, pieces)
+    assert len(set(found[:300])) > 3 and found[-1] != found[0] * 300
+    plain = merges.encode(["something"], merges.Pieces(tokenizer(merges.MODEL), 1, 0.0))[0]
+    assert 0.2 < found[:300].count(plain) / 300 < 0.8
+    # neither the order of the texts nor what was encoded before matters
+    again = merges.encode(texts[::-1], merges.Pieces(tokenizer(merges.MODEL), 1, 0.1), list(range(301))[::-1])
+    assert again[::-1] == found
+
+
 def vectors(spark):
     rng = np.random.default_rng(0)
     base = rng.standard_normal((40, 16))
