@@ -8,8 +8,9 @@ other, and every list keeps its closest. Rounds go on until few lists change
 and an audit against brute force finds enough of the true links.
 
 A list whose entries all pass the threshold may be too short for its member's
-links. Such lists are enlarged to everything that links lead to: the members
-of a component are compared with each other in blocks of bounded size.
+links. The members of a component are therefore compared with each other in blocks
+of bounded size, and members with such lists search again for their closest
+outside their component, until no link joins two components any more.
 """
 
 from __future__ import annotations
@@ -50,7 +51,7 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def _introduce(size: int):
-    """Members of each group meet; each reports its closest among them."""
+    """Members of each group meet; each reports its closest among those of other families."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = {"item": [], "other": [], "cos": []}
@@ -62,11 +63,13 @@ def _introduce(size: int):
                     continue
                 unit = _matrix(members.field("vector").take(pa.array(first)))
                 cos = unit @ unit.T
-                np.fill_diagonal(cos, -2)
+                family = members.field("family").to_numpy()[first]
+                cos[family[:, None] == family] = -2
                 best = np.argsort(-cos, axis=1, kind="stable")[:, :min(size, len(ids) - 1)]
-                found["item"].append(np.repeat(ids, best.shape[1]))
-                found["other"].append(ids[best].ravel())
-                found["cos"].append(np.take_along_axis(cos, best, 1).ravel())
+                near = np.take_along_axis(cos, best, 1)
+                found["item"].append(np.repeat(ids, best.shape[1])[near.ravel() > -2])
+                found["other"].append(ids[best][near > -2])
+                found["cos"].append(near[near > -2])
             if found["item"]:
                 yield pa.RecordBatch.from_pydict({k: np.concatenate(v) for k, v in found.items()})
     return run
@@ -76,8 +79,8 @@ def _meet(seats: DataFrame, vectors: DataFrame, size: int) -> DataFrame:
     """Lists from groups (``table``, ``item``); large tables are split at random into groups of bounded size."""
     sizes = seats.groupBy("table").agg(F.ceil(F.count("*") / (4 * size)).alias("rooms"))
     room = F.pmod(F.xxhash64("item", "table"), "rooms").alias("room")
-    seats = seats.join(sizes, "table").select("table", room, "item").join(vectors.select("item", "vector"), "item")
-    groups = seats.groupBy("table", "room").agg(F.collect_list(F.struct("item", "vector")).alias("members"))
+    seats = seats.join(sizes, "table").select("table", room, "item").join(vectors.select("item", "family", "vector"), "item")
+    groups = seats.groupBy("table", "room").agg(F.collect_list(F.struct("item", "family", "vector")).alias("members"))
     return groups.select("members").mapInArrow(_introduce(size), "item bigint, other bigint, cos double")
 
 
@@ -153,10 +156,54 @@ def _true_links(queries: pd.DataFrame, threshold: float):
     return run
 
 
-def _links(vectors: DataFrame, edges: DataFrame, threshold: float) -> DataFrame:
-    """(item, component, links) of every member with a link."""
+def _search(vectors: DataFrame, size: int, seed: int, edges: DataFrame | None = None, known: DataFrame | None = None) -> DataFrame:
+    """Each member's ``size`` closest of other families: (item, other, cos).
+
+    Starts from ``edges`` too, if given; members of one family meet those that the others have found through ``known``.
+    """
+    fresh = _first_lists(vectors, size, seed)
+    edges = keep(_closest(fresh if edges is None else fresh.unionByName(edges), size), "lists")
+    for _ in range(ROUNDS):
+        seats = edges.select(F.col("item").alias("table"), F.col("other").alias("item")).unionByName(
+            edges.select(F.col("other").alias("table"), "item")).unionByName(
+            edges.select(F.col("item").alias("table"), "item"))
+        if known is not None:
+            seats = seats.unionByName(known.select(F.col("item").alias("table"), F.col("other").alias("item")))
+        better = keep(_closest(_meet(seats.distinct(), vectors, size).unionByName(edges), size), "lists")
+        counts = better.select("item", "other", F.lit(1).alias("new")).unionByName(
+            edges.select("item", "other", F.lit(-1).alias("new"))).groupBy("item", "other").agg(F.sum("new").alias("new"))
+        changed = counts.agg(F.sum(F.when(F.col("new") > 0, 1).otherwise(0)), F.count("*")).first()
+        edges = better
+        if (changed[0] or 0) <= CHANGED * changed[1]:
+            break
+    return edges
+
+
+def _families(vectors: DataFrame, edges: DataFrame, threshold: float, size: int, seed: int) -> DataFrame:
+    """(node, component) of every member with a link.
+
+    A link can be missing from the lists only if those of both its ends are full of closer ones.
+    """
     near = edges.where(F.col("cos") >= threshold)
-    found = keep(components(near, "item", "other"), "families")
+    full = near.groupBy("item").agg(F.count("*").alias("n")).where(F.col("n") >= size).select("item")
+    full = keep(full.join(vectors.drop("family"), "item"), "full")
+    known = near
+    while True:
+        found = keep(components(near, "item", "other"), "families")
+        crowd = full.join(found.select(F.col("node").alias("item"), F.col("component").alias("family")), "item")
+        several = crowd.groupBy("grp").agg(F.min("family").alias("a"), F.max("family").alias("b")).where("a < b").select("grp")
+        crowd = keep(crowd.join(several, "grp"), "crowd")
+        if crowd.isEmpty():
+            return found
+        between = keep(_search(crowd, size, seed, known=known).where(F.col("cos") >= threshold), "between")
+        if between.isEmpty():
+            return found
+        # a component hangs together by its members' links to its smallest
+        near = found.select(F.col("node").alias("item"), F.col("component").alias("other")).unionByName(between.select("item", "other"))
+
+
+def _links(vectors: DataFrame, found: DataFrame, threshold: float) -> DataFrame:
+    """(item, component, links) of every member with a link, given their components."""
     seats = block_pairs(found.select(F.col("component").alias("grp"), F.col("component").alias("part"),
                                      F.col("node").alias("item")), BLOCK)
     seats = seats.join(vectors.select("item", "vector", "copies"), "item")
@@ -182,7 +229,7 @@ def near_duplicate_vectors(table: DataFrame, id_col: str = "vec_id", vector_col:
     single = good.groupBy("id").agg(F.min(F.struct("label", "vector")).alias("v")).select("id", "v.label", "v.vector")
     single = keep(single.withColumn("grp", F.xxhash64("label", F.size("vector"))), "vectors")
     classes = single.groupBy("grp", "vector").agg(F.min("id").alias("item"), F.count("*").alias("copies"))
-    vectors = keep(classes.select("item", "grp", "copies", "vector"), "distinct")
+    vectors = keep(classes.select("item", F.col("item").alias("family"), "grp", "copies", "vector"), "distinct")
     alike = single.join(classes, ["grp", "vector"]).select("id", "item", "copies")
 
     # a bounded number of vectors to audit the search with
@@ -193,24 +240,12 @@ def near_duplicate_vectors(table: DataFrame, id_col: str = "vec_id", vector_col:
 
     edges, seed = None, 0
     while True:
-        fresh = _first_lists(vectors, size, seed)
-        edges = keep(_closest(fresh if edges is None else fresh.unionByName(edges), size), "lists")
-        for _ in range(ROUNDS):
-            seats = edges.select(F.col("item").alias("table"), F.col("other").alias("item")).unionByName(
-                edges.select(F.col("other").alias("table"), "item")).unionByName(
-                edges.select(F.col("item").alias("table"), "item")).distinct()
-            better = keep(_closest(_meet(seats, vectors, size).unionByName(edges), size), "lists")
-            counts = better.select("item", "other", F.lit(1).alias("new")).unionByName(
-                edges.select("item", "other", F.lit(-1).alias("new"))).groupBy("item", "other").agg(F.sum("new").alias("new"))
-            changed = counts.agg(F.sum(F.when(F.col("new") > 0, 1).otherwise(0)), F.count("*")).first()
-            edges = better
-            if (changed[0] or 0) <= CHANGED * changed[1]:
-                break
-        links = _links(vectors, edges, threshold)
+        edges = _search(vectors, size, seed, edges)
+        links = _links(vectors, _families(vectors, edges, threshold, size, seed), threshold)
         recall = truth.join(links, "item", "left").agg(F.sum(F.least("true", F.coalesce("links", F.lit(0)))), F.sum("true")).first()
         if (recall[0] or 0) >= RECALL * (recall[1] or 0):
             break
-        seed += 1
+        seed, size = seed + 1, 2 * size  # lists as long as the table hold every link
 
     found = alike.join(links, "item", "left").select(
         "id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component", "item").alias("component"))

@@ -143,6 +143,15 @@ def test_vectors_link_as_in_brute_force(spark):
     assert len(found) == len(rows) and {i: r["n_links"] for i, r in found.items()} == {i: true.get(i, 0) for i, *_ in rows}
 
 
+def test_links_between_dense_groups_are_found(spark):
+    rng = np.random.default_rng(0)
+    centres = np.zeros((2, 16))
+    centres[:, 0], centres[1, 1] = 1, np.tan(np.arccos(0.985))
+    rows = [(i, (centres[i % 2] + 0.001 * rng.standard_normal(16)).tolist(), 0) for i in range(40)]
+    found = near_vectors.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {(r["n_links"], r["component_id"]) for r in found} == {(39, 0)}
+
+
 def test_top_scores_equal_brute_force(spark):
     rows, table = vectors(spark)
     whole = {i: [int(np.floor(1024 * x)) for x in v] for i, v, _ in rows if v and np.isfinite(v).all()}
