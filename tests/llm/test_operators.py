@@ -181,3 +181,14 @@ def test_sample_size_and_licences(spark):
         assert quality.gumbel_top_k(weights, k).where("selected").count() == min(k, 500)
     docs = spark.createDataFrame([(0, "x y.\nreleased under the  MIT license"), (1, None), (2, "the MIT campus")], "doc_id long, text string")
     assert {r["doc_id"]: [x["licence"] for x in r["licences"]] for r in licences.find_licences(docs).collect()} == {0: ["MIT"], 1: [], 2: []}
+
+
+def test_notices_in_other_words_and_of_other_licences_are_found(spark):
+    texts = {"Some text. Distributed under the MIT License.": ["MIT"], "Distributed under the MIT License. More text follows here.": ["MIT"],
+             "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
+             "x " + licences.TEMPLATES["CC-BY-SA-4.0"] + " All rights reserved.": ["CC-BY-SA-4.0", "All-rights-reserved"],
+             "This is free and unencumbered software released into the public domain": ["Unlicense-text"]}
+    texts |= {f"a b. {template} c d": [name] for name, template in licences.TEMPLATES.items()}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: [x["licence"] for x in r["licences"]] for r in licences.find_licences(docs).collect()}
+    assert found == dict(enumerate(texts.values()))
