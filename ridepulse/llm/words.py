@@ -14,7 +14,8 @@ import pyarrow as pa
 
 _WHITE = np.zeros(256, bool)
 _WHITE[[9, 10, 11, 12, 13, 32]] = True
-_LOWER = np.arange(256, dtype=np.int64)
+EXACT = np.arange(256, dtype=np.int64)
+_LOWER = EXACT.copy()
 _LOWER[65:91] += 32
 _END = re.compile(rb"[ \t\n\v\f\r]")
 
@@ -33,16 +34,20 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 _VALUES = mix(np.arange(1, 256 * _TABLE + 1, dtype=np.uint64) * _STEP)
 
 
-def _hash_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(start, fingerprint) of every word in an array of bytes."""
-    white = _WHITE[data]
+def hash_words(data: np.ndarray, breaks: np.ndarray = _WHITE, letters: np.ndarray = _LOWER) -> tuple[np.ndarray, np.ndarray]:
+    """(start, fingerprint) of every word in an array of bytes.
+
+    ``breaks`` says which of the 256 bytes end a word, ``letters`` what each
+    one counts as (``EXACT`` keeps capitals apart).
+    """
+    white = breaks[data]
     first = ~white
     first[1:] &= white[:-1]
     starts = np.flatnonzero(first)
     if not len(starts):
         return starts, np.zeros(0, np.uint64)
     place = np.arange(starts[0], len(data)) - np.repeat(starts, np.diff(np.append(starts, len(data))))
-    code = _LOWER[data[starts[0]:]] + 256 * place
+    code = letters[data[starts[0]:]] + 256 * place
     values = _VALUES[np.minimum(code, 256 * _TABLE - 1)]
     far = np.flatnonzero(place >= _TABLE)
     values[far] = mix((code[far] + 1).astype(np.uint64) * _STEP)
@@ -50,7 +55,7 @@ def _hash_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, mix(np.add.reduceat(values, starts - starts[0]))
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, letters: np.ndarray = _LOWER) -> tuple[np.ndarray, np.ndarray]:
     """Fingerprints of all words of ``texts`` in order, and where each text's words begin and end.
 
     Text ``i`` owns ``hashes[bounds[i]:bounds[i + 1]]``; a null text has none.
@@ -62,7 +67,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         nonlocal batch, size
         if batch:
             lengths = np.array([len(t) + 1 for _, t in batch])
-            starts, found = _hash_words(np.frombuffer(b" ".join(t for _, t in batch) + b" ", np.uint8))
+            starts, found = hash_words(np.frombuffer(b" ".join(t for _, t in batch) + b" ", np.uint8), letters=letters)
             owner = np.searchsorted(np.cumsum(lengths), starts, side="right")
             np.add.at(counts, np.array([i for i, _ in batch])[owner], 1)
             hashes.append(found)
