@@ -20,10 +20,6 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..session import ship_with_functions
-
-ship_with_functions(__name__)
-
 FILTERS = "ABCDE"
 MIN_WORDS = 100
 MIN_DISTINCT = 80  # per cent of the words
