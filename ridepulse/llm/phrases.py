@@ -25,7 +25,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .words import EXACT, ngram_hashes, word_hashes
@@ -33,7 +33,7 @@ from .words import EXACT, ngram_hashes, word_hashes
 WINDOW = 13
 SEED = 5
 SYMBOL_BITS = 5
-SHARD_BYTES = 8 << 20  # text per shard; bounds the memory of a task and the size of its automaton
+SHARD_BYTES = 4 << 20  # text per shard; bounds the memory of a task and the size of its automaton
 _LAST = np.iinfo(np.int64).max  # stands for a missing id, which comes after all others
 
 
@@ -49,12 +49,14 @@ class _Passages:
         self.docs = docs.column("doc_id").fill_null(_LAST).to_numpy()[self.rows]
         runs = ngram_hashes(self.words, min(SEED, window))
         n = max(0, len(owner) - window + 1)
-        shifts = [runs[k:k + n] for k in range(window - min(SEED, window) + 1)]
-        self.seeds = np.minimum.reduce(shifts)[self.places]
+        seeds = runs[:n].copy()
+        for k in range(1, window - min(SEED, window) + 1):
+            np.minimum(seeds, runs[k:k + n], out=seeds)
+        self.seeds = seeds[self.places]
 
 
 def _per_key(keys: np.ndarray, docs: np.ndarray, groups: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where each distinct key (of a group) occurs first, and its smallest and largest document."""
+    """Where each distinct key (of a group) occurs first, its smallest document and whether it has others."""
     order = np.lexsort((docs, keys) if groups is None else (docs, keys, groups))
     new = np.ones(len(order), bool)
     new[1:] = keys[order][1:] != keys[order][:-1]
@@ -62,7 +64,7 @@ def _per_key(keys: np.ndarray, docs: np.ndarray, groups: np.ndarray | None = Non
         new[1:] |= groups[order][1:] != groups[order][:-1]
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(order)) - 1
-    return order[first], docs[order[first]], docs[order[last]]
+    return order[first], docs[order[first]], docs[order[first]] < docs[order[last]]
 
 
 def _seeds(window: int):
@@ -72,9 +74,9 @@ def _seeds(window: int):
             changed = np.ones(len(found.seeds), bool)
             changed[1:] = (found.seeds[1:] != found.seeds[:-1]) | (found.rows[1:] != found.rows[:-1])
             seeds, shards = found.seeds[changed], batch.column("shard").to_numpy()[found.rows[changed]]
-            at, low, high = _per_key(seeds, found.docs[changed], shards)
-            yield pa.RecordBatch.from_arrays([pa.array(a) for a in (seeds[at].view(np.int64), shards[at], low, high)],
-                                             ["seed", "shard", "low", "high"])
+            at, low, others = _per_key(seeds, found.docs[changed], shards)
+            yield pa.RecordBatch.from_arrays([pa.array(a) for a in (seeds[at].view(np.int64), low, others)],
+                                             ["seed", "low", "others"])
 
     return run
 
@@ -86,9 +88,8 @@ def _confirm(window: int):
         known = np.isin(found.seeds.view(np.int64), seeds.column("seed").to_numpy())
         places = found.places[known]
         windows = ngram_hashes(found.words, window)[places].view(np.int64)
-        at, low, high = _per_key(windows, found.docs[known])
-        shard = docs.column("shard").to_numpy()[:1].repeat(len(at)) if docs.num_rows else np.zeros(0, np.int64)
-        return pa.table({"passage": windows[at], "shard": shard, "place": places[at], "low": low, "high": high})
+        at, low, others = _per_key(windows, found.docs[known])
+        return pa.table({"passage": windows[at], "place": places[at], "low": low, "others": others})
 
     return run
 
@@ -140,18 +141,22 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id"
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shard = F.pmod(F.xxhash64("doc_id"), F.lit(size // shard_bytes + 1)).alias("shard")
-    sharded = texts.select("doc_id", "text", shard).repartition("shard")  # one shuffle, read by all three passes
 
-    seeds = sharded.mapInArrow(_seeds(window), "seed bigint, shard bigint, low bigint, high bigint")
+    def shard(doc: Column) -> Column:
+        return F.pmod(F.xxhash64(doc), F.lit(size // shard_bytes + 1)).alias("shard")
+
+    # one shuffle of the texts, read by all three passes; what they report needs only a document to tell its shard
+    sharded = texts.select("doc_id", "text", shard(F.coalesce("doc_id", F.lit(_LAST)))).repartition("shard")
+
+    seeds = sharded.mapInArrow(_seeds(window), "seed bigint, low bigint, others boolean")
     same = Window.partitionBy("seed")
-    seeds = seeds.withColumn("first", F.min("low").over(same)).withColumn("last", F.max("high").over(same))
-    seeds = seeds.where("first < last").select("shard", "seed")
+    recurs = F.max("others").over(same) | (F.min("low").over(same) < F.max("low").over(same))
+    seeds = seeds.withColumn("recurs", recurs).where("recurs").select(shard(F.col("low")), "seed")
 
     passages = sharded.groupBy("shard").cogroup(seeds.groupBy("shard")).applyInArrow(
-        _confirm(window), "passage bigint, shard bigint, place bigint, low bigint, high bigint")
+        _confirm(window), "passage bigint, place bigint, low bigint, others boolean")
     passages = passages.withColumn("first", F.min("low").over(Window.partitionBy("passage")))
-    passages = passages.where("high > first").select("shard", "place", "first")
+    passages = passages.where("others or low > first").select(shard(F.col("low")), "place", "first")
 
     return sharded.groupBy("shard").cogroup(passages.groupBy("shard")).applyInArrow(
         _remove(window), "doc_id bigint, n_words bigint, n_removed bigint, text string")
