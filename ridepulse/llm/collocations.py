@@ -36,12 +36,12 @@ ABSORBED = 80  # per cent of a phrase's occurrences that, inside one longer phra
 SCALE = 2_000_000
 TOP = 2000
 
-RANKED = 4096
+RANKED = 2048
 TILE = 1024  # ranks along each side of a tile
 BUSY = 16  # a tile is dense from one entry in so many cells
 FILTER_BITS = 27
-BLOCK = 8 << 20  # bytes of text counted at a time
-SLICE = 2 << 20  # bytes fingerprinted at a time
+BLOCK = 4 << 20  # bytes of text counted at a time
+SLICE = 1 << 20  # bytes fingerprinted at a time
 
 _STOPS = np.zeros(256, bool)
 _STOPS[[ord(c) for c in ".,;:!?\n\v\f\r"]] = True
@@ -100,7 +100,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], size: int, langs: dict[str, int])
         return _Block(held, np.array([xxhash.xxh3_64_intdigest(lang) for lang in langs], np.uint64))
 
     for batch in batches:
-        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+        for lang, text in ((lang.as_py(), text.as_py()) for lang, text in zip(batch.column(0), batch.column(1))):
             number = langs.setdefault(lang, len(langs))
             for part in _slices((text or "").encode().lower(), size):
                 held.append((number, part))
