@@ -134,12 +134,17 @@ def with_watermark(
     out: str = "watermark",
     dedup: bool = True,
     bounds_from: DataFrame | None = None,
+    seen: int | None = None,
 ) -> DataFrame:
     """Add the per-record watermark: the largest earlier ``time_ms`` minus ``delay_ms``.
 
-    One below the smallest 64-bit value is null, which like it closes no window.
+    ``seen`` is the largest ``time_ms`` of records before all of ``rides``, if
+    any. A watermark below the smallest 64-bit value is null, which like it
+    closes no window.
     """
     scanned = prior_max(rides, time_ms, out="_prior_time", dedup=dedup, bounds_from=bounds_from)
+    if seen is not None:
+        scanned = scanned.withColumn("_prior_time", F.greatest("_prior_time", F.lit(seen).cast("bigint")))
     return scanned.withColumn(out, F.try_subtract("_prior_time", F.lit(delay_ms).cast("bigint"))).drop("_prior_time")
 
 
@@ -161,9 +166,10 @@ def classify(
     lateness_ms: int = 0,
     dedup: bool = True,
     bounds_from: DataFrame | None = None,
+    seen: int | None = None,
 ) -> DataFrame:
     """Each distinct record with ``window_start``, ``window_end``, ``watermark`` and ``status``."""
-    marked = with_watermark(rides, time_ms, delay_ms, dedup=dedup, bounds_from=bounds_from)
+    marked = with_watermark(rides, time_ms, delay_ms, dedup=dedup, bounds_from=bounds_from, seen=seen)
     start = window_start_of(F.col(time_ms), size_ms)
     size = F.lit(size_ms).cast("bigint")
     end = F.try_add(F.col(time_ms), size - F.pmod(F.col(time_ms), size))  # fits even where the start does not

@@ -24,6 +24,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the running job has made itself and that nothing will read again."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jpath, True)
+
+
 def to_console(df: DataFrame, checkpoint: str, output_mode: str = "append", trigger: dict | None = None):
     """Print a stream's results to standard output, for watching a job by eye."""
     writer = df.writeStream.format("console").outputMode(output_mode).option("truncate", "false")
