@@ -8,7 +8,7 @@ can move backwards (a group rewound to a checkpoint); they still count.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # offsets per bucket (as a power of two) when counting the records left after a position
@@ -91,3 +91,36 @@ def consumer_lag(commits: DataFrame, records: DataFrame, at: Column) -> DataFram
         "group_id", "topic", "topic_partition", "committed_offset", end.alias("end_offset"),
         (end - F.col("committed_offset")).alias("lag"),
     )
+
+
+def reread_ranges(commits: DataFrame) -> DataFrame:
+    """(topic_partition, from_offset, to_offset, readings): offsets that a group read again, and how often.
+
+    ``commits`` are one group's on one topic. A commit below the one before it
+    sends the group back, so everything between the two is read once more.
+    Overlapping steps back are cut into ranges that do not overlap.
+    """
+    in_order = Window.partitionBy("topic_partition").orderBy("commit_ts", "commit_id")
+    steps = commits.withColumn("before", F.lag("next_offset").over(in_order)).where("next_offset < before")
+    ends = F.explode(F.array(F.struct(F.col("next_offset").alias("at"), F.lit(1).alias("by")),
+                             F.struct(F.col("before").alias("at"), F.lit(-1).alias("by"))))
+    ends = steps.select("topic_partition", ends.alias("e")).groupBy("topic_partition", F.col("e.at").alias("from_offset")).agg(
+        F.sum("e.by").alias("by"))
+    by_offset = Window.partitionBy("topic_partition").orderBy("from_offset")
+    ranges = ends.select("topic_partition", "from_offset", F.lead("from_offset").over(by_offset).alias("to_offset"),
+                         F.sum("by").over(by_offset.rowsBetween(Window.unboundedPreceding, 0)).alias("readings"))
+    return ranges.where("readings > 0")
+
+
+def read_again(records: DataFrame, commits: DataFrame) -> DataFrame:
+    """The ``records`` that a group read more than once, with their extra ``readings``.
+
+    A range join by blocks of offsets: each record meets only the ranges that
+    touch its block.
+    """
+    last = F.shiftright(F.col("to_offset") - 1, OFFSET_BUCKET_BITS)
+    blocks = F.explode(F.sequence(F.shiftright("from_offset", OFFSET_BUCKET_BITS), last)).alias("_block")
+    ranges = reread_ranges(commits).select("*", blocks)
+    placed = records.withColumn("_block", F.shiftright("msg_offset", OFFSET_BUCKET_BITS))
+    found = placed.join(ranges, ["topic_partition", "_block"]).where("msg_offset >= from_offset and msg_offset < to_offset")
+    return found.select(*records.columns, "readings")

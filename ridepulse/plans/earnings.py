@@ -16,16 +16,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.layouts import FARE
 from ..functions.timecols import HOUR_MS, window_end, window_start
 from ..operators.lateness import ON_TIME, classify, counted
+from ..operators.offsets import read_again
+from ..operators.spells import most_at_once, overlapping, shifts
 from ..operators.windows import first_per_group, rank_per_window, top_per_window, tumble
-from ..sources.feeds import FARE_FEED
+from ..sources.feeds import FARE_FEED, TOPIC_OF_FEED, read_commits
 from .common import arrival_times, landed, valid
 
 WINDOW_MS = 10_000
 DELAY_MS = 1_000
 LATENESS_MS = 10_000
 STAGE_MS = 5_000
+BREAK_MS = 60_000
+EARNINGS_GROUP = "earnings-reader"
 FARE_COLUMNS = ["arrival_ts", "pickup_ms", "driver", "fare"]
 
 
@@ -142,3 +147,35 @@ def driver_first_fare(spark: SparkSession, data_dir: str) -> DataFrame:
     return first.select(
         "window_start", "window_end", "driver", F.col("fare").alias("first_fare"), F.col("msg_id").alias("first_msg_id")
     )
+
+
+def earnings_counted_twice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup-time window and driver, rides and fares that the top-earner job's group read again.
+
+    The group went back to an older position, so a running job has counted
+    these once more for every step back that covers them.
+    """
+    commits = read_commits(spark, data_dir).where(
+        (F.col("group_id") == EARNINGS_GROUP) & (F.col("topic") == TOPIC_OF_FEED[FARE_FEED]))
+    columns = ["topic_partition", "msg_offset", "pickup_ms", "driver", "fare"]
+    again = read_again(landed(spark, data_dir, FARE_FEED, columns=columns), commits)
+    return tumble(again, "pickup_ms", WINDOW_MS, ["driver"], [
+        F.sum("readings").alias("repeated_rides"), F.sum(F.col("readings") * F.col("fare")).alias("repeated_fare")])
+
+
+def driver_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each driver's rides in shifts, which a break of more than a minute between pickups ends."""
+    return shifts(landed(spark, data_dir, FARE_FEED, columns=["pickup_ms", "driver", "fare"]), BREAK_MS)
+
+
+def shared_driver_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drivers with several rides under way at one moment: probably accounts that people share.
+
+    A line that its producer sent again is the same ride; rides that do not end
+    after they begin are left out.
+    """
+    rides = valid(spark, data_dir, FARE_FEED).select(*FARE.names).distinct().where("dropoff_ms > pickup_ms")
+    rides = rides.select("driver", "pickup_ms", "dropoff_ms")
+    shared = most_at_once(rides, "driver", "pickup_ms", "dropoff_ms").where("max_at_once > 1")
+    counts = overlapping(rides, "driver", "pickup_ms", "dropoff_ms")
+    return counts.join(shared, "driver").select("driver", "rides", "overlapping_rides", "max_at_once")

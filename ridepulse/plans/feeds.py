@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.layouts import RIDE, is_valid
 from ..functions.timecols import minute_start
 from ..operators.ingest import FEED_META, rejects, to_line
+from ..operators.repair import recovered
 from ..sources.feeds import FARE_FEED, FEEDS, RIDE_FEED, TRIP_FEED, read_feed
 from .common import LAYOUT_OF_FEED, landed
 
@@ -92,3 +93,9 @@ def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_ride_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid rides written back as canonical six-field lines; landing them again is the identity."""
     return landed(spark, data_dir, RIDE_FEED, columns=RIDE.names).select("msg_id", to_line(RIDE))
+
+
+def recover_rejected_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides from rejected lines of the fare topic whose damage can be undone, typed like the landed ones."""
+    layout = LAYOUT_OF_FEED[FARE_FEED]
+    return recovered(rejects(read_feed(spark, data_dir, FARE_FEED), layout, keep_line=True), layout)

@@ -16,11 +16,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.layouts import Layout
 from ..operators.ingest import rejects, valid_records
+from ..operators.repair import recovered, unrecovered
 from ..sources.sinks import path_exists
 
 OFFSET_BLOCK = "offset_block"
@@ -87,3 +88,14 @@ def land_stream(
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
+
+
+def recover_quarantined(spark: SparkSession, out_dir: str, layout: Layout) -> DataFrame:
+    """Add what can be recovered from ``out_dir/quarantine`` to ``out_dir/rides``.
+
+    Running it again adds nothing. Returns the records that stay in
+    quarantine, with their reasons; the quarantine table itself is not changed.
+    """
+    rejected = spark.read.parquet(os.path.join(out_dir, "quarantine"))
+    upsert_new_records(recovered(rejected, layout), os.path.join(out_dir, "rides"))
+    return unrecovered(rejected, layout)
