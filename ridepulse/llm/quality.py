@@ -14,12 +14,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .storage import keep
 from .words import ngram_hashes, word_hashes
 
+EXAMPLES = 10_000  # labelled documents that the target model is estimated from, at most
 BUCKETS = 1 << 14  # for each kind of n-gram
 SMOOTHING = 1.0
 LOST = 0.002  # share of the target texts that may weigh less than the least weight wanted
@@ -58,14 +60,26 @@ def ngram_model(texts: DataFrame, text_col: str = "text") -> np.ndarray:
 
 def log_weights(docs: DataFrame, target: np.ndarray, raw: np.ndarray, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(``id_col``, log_weight) for every row; a null or empty text weighs 0."""
-    ratio = target - raw
+    rows = docs.select(F.col(text_col), F.col(id_col).cast("bigint").alias(id_col))
+    return rows.mapInArrow(_weigher(target - raw, 0, [1]), f"`{id_col}` bigint, log_weight double")
+
+
+def _weigher(ratio: np.ndarray, text: int, passed: list[int]):
+    """Returns the columns at the places ``passed`` and the log weight of the text in column ``text``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            weights = [float(ratio[buckets].sum()) for buckets in _buckets(batch.column(1))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(weights, pa.float64())], [id_col, "log_weight"])
+            weights = [float(ratio[buckets].sum()) for buckets in _buckets(batch.column(text))]
+            yield pa.RecordBatch.from_arrays([*[batch.column(i) for i in passed], pa.array(weights, pa.float64())],
+                                             [*[batch.schema.names[i] for i in passed], "log_weight"])
+
+    return run
 
-    return docs.select(F.col(id_col).cast("bigint").alias(id_col), text_col).mapInArrow(run, f"`{id_col}` bigint, log_weight double")
+
+def _key(seed: int, id_col: str | Column) -> Column:
+    """A row's log weight with noise from the Gumbel distribution, drawn by its id."""
+    uniform = (F.pmod(F.xxhash64(F.lit(seed), id_col), F.lit(1 << 52)) + 0.5) / (1 << 52)
+    return F.col("log_weight") - F.log(-F.log(uniform))
 
 
 def gumbel_top_k(weights: DataFrame, k: int, seed: int = 0, id_col: str = "doc_id") -> DataFrame:
@@ -75,8 +89,7 @@ def gumbel_top_k(weights: DataFrame, k: int, seed: int = 0, id_col: str = "doc_i
     no task sorts the rows. Rows that repeat an id and a weight share their key
     and their fate, and may then exceed ``k``.
     """
-    uniform = (F.pmod(F.xxhash64(F.lit(seed), id_col), F.lit(1 << 52)) + 0.5) / (1 << 52)
-    keyed = keep(weights.withColumn("key", F.col("log_weight") - F.log(-F.log(uniform))), "keys")
+    keyed = keep(weights.withColumn("key", _key(seed, id_col)), "keys")
     low, high, n = keyed.agg(F.min("key"), F.max("key"), F.count("key")).first()
     if k >= n or k <= 0:
         return keyed.withColumn("selected", F.lit(k > 0))
@@ -106,6 +119,28 @@ def resample(docs: DataFrame, target: DataFrame, k: int | None = None, seed: int
     large as the number of documents that weigh no less than all but a share
     ``LOST`` of the target texts: it leaves out what is unlike any of them.
     """
+    return _draw(docs, target, k, seed, id_col, text_col)[0]
+
+
+def sample_rows(docs: DataFrame, target: DataFrame, k: int | None = None, seed: int = 0, id_col: str = "doc_id",
+                text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that ``resample`` selects, with all their columns.
+
+    Rows are weighed once more and compared with the least key in the sample,
+    so texts are never joined or shuffled.
+    """
+    drawn, ratio = _draw(docs, target, k, seed, id_col, text_col)
+    least = drawn.where("selected").agg(F.min("key")).first()[0]
+    columns, place, ident = docs.columns, docs.columns.index(text_col), docs.columns.index(id_col)
+    weighed = docs.toDF(*[f"c{i}" for i in range(len(columns))])  # no name can clash with the weight
+    schema = T.StructType([*weighed.schema.fields, T.StructField("log_weight", T.DoubleType())])
+    weighed = weighed.mapInArrow(_weigher(ratio, place, list(range(len(columns)))), schema)
+    key = _key(seed, F.col(f"c{ident}").cast("bigint"))
+    return weighed.where(key >= F.lit(least).cast("double")).drop("log_weight").toDF(*columns)
+
+
+def _draw(docs: DataFrame, target: DataFrame, k: int | None, seed: int, id_col: str, text_col: str) -> tuple[DataFrame, np.ndarray]:
+    """The result of ``resample``, and the log ratio of the two models per bucket."""
     target = keep(target.select(text_col), "target")  # read twice, and often the result of a join
     goal = ngram_model(target, text_col)
     raw = ngram_model(docs, text_col)
@@ -114,13 +149,14 @@ def resample(docs: DataFrame, target: DataFrame, k: int | None = None, seed: int
         known = log_weights(target.withColumn(id_col, F.lit(0)), goal, raw, id_col, text_col)
         least = known.agg(F.percentile_approx("log_weight", LOST, 10_000)).first()[0]
         k = weights.where(F.col("log_weight") >= (float("-inf") if least is None else least)).count()
-    return gumbel_top_k(weights, k, seed, id_col)
+    return gumbel_top_k(weights, k, seed, id_col), goal - raw
 
 
-def good_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Texts of the documents labelled as good."""
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where("quality = 1").select("doc_id")
-    return spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text").join(labels, "doc_id", "left_semi").select("text")
+def good_examples(spark: SparkSession, data_dir: str, most: int = EXAMPLES) -> DataFrame:
+    """Texts of documents labelled as good: at most ``most``, chosen by a hash of their ids."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where("quality = 1").select("doc_id").distinct()
+    chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    return spark.read.parquet(f"{data_dir}/documents.parquet").join(F.broadcast(chosen), "doc_id").select("text")
 
 
 def resample_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 LANDMARKS = 96
 EXAMPLES = 3000  # labelled texts of each class used for training, at most
@@ -208,16 +209,29 @@ class ToxicityModel:
 
     def score(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """(``id_col``, score) for every row: how likely the text is toxic, from 0 to 1; null texts count as empty."""
+        rows = docs.select(F.col(text_col), F.col(id_col).cast("bigint").alias(id_col))
+        return rows.mapInArrow(self._scorer(0, [1]), f"`{id_col}` bigint, score double")
+
+    def below(self, docs: DataFrame, threshold: float, text_col: str = "text") -> DataFrame:
+        """The rows of ``docs`` that score less than ``threshold``, with all their columns and in one pass."""
+        place, columns = docs.columns.index(text_col), docs.columns
+        scored = docs.toDF(*[f"c{i}" for i in range(len(columns))])  # no name can clash with the score
+        schema = T.StructType([*scored.schema.fields, T.StructField("score", T.DoubleType())])
+        scored = scored.mapInArrow(self._scorer(place, list(range(len(columns)))), schema)
+        return scored.where(F.col("score") < threshold).drop("score").toDF(*columns)
+
+    def _scorer(self, text: int, passed: list[int]):
+        """Returns the columns at the places ``passed`` and the score of the text in column ``text``."""
         landmarks, model = Landmarks(self.landmarks), self
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                margins = np.array([landmarks.values((t.as_py() or "").encode()) @ model.weights for t in batch.column(1)]) + model.bias
+                margins = np.array([landmarks.values((t.as_py() or "").encode()) @ model.weights for t in batch.column(text)]) + model.bias
                 scores = 1 / (1 + np.exp(-np.clip(model.slope * margins + model.shift, -30, 30)))
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], [id_col, "score"])
+                yield pa.RecordBatch.from_arrays([*[batch.column(i) for i in passed], pa.array(scores, pa.float64())],
+                                                 [*[batch.schema.names[i] for i in passed], "score"])
 
-        rows = docs.select(F.col(id_col).cast("bigint").alias(id_col), F.col(text_col))
-        return rows.mapInArrow(run, f"`{id_col}` bigint, score double")
+        return run
 
 
 def _chosen(rows: DataFrame, most: int) -> DataFrame:
