@@ -7,31 +7,29 @@ with their columns; the last returns the packed sequences' pieces.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ridepulse.llm import near_text, packing, personal_data, quality, toxicity
 from ridepulse.llm.storage import keep
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(ids, "doc_id", "left_semi").select(*docs.columns)
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Reject documents that the toxicity model gives at least its threshold."""
-    scores = toxicity.train_on_tables(spark, sf_dir).score(docs)
-    return _only(docs, keep(scores.where(F.col("score") < toxicity.THRESHOLD).select("doc_id"), "not-toxic"))
+    return toxicity.train_on_tables(spark, sf_dir).below(docs, toxicity.THRESHOLD)
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Reject documents that a resampling towards good examples leaves out."""
-    sample = quality.resample(docs, quality.good_examples(spark, sf_dir))
-    return _only(docs, sample.where("selected").select("doc_id"))
+    return quality.sample_rows(docs, quality.good_examples(spark, sf_dir))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, that with the smallest id."""
-    return _only(docs, near_text.near_duplicates(docs).where("doc_id = component_id").select("doc_id"))
+    """Keep one document of each group of near duplicates, that with the smallest id.
+
+    Documents without an id are in no group and all stay. Rows that share an id
+    cannot be told apart: they stay or go together.
+    """
+    copies = keep(near_text.near_duplicates(docs).where("doc_id <> component_id").select("doc_id"), "copies")
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
