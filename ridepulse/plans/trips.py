@@ -69,13 +69,15 @@ def write_route_counts_text(
 ) -> DataFrame:
     """Write route counts as ``(route,count)`` lines into ``out_dir``, replacing earlier output.
 
-    Returns the lines written. Without ``out_dir`` the lines go to one folder
-    of this job under the session's shared checkpoint root.
+    Returns the lines written, which are kept apart from the text: a later run
+    replaces that, and a route may hold a line break. Without ``out_dir`` the
+    text goes to one folder of this job under the session's shared checkpoint root.
     """
-    lines = route_count_lines(route_counts_per_arrival_window(spark, data_dir, size_ms))
-    target = out_dir or job_folder(spark, "route_counts_text", "latest")
-    lines.write.mode("overwrite").text(target)
-    return spark.read.text(target, lineSep="\n")
+    stored = job_folder(spark, "route_count_lines")
+    route_count_lines(route_counts_per_arrival_window(spark, data_dir, size_ms)).write.parquet(stored)
+    lines = spark.read.schema("value STRING").parquet(stored)
+    lines.write.mode("overwrite").text(out_dir or job_folder(spark, "route_counts_text", "latest"))
+    return lines
 
 
 def counted_trips(spark: SparkSession, data_dir: str, size_ms: int, delay_ms: int) -> DataFrame:
