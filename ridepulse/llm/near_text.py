@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from .blocks import block_pairs
 from .components import components
-from .storage import discard, keep, new_folder
+from .storage import discard, in_parts, keep, new_folder
 from .words import shingle_sets
 
 WORDS = 5
@@ -56,17 +56,19 @@ def _extra(n):
 def _sketches(words: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = shingle_sets(batch.column(1), words)
-            n = np.array([len(s) for s in sets], np.int64)
-            ends = np.minimum(n, n - _sure(n, percent) + _extra(n))
-            digests = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]
-            seen, prefixes = set(), []
-            for s, end, digest in zip(sets, ends, digests):  # copies in one batch: one of them is enough
-                prefixes.append(None if digest in seen or not len(s) else s[:end].view(np.int64))
-                seen.add(digest)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(n), pa.array(digests, pa.binary()),
-                 pa.array(prefixes, pa.list_(pa.int64()))], ["doc", "n", "digest", "prefix"])
+            seen = set()
+            for part in in_parts([batch]):
+                sets = shingle_sets(part.column(1), words)
+                n = np.array([len(s) for s in sets], np.int64)
+                ends = np.minimum(n, n - _sure(n, percent) + _extra(n))
+                digests = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]
+                prefixes = []
+                for s, end, digest in zip(sets, ends, digests):  # copies in one batch: one of them is enough
+                    prefixes.append(None if digest in seen or not len(s) else s[:end].view(np.int64))
+                    seen.add(digest)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array(n), pa.array(digests, pa.binary()),
+                     pa.array(prefixes, pa.list_(pa.int64()))], ["doc", "n", "digest", "prefix"])
     return run
 
 

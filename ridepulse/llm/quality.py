@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .storage import keep
+from .storage import in_parts, keep
 from .words import ngram_hashes, word_hashes
 
 EXAMPLES = 10_000  # labelled documents that the target model is estimated from, at most
@@ -41,7 +41,7 @@ def _buckets(texts: pa.Array) -> Iterator[np.ndarray]:
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """N-grams per bucket in this task's texts: at most one row per bucket."""
     counts = np.zeros(2 * BUCKETS, np.int64)
-    for batch in batches:
+    for batch in in_parts(batches):
         for buckets in _buckets(batch.column(0)):
             counts += np.bincount(buckets, minlength=2 * BUCKETS)
     used = np.flatnonzero(counts)
@@ -68,7 +68,7 @@ def _weigher(ratio: np.ndarray, text: int, passed: list[int]):
     """Returns the columns at the places ``passed`` and the log weight of the text in column ``text``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             weights = [float(ratio[buckets].sum()) for buckets in _buckets(batch.column(text))]
             yield pa.RecordBatch.from_arrays([*[batch.column(i) for i in passed], pa.array(weights, pa.float64())],
                                              [*[batch.schema.names[i] for i in passed], "log_weight"])

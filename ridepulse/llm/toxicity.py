@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .storage import in_parts
+
 LANDMARKS = 96
 EXAMPLES = 3000  # labelled texts of each class used for training, at most
 THRESHOLD = 0.3
@@ -225,7 +227,7 @@ class ToxicityModel:
         landmarks, model = Landmarks(self.landmarks), self
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in in_parts(batches):
                 margins = np.array([landmarks.values((t.as_py() or "").encode()) @ model.weights for t in batch.column(text)]) + model.bias
                 scores = 1 / (1 + np.exp(-np.clip(model.slope * margins + model.shift, -30, 30)))
                 yield pa.RecordBatch.from_arrays([*[batch.column(i) for i in passed], pa.array(scores, pa.float64())],
