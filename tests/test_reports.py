@@ -93,3 +93,10 @@ def test_stream_lies_between_the_strict_and_the_full_count(spark, odd_dir):
     rows = live.stream_matches_table(spark, odd_dir).collect()
     assert rows and all(row["table_rides"] <= row["stream_rides"] <= row["all_rides"] for row in rows)
     assert len(rows) == pickups.pickups_per_location_all_rides(spark, odd_dir).count()
+
+
+def test_empty_feeds_give_no_results(spark, tmp_path):
+    for feed in ("trip_feed", "ride_feed", "fare_feed"):
+        spark.createDataFrame([], FEED_SCHEMA).write.parquet(str(tmp_path / f"{feed}.parquet"))
+    assert live.live_ride_reports(spark, str(tmp_path)).collect() == []
+    assert live.stream_matches_table(spark, str(tmp_path)).collect() == []
