@@ -46,11 +46,15 @@ class _Words(dict):
         import tiktoken
 
         with open(path, encoding="utf-8") as file:
-            vocabulary = json.load(file)["model"]["vocab"]
+            model = json.load(file)
+        vocabulary = model["model"]["vocab"]
+        self.added = {token["content"]: np.array([token["id"]], "<u4").tobytes() for token in model["added_tokens"]}
+        self.apart = re.compile("(" + "|".join(map(re.escape, self.added)) + ")") if self.added else None
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that stand for themselves
         shown = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(plain)))}
         ranks = {bytes(shown[c] for c in token): i for token, i in vocabulary.items() if all(c in shown for c in token)}
-        ranks.pop(b"<|endoftext|>", None)  # ordinary text where it occurs
+        for token in self.added:  # found in the text before it is split into words
+            ranks.pop(token.encode(), None)
         self.encode = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
     def __missing__(self, word: str) -> bytes:
@@ -63,7 +67,9 @@ class _Words(dict):
 def token_ids(text: str | None, vocabulary: str) -> bytes:
     """The ids of a whole text, 4 bytes each."""
     words = once_per_worker(f"tokens of {vocabulary}", lambda: _Words(vocabulary))
-    return b"".join(map(words.__getitem__, _WORDS.findall(text or "")))
+    parts = words.apart.split(text or "") if words.apart else [text or ""]
+    return b"".join(words.added[part] if i % 2 else b"".join(map(words.__getitem__, _WORDS.findall(part)))
+                    for i, part in enumerate(parts))
 
 
 def _pieces(vocabulary: str, capacity: int, with_ids: bool):

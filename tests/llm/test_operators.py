@@ -13,7 +13,8 @@ import pytest
 from ridepulse.llm import archives, licences, merges, near_vectors, packing, personal_data, quality, top_scores, toxicity
 from ridepulse.llm.storage import new_folder
 
-ODD = ["", None, " \n ", "a  b ▁c\n d  ", "é😀 ﬁ\x00x", "word " * 5000, "x" * 3000, "same", "same"]
+ODD = ["", None, " \n ", "a  b ▁c\n d  ", "é😀 ﬁ\x00x", "word " * 5000, "x" * 3000, "same", "same",
+       "a <|endoftext|>b<|endoftext|><|endoftext"]
 
 
 def tokenizer(name):
