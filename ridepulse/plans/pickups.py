@@ -57,9 +57,13 @@ def pickups_with_allowed_lateness(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def late_rides_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rides the pickup job drops, per window and pickup, and how far the watermark had passed."""
+    """Rides the pickup job drops, per window and pickup, and how far the watermark had passed.
+
+    A gap that does not fit 64 bits counts as the largest that does.
+    """
     late = ride_lateness(spark, data_dir).where(F.col("status") != ON_TIME)
-    gap = F.col("watermark") - F.col("window_end") + F.lit(1)
+    gap = F.col("watermark").cast("decimal(20,0)") - F.col("window_end").cast("decimal(20,0)") + F.lit(1)
+    gap = F.least(gap, F.lit(2**63 - 1)).cast("bigint")
     return late.groupBy("window_start", "window_end", "pickup").agg(
         F.count(F.lit(1)).alias("dropped_rides"), F.max(gap).alias("max_watermark_gap_ms")
     )

@@ -1,9 +1,13 @@
 """Valid rides at the limits of 64-bit times, new partitions and repeated text output are not lost."""
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import functions as F
 
 from ridepulse.operators.lateness import classify
-from ridepulse.plans import trips
+from ridepulse.plans import pickups, trips
+from ridepulse.session import job_folder
+from ridepulse.sources.feeds import FEED_SCHEMA
 from ridepulse.streaming.positions import from_positions
 
 LOW, HIGH = -(2**63), 2**63 - 1
@@ -25,5 +29,15 @@ def test_partitions_without_a_position_are_read_from_their_start(spark):
 
 def test_text_output_is_replaced(spark, small_dir):
     first, again = (trips.write_route_counts_text(spark, small_dir) for _ in range(2))
-    assert {f.rsplit("/", 1)[0] for f in first.inputFiles()} == {f.rsplit("/", 1)[0] for f in again.inputFiles()}
+    written = spark.read.text(job_folder(spark, "route_counts_text", "latest"), lineSep="\n")
+    assert sorted(written.collect()) == sorted(again.collect()) == sorted(first.collect())
     assert again.count() == trips.route_counts_per_arrival_window(spark, small_dir).count()
+
+
+def test_a_ride_dropped_at_the_lower_limit_has_the_largest_gap_that_fits(spark, tmp_path):
+    start = datetime(2025, 3, 3, tzinfo=timezone.utc)
+    lines = [f"d,7,{1_740_960_000_000},8,2,3", f"d,7,{LOW + 20_000},8,2,3", "d,7,5,8,2,3"]
+    rows = [(i, 0, i, start + timedelta(seconds=i), line) for i, line in enumerate(lines)]
+    spark.createDataFrame(rows, FEED_SCHEMA).write.parquet(str(tmp_path / "ride_feed.parquet"))
+    late = pickups.late_rides_per_window(spark, str(tmp_path)).orderBy("window_start").collect()
+    assert [row["max_watermark_gap_ms"] for row in late] == [2**63 - 1, 1_740_960_000_000 - 2_000 - 10_000 + 1]
