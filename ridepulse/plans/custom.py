@@ -1,10 +1,8 @@
 """Window jobs that run user code, and replays of the stream-only jobs from history.
 
 ``apply_keyed_window`` and ``apply_global_window`` show the two shapes of user
-window code on the ride feeds: per (pickup location, window), and per window
-across all drivers. Spark first aggregates the rides per driver (partially,
-map-side), so the user code sees one row per driver of a group, never the raw
-rides of a busy group.
+window code on the ride feeds: rides of one (pickup location, window) in order,
+and a mergeable fold over all rides of a window.
 
 ``pickups_running_counts`` and ``dropoffs_per_location_wall_clock`` replay the
 output of the update-mode and wall-clock streaming jobs
@@ -14,13 +12,16 @@ the wall clock, and micro-batches are slices of arrival time.
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Iterator
+from itertools import groupby
+from operator import add, attrgetter
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.layouts import RIDE
 from ..functions.timecols import window_end, window_start
-from ..operators.apply import apply_window
+from ..operators.user_windows import Fold, each_window, fold_windows
 from ..operators.windows import tumble
 from ..sources.feeds import FARE_FEED, RIDE_FEED
 from .common import landed
@@ -29,56 +30,42 @@ from .pickups import WINDOW_MS, counted_rides
 
 ship_with_functions(__name__)
 
-KEYED_SCHEMA = "window_start BIGINT, window_end BIGINT, pickup STRING, rides BIGINT, drivers BIGINT, top_driver STRING"
-GLOBAL_SCHEMA = "window_start BIGINT, window_end BIGINT, driver STRING, total_fare BIGINT"
-
 
-def _best_per_group(rows: pd.DataFrame, group: list[str], name: str, value: str) -> pd.DataFrame:
-    """Per group, the ``name`` with the largest ``value``, ties to the smallest name (code point order)."""
-    ordered = rows.assign(_neg=-rows[value]).sort_values([*group, "_neg", name], kind="mergesort")
-    return ordered.drop_duplicates(group, keep="first")[[*group, name, value]]
+def _zone_profile(rides: Iterator) -> Iterator[tuple]:
+    """Rides, distinct drivers and the busiest driver (ties: smallest name) of rides in order of their driver."""
+    total = drivers = most = 0
+    busiest = None
+    for driver, own in groupby(rides, key=attrgetter("driver")):
+        count = sum(1 for _ in own)
+        total, drivers = total + count, drivers + 1
+        if count > most:
+            most, busiest = count, driver
+    yield total, drivers, busiest
 
 
-def pickup_profile(per_driver: pd.DataFrame) -> pd.DataFrame:
-    """Per (window, pickup), given one row per driver: rides, distinct drivers and the busiest driver.
-
-    Handles any number of whole (window, pickup) groups in one call.
-    """
-    group = ["window_start", "window_end", "pickup"]
-    sums = per_driver.groupby(group, sort=False).agg(rides=("rides", "sum"), drivers=("driver", "size")).reset_index()
-    busiest = _best_per_group(per_driver, group, "driver", "rides").rename(columns={"driver": "top_driver"})
-    out = sums.merge(busiest[[*group, "top_driver"]], on=group)
-    return out[["window_start", "window_end", "pickup", "rides", "drivers", "top_driver"]]
+_FARE_TOTAL = Fold(start=int, update=lambda total, ride: total + ride.fare, merge=add, finish=lambda total: [(total,)])
 
-
-def best_earner(per_driver: pd.DataFrame) -> pd.DataFrame:
-    """Per window, given one row per driver: the driver with the largest fare total (ties: smallest name).
-
-    Handles any number of whole windows in one call.
-    """
-    return _best_per_group(per_driver, ["window_start", "window_end"], "driver", "total_fare")
+# the best (-total, driver) so far; ties go to the smallest name
+_BEST_EARNER = Fold(start=lambda: None,
+                    update=lambda best, row: min(best or (-row.total_fare, row.driver), (-row.total_fare, row.driver)),
+                    merge=min, finish=lambda best: [(best[1], -best[0])])
 
 
 def apply_keyed_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """User code per (pickup location, 10-second pickup window): rides, drivers and the busiest driver."""
+    """User code over the rides of each (pickup location, 10-second pickup window): rides, drivers, the busiest driver."""
     rides = landed(spark, data_dir, RIDE_FEED, columns=["pickup_ms", "pickup", "driver"])
-
-    def per_driver(df: DataFrame) -> DataFrame:
-        return df.groupBy("window_start", "window_end", "pickup", "driver").agg(F.count(F.lit(1)).alias("rides"))
-
-    return apply_window(rides, "pickup_ms", WINDOW_MS, pickup_profile, KEYED_SCHEMA, ["pickup"],
-                        pre_aggregate=per_driver, many_groups=True)
+    return each_window(rides, "pickup_ms", WINDOW_MS, _zone_profile, "rides BIGINT, drivers BIGINT, top_driver STRING",
+                       ["pickup"], order=["driver"])
 
 
 def apply_global_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """User code per 10-second pickup window across all drivers: the top earner from per-driver fare sums."""
-    fares = landed(spark, data_dir, FARE_FEED, columns=["pickup_ms", "driver", "fare"])
+    """User code over all rides of each 10-second pickup window: the top earner.
 
-    def per_driver(df: DataFrame) -> DataFrame:
-        return df.groupBy("window_start", "window_end", "driver").agg(F.sum("fare").alias("total_fare"))
-
-    return apply_window(fares, "pickup_ms", WINDOW_MS, best_earner, GLOBAL_SCHEMA, (), pre_aggregate=per_driver,
-                        many_groups=True)
+    One fold adds up the fares of each driver, a second one finds the best total.
+    """
+    fares = landed(spark, data_dir, FARE_FEED, columns=["pickup_ms", "driver", "fare"])
+    totals = fold_windows(fares, "pickup_ms", WINDOW_MS, _FARE_TOTAL, "total_fare BIGINT", ["driver"], shards=1)
+    return fold_windows(totals, "window_start", WINDOW_MS, _BEST_EARNER, "driver STRING, total_fare BIGINT")
 
 
 def pickups_running_counts(spark: SparkSession, data_dir: str, trigger_ms: int = 1_000) -> DataFrame:
