@@ -1,4 +1,4 @@
-"""What a driver's rides form in time: shifts, and rides under way at once.
+"""What a driver's rides form in time: shifts, rides under way at once, and the ride after each ride.
 
 One account can hold a large share of all rides. So none of these sorts an
 account's rides in one task: rides are first summed up per slice of time, and
@@ -70,3 +70,20 @@ def overlapping(rides: DataFrame, key: str, start: str, end: str, slice_ms: int
     cut = cut.withColumn("_next", F.lead(start).over(inside)).join(borders, [key, "slice"])
     shares = (F.greatest("_ended", "end_before") > F.col(start)) | (F.least("_next", "start_after") < F.col(end))
     return cut.groupBy(key).agg(F.count("*").alias("rides"), F.count_if(shares).alias("overlapping_rides"))
+
+
+def with_next(rides: DataFrame, key: str, time_ms: str, fields: list[str], within_ms: int, tiebreak: str = "msg_id") -> DataFrame:
+    """Rides with ``next``, the ``time_ms`` and ``fields`` of the same key's next ride, in order of time and ``tiebreak``.
+
+    A ride stays without one (null) if the next starts more than ``within_ms``
+    later, so the next ride is in the same slice of that size or in the one after it.
+    """
+    cut = rides.withColumn("slice", _slice(time_ms, within_ms))
+    ride = F.struct(time_ms, tiebreak, *fields)
+    firsts = cut.groupBy(key, "slice").agg(F.min(ride).alias("first"))
+    following = firsts.select(key, "slice", F.lead("first").over(Window.partitionBy(key).orderBy("slice")).alias("after"))
+    inside = Window.partitionBy(key, "slice").orderBy(time_ms, tiebreak)
+    cut = cut.withColumn("next", F.lead(ride).over(inside)).join(following, [key, "slice"])
+    found = F.coalesce("next", "after")
+    near = F.try_subtract(found[time_ms], F.col(time_ms)) <= within_ms  # null for a gap beyond 64 bits
+    return cut.withColumn("next", F.when(near, found)).drop("slice", "after")

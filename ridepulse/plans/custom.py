@@ -68,17 +68,17 @@ def apply_global_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return fold_windows(totals, "window_start", WINDOW_MS, _BEST_EARNER, "driver STRING, total_fare BIGINT")
 
 
-def pickups_running_counts(spark: SparkSession, data_dir: str, trigger_ms: int = 1_000) -> DataFrame:
+def pickups_running_counts(spark: SparkSession, data_dir: str, trigger_ms: int = 1_000, lateness_ms: int = 0) -> DataFrame:
     """The update-mode pickup stream replayed: every emitted (window, location) count, per micro-batch.
 
     A micro-batch is a ``trigger_ms`` slice of arrival time. After each slice,
     every (window, pickup) that took rides in it is emitted with its running
     count so far: early partial values while the window fills, and
     corrections as later rides arrive. Rides behind the watermark (2 s) whose
-    window had closed are not counted, so the last value emitted for a key is
-    the final count of the pickup job.
+    window had closed more than ``lateness_ms`` ago are not counted, so the last
+    value emitted for a key is the final count of the pickup job.
     """
-    rides = counted_rides(spark, data_dir)
+    rides = counted_rides(spark, data_dir, lateness_ms)
     rides = rides.withColumn("batch_start", window_start(F.unix_millis("arrival_ts"), trigger_ms))
     per_batch = rides.groupBy("window_start", "window_end", "pickup", "batch_start").agg(
         F.count(F.lit(1)).alias("new_rides")

@@ -13,14 +13,16 @@ window and then picks the best total of each window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.layouts import FARE
 from ..functions.timecols import HOUR_MS, window_end, window_start
-from ..operators.lateness import ON_TIME, classify, counted
+from ..operators.lateness import ON_TIME, classify, counted, lateness_status
 from ..operators.offsets import read_again
-from ..operators.spells import most_at_once, overlapping, shifts
+from ..operators.spells import most_at_once, overlapping, shifts, with_next
 from ..operators.windows import first_per_group, rank_per_window, top_per_window, tumble
 from ..sources.feeds import FARE_FEED, TOPIC_OF_FEED, read_commits
 from .common import arrival_times, landed, valid
@@ -30,6 +32,7 @@ DELAY_MS = 1_000
 LATENESS_MS = 10_000
 STAGE_MS = 5_000
 BREAK_MS = 60_000
+DELAYS_MS = (0, 1_000, 2_000, 5_000, 10_000, 20_000, 30_000, 60_000)
 EARNINGS_GROUP = "earnings-reader"
 FARE_COLUMNS = ["arrival_ts", "pickup_ms", "driver", "fare"]
 
@@ -179,3 +182,79 @@ def shared_driver_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     shared = most_at_once(rides, "driver", "pickup_ms", "dropoff_ms").where("max_at_once > 1")
     counts = overlapping(rides, "driver", "pickup_ms", "dropoff_ms")
     return counts.join(shared, "driver").select("driver", "rides", "overlapping_rides", "max_at_once")
+
+
+def wrong_top_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Windows for which the top-earner report names the wrong driver or none, with the records to blame.
+
+    The report drops late records and counts a line again when its producer sent
+    it again. In truth every ride counts once. Both totals of a driver come from
+    one aggregate per ride, so the records are read and placed only once.
+    """
+    records = valid(spark, data_dir, FARE_FEED, columns=["arrival_ts", *FARE.names])
+    marked = classify(records, "pickup_ms", WINDOW_MS, DELAY_MS, bounds_from=arrival_times(spark, data_dir, FARE_FEED))
+    in_time = F.col("status") == ON_TIME
+    rides = marked.groupBy("window_start", *FARE.names).agg(F.count_if(in_time).alias("counted"), F.count_if(~in_time).alias("late"))
+    drivers = rides.groupBy("window_start", "driver").agg(
+        F.sum("fare").alias("true_fare"), F.sum(F.col("fare") * F.col("counted")).alias("reported_fare"),
+        F.sum("counted").alias("counted"), F.sum("late").alias("late"),
+        F.sum(F.col("counted") + F.col("late") - 1).alias("resent"))
+
+    def best(total: str) -> Column:
+        return F.struct((-F.col(total)).alias("neg"), F.col("driver"))
+
+    windows = drivers.groupBy("window_start").agg(
+        F.min(F.when(F.col("counted") > 0, best("reported_fare"))).alias("reported"), F.min(best("true_fare")).alias("true"),
+        F.sum("late").alias("late_records"), F.sum("resent").alias("resent_records"))
+    wrong = windows.where(~F.col("reported.driver").eqNullSafe(F.col("true.driver")))
+    return wrong.select(
+        "window_start", window_end("window_start", WINDOW_MS).alias("window_end"),
+        F.col("reported.driver").alias("reported_driver"), (-F.col("reported.neg")).alias("reported_fare"),
+        F.col("true.driver").alias("true_driver"), (-F.col("true.neg")).alias("true_fare"), "late_records", "resent_records")
+
+
+def rides_lost_per_watermark_delay(spark: SparkSession, data_dir: str, delays_ms: Sequence[int] = DELAYS_MS) -> DataFrame:
+    """What each watermark delay would cost the top-earner job: rides, fares, whole windows and correct winners.
+
+    The largest earlier pickup time of a ride does not depend on the delay, so
+    one scan serves all delays; their totals are columns of one aggregate.
+    """
+    rides = valid(spark, data_dir, FARE_FEED, columns=FARE_COLUMNS)
+    rides = classify(rides, "pickup_ms", WINDOW_MS, 0, bounds_from=arrival_times(spark, data_dir, FARE_FEED))
+    numbers = range(len(delays_ms))
+    sums = []
+    for i, delay in enumerate(delays_ms):
+        mark = F.try_subtract("watermark", F.lit(delay).cast("bigint"))
+        lost = lateness_status(mark, F.col("window_end"), 0) != ON_TIME
+        sums += [F.count_if(lost).alias(f"lost_{i}"), F.sum(F.when(lost, F.col("fare")).otherwise(0)).alias(f"lost_fare_{i}")]
+    drivers = rides.groupBy("window_start", "driver").agg(F.count("*").alias("rides"), F.sum("fare").alias("total"), *sums)
+    best = [F.min(F.struct(-F.col("total"), "driver")).alias("best")]
+    for i in numbers:
+        kept = F.struct(F.col(f"lost_fare_{i}") - F.col("total"), "driver")
+        best += [F.min(F.when(F.col("rides") > F.col(f"lost_{i}"), kept)).alias(f"best_{i}"),
+                 F.sum(f"lost_{i}").alias(f"lost_{i}"), F.sum(f"lost_fare_{i}").alias(f"lost_fare_{i}")]
+    windows = drivers.groupBy("window_start").agg(*best)
+    costs = [F.struct(
+        F.lit(delay).cast("bigint").alias("delay_ms"), F.coalesce(F.sum(f"lost_{i}"), F.lit(0)).alias("dropped_rides"),
+        F.coalesce(F.sum(f"lost_fare_{i}"), F.lit(0)).alias("dropped_fare"),
+        F.count_if(F.col(f"best_{i}").isNull()).alias("lost_windows"),
+        F.count_if(F.col(f"best_{i}.driver") != F.col("best.driver")).alias("wrong_winners")) for i, delay in enumerate(delays_ms)]
+    return windows.agg(F.array(*costs).alias("costs")).select(F.inline("costs"))
+
+
+def empty_drives_between_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where drivers go without a passenger, from a drop-off to another place where their next ride begins.
+
+    Only rides of one shift count, and only if the next one begins after the
+    drop-off. A line that its producer sent again is the same ride.
+    """
+    rides = valid(spark, data_dir, FARE_FEED, columns=FARE.names).groupBy(*FARE.names).agg(F.min("msg_id").alias("msg_id"))
+    rides = rides.select("msg_id", "driver", "pickup", "pickup_ms", "dropoff", "dropoff_ms")
+    moved = with_next(rides, "driver", "pickup_ms", ["pickup"], BREAK_MS).where(
+        (F.col("next.pickup_ms") >= F.col("dropoff_ms")) & (F.col("next.pickup") != F.col("dropoff")))
+    gap = F.col("next.pickup_ms").cast("decimal(20,0)") - F.col("dropoff_ms").cast("decimal(20,0)")
+    route = [F.col("dropoff").alias("from_location"), F.col("next.pickup").alias("to_location")]
+    drivers = moved.groupBy(*route, "driver").agg(F.count("*").alias("drives"), F.sum(gap).alias("gap"))
+    return drivers.groupBy("from_location", "to_location").agg(
+        F.sum("drives").alias("drives"), F.count("*").alias("drivers"),
+        (F.sum("gap").cast("double") / F.sum("drives")).alias("avg_gap_ms"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.layouts import RIDE, is_valid
 from ..functions.timecols import minute_start
 from ..operators.ingest import FEED_META, rejects, to_line
+from ..operators.names import spellings
 from ..operators.repair import recovered
 from ..sources.feeds import FARE_FEED, FEEDS, RIDE_FEED, TRIP_FEED, read_feed
 from .common import LAYOUT_OF_FEED, landed
@@ -99,3 +100,15 @@ def recover_rejected_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides from rejected lines of the fare topic whose damage can be undone, typed like the landed ones."""
     layout = LAYOUT_OF_FEED[FARE_FEED]
     return recovered(rejects(read_feed(spark, data_dir, FARE_FEED), layout, keep_line=True), layout)
+
+
+def name_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drivers and locations that the three feeds spell in several ways, each with the spelling to merge it under."""
+    uses = None
+    for feed in (TRIP_FEED, RIDE_FEED, FARE_FEED):
+        fields = [name for name in ("driver", "pickup", "dropoff") if name in LAYOUT_OF_FEED[feed].names]
+        names = [F.struct(F.lit("driver" if name == "driver" else "location").alias("kind"), F.col(name).alias("spelling"))
+                 for name in fields]
+        rows = landed(spark, data_dir, feed, columns=fields).select(F.inline(F.array(*names)))
+        uses = rows if uses is None else uses.unionByName(rows)
+    return spellings(uses.groupBy("kind", "spelling").agg(F.count("*").alias("uses")))

@@ -10,12 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import job_folder
+from ..sources.compaction import CorrectedTable
 from ..sources.feeds import read_feed
 from ..sources.replay import read_replay, stage_replay
 from ..streaming.reports import REPORTS, read_reports, start_report
-from .pickups import pickups_per_location_all_rides, pickups_per_location_event_window
+from .custom import pickups_running_counts
+from .pickups import LATENESS_MS, pickups_per_location_all_rides, pickups_per_location_event_window
 
 BATCHES = 2
+CORRECTION_BATCHES = 12
+FOLD_EVERY = 4
+COUNTS = "window_start BIGINT, window_end BIGINT, pickup STRING, rides BIGINT, last_slice BIGINT"
 
 
 def replay_reports(spark: SparkSession, data_dir: str, out_dir: str, reports: list[str], batches: int = BATCHES) -> DataFrame:
@@ -59,3 +64,20 @@ def stream_matches_table(spark: SparkSession, data_dir: str) -> DataFrame:
         counts = own if counts is None else counts.unionByName(own)
     out = counts.groupBy("window_start", "window_end", "pickup").agg(*[F.sum(n).alias(n) for n in names])
     return out.select("window_start", "window_end", "pickup", *names)
+
+
+def compact_corrected_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickup counts that a stream corrects again and again, kept as one current row per window and location.
+
+    The running counts of each second, late corrections included, are streamed
+    into a table that is folded while the stream runs.
+    """
+    folder = job_folder(spark, "compact_corrected_results")
+    counts = pickups_running_counts(spark, data_dir, lateness_ms=LATENESS_MS)
+    counts = counts.select("window_start", "window_end", "pickup", "rides", F.col("batch_start").alias("last_slice"))
+    files = stage_replay(counts, f"{folder}/replay", CORRECTION_BATCHES, order=["last_slice"])
+    stream = read_replay(spark, f"{folder}/replay", files, CORRECTION_BATCHES, COUNTS)
+    table = CorrectedTable(spark, f"{folder}/counts", COUNTS, ["window_start", "window_end", "pickup"], "last_slice", FOLD_EVERY)
+    writer = stream.writeStream.foreachBatch(table.write).option("checkpointLocation", f"{folder}/checkpoint")
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return table.read()

@@ -3,10 +3,10 @@
 import pytest
 
 import frames
-from ridepulse.plans import custom, dropoffs, earnings, feeds, monitoring, pickups, trips
+from ridepulse.plans import custom, dropoffs, earnings, feeds, live, monitoring, pickups, trips
 from ridepulse.plans.reference import available, reference_sql
 
-MODULES = (custom, dropoffs, earnings, feeds, monitoring, pickups, trips)
+MODULES = (custom, dropoffs, earnings, feeds, live, monitoring, pickups, trips)
 
 
 def job(name):

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from ridepulse.operators.offsets import read_again
-from ridepulse.operators.spells import most_at_once, overlapping, shifts
+from ridepulse.operators.spells import most_at_once, overlapping, shifts, with_next
 
 LIMITS = [-(2**63), -(2**63) + 1, 2**63 - 1, -1, 0, 1]
 
@@ -59,3 +59,17 @@ def test_overlapping_steps_back(spark, monkeypatch):
     records = spark.createDataFrame([(p, o) for p in range(4) for o in range(90, 210)], "topic_partition int, msg_offset long")
     table = spark.createDataFrame(commits, "topic_partition int, commit_ts long, commit_id long, next_offset long")
     assert {(p, o): n for p, o, n in read_again(records, table).collect()} == dict(want)
+
+
+def test_next_ride_across_slices_and_ties(spark):
+    draw = random.Random(5)
+    # made-up rides: few distinct times, so that many tie, and gaps around the limit of 100
+    rows = [(i, draw.choice("ab"), draw.choice([-250, -100, -1, 0, 99, 100, 101, 200, 350, 451, 2**63 - 1, -2**63]), str(i)) for i in range(40)]
+    rides = spark.createDataFrame(rows, "msg_id bigint, driver string, t bigint, zone string")
+    got = {r.msg_id: r.next and r.next.zone for r in with_next(rides, "driver", "t", ["zone"], 100).collect()}
+    want = {}
+    for driver in "ab":
+        own = sorted((t, i, zone) for i, d, t, zone in rows if d == driver)
+        for ride, after in zip(own, [*own[1:], None]):
+            want[ride[1]] = after[2] if after and after[0] - ride[0] <= 100 else None
+    assert got == want
