@@ -12,6 +12,9 @@ window is at or behind that watermark. The writer keeps a log of each
 micro-batch's running largest event time (one row per batch) next to the
 side table to know it. A replayed micro-batch overwrites its own rows in both, so the
 side table is exactly once.
+
+Rides with a time that no timestamp can hold belong to no window of the job;
+they are kept in the side table as well.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from pyspark.sql import functions as F
 
 from ..functions.timecols import window_end, window_start
 from ..sources.sinks import BATCH_COLUMN, path_exists, write_keyed_batch
+from .windows import event_time
 
 LOG_SCHEMA = "max_event_ms BIGINT"
 
@@ -50,14 +54,11 @@ def late_records_writer(time_ms: str, size_ms: int, delay_ms: int, side_path: st
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         seen = _logged_max(spark, log_path, batch_id - 2)
-        if seen is not None:
-            watermark = seen - delay_ms
-            start = window_start(time_ms, size_ms)
-            late = batch.where(window_end(start, size_ms) <= F.lit(watermark)).withColumn(
-                "window_start", start
-            ).withColumn("watermark", F.lit(watermark).cast("bigint"))
-            write_keyed_batch(late, batch_id, side_path)
-        largest = batch.agg(F.max(time_ms).cast("bigint").alias("m")).first()["m"]
+        watermark = F.lit(None if seen is None else seen - delay_ms).cast("bigint")
+        start, placed = window_start(time_ms, size_ms), event_time(time_ms).isNotNull()
+        late = batch.where(~placed | (window_end(start, size_ms) <= watermark))
+        write_keyed_batch(late.withColumn("window_start", start).withColumn("watermark", watermark), batch_id, side_path)
+        largest = batch.where(placed).agg(F.max(time_ms).cast("bigint").alias("m")).first()["m"]
         previous = _logged_max(spark, log_path, batch_id - 1)
         running = max((v for v in (previous, largest) if v is not None), default=None)
         log_row = spark.createDataFrame([(running,)], LOG_SCHEMA)

@@ -20,6 +20,7 @@ only flattened to ``window_start, window_end`` (epoch milliseconds) at the end.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,7 +51,10 @@ def parse_stream(feed_stream: DataFrame, layout: Layout, columns: Sequence[str]
 
 
 def event_time(ms: str | Column) -> Column:
-    """Timestamp of an epoch-millisecond column; values that no timestamp can hold become null instead of failing."""
+    """Timestamp of an epoch-millisecond column; values that no timestamp can hold become null instead of failing.
+
+    Spark's windows pass over such rides; ``late_data`` keeps them in its side table.
+    """
     t = F.col(ms) if isinstance(ms, str) else ms
     return F.when(t.between(-_MAX_TIMESTAMP_MS, _MAX_TIMESTAMP_MS), F.timestamp_millis(t))
 
@@ -83,6 +87,10 @@ def windowed(
     rows = rows.withColumn("_event_ts", event_time(time_ms))
     if delay_ms is not None:
         rows = rows.withWatermark("_event_ts", f"{delay_ms} milliseconds")
+    return _per_window(rows, size_ms, keys, aggs)
+
+
+def _per_window(rows: DataFrame, size_ms: int, keys: Sequence[str], aggs: Sequence[Column]) -> DataFrame:
     aggs = list(aggs) or [F.count(F.lit(1)).alias("rides")]
     return rows.groupBy(F.window("_event_ts", f"{size_ms} milliseconds").alias("window"), *keys).agg(*aggs)
 
@@ -93,16 +101,26 @@ def arrival_windowed(
     keys: Sequence[str] = (),
     aggs: Sequence[Column] = (),
     delay_ms: int = ARRIVAL_DELAY_MS,
+    partitions: Sequence[int] = (),
 ) -> DataFrame:
     """Aggregate a stream per tumbling window of arrival time (the stand-in for processing time).
 
-    Arrival times only grow within a broker partition, but the watermark
-    follows the fastest partition. ``delay_ms`` is how long a window waits for
-    the slower ones: raise it for topics that lag further, lower it to get
-    results sooner where all partitions keep pace.
+    Arrival times only grow within a broker partition. Name all ``partitions``
+    of the topic and no ride is lost, however far one lags: each is followed
+    with a watermark of its own, and Spark closes a window when the slowest has
+    passed it. A partition that sends nothing holds windows open. The stream is
+    read once per partition, which costs little for a landed table, since its
+    folders are split by partition.
+
+    Without ``partitions`` one watermark follows the fastest of them, and
+    records that lag more than ``delay_ms`` behind it are lost.
     """
     rows = with_arrival_ms(rows)
-    return windowed(rows, "arrival_ms", size_ms, keys, aggs, delay_ms)
+    if not partitions:
+        return windowed(rows, "arrival_ms", size_ms, keys, aggs, delay_ms)
+    rows = rows.withColumn("_event_ts", event_time("arrival_ms"))
+    followed = [rows.where(F.col("topic_partition") == p).withWatermark("_event_ts", "0 milliseconds") for p in partitions]
+    return _per_window(reduce(DataFrame.unionByName, followed), size_ms, keys, aggs)
 
 
 def top_per_window_stream(totals: DataFrame, value: str = "total_fare", name: str = "driver") -> DataFrame:
@@ -123,22 +141,26 @@ def top_driver_stream(fares: DataFrame, time_ms: str = "pickup_ms", size_ms: int
     return flatten_window(top_per_window_stream(totals))
 
 
-def two_stage_top_driver_stream(fares: DataFrame, size_ms: int = 5_000, delay_ms: int = ARRIVAL_DELAY_MS) -> DataFrame:
+def two_stage_top_driver_stream(fares: DataFrame, size_ms: int = 5_000, delay_ms: int = ARRIVAL_DELAY_MS,
+                                partitions: Sequence[int] = ()) -> DataFrame:
     """The two-stage job: per-driver totals per arrival window, then the best total of each window."""
-    totals = arrival_windowed(fares, size_ms, ["driver"], [F.sum("fare").alias("total_fare")], delay_ms)
+    totals = arrival_windowed(fares, size_ms, ["driver"], [F.sum("fare").alias("total_fare")], delay_ms, partitions)
     return flatten_window(top_per_window_stream(totals))
 
 
-def total_rides_stream(trips: DataFrame, size_ms: int = 10_000, delay_ms: int = ARRIVAL_DELAY_MS) -> DataFrame:
+def total_rides_stream(trips: DataFrame, size_ms: int = 10_000, delay_ms: int = ARRIVAL_DELAY_MS,
+                       partitions: Sequence[int] = ()) -> DataFrame:
     """Trips per arrival window, with the fields of the window's first trip (earliest arrival, then smallest msg_id)."""
     first = F.min(F.struct("arrival_ts", "msg_id", "event_ms", "pickup", "dropoff")).alias("first")
-    totals = arrival_windowed(trips, size_ms, aggs=[F.count(F.lit(1)).alias("rides"), first], delay_ms=delay_ms)
+    totals = arrival_windowed(trips, size_ms, aggs=[F.count(F.lit(1)).alias("rides"), first], delay_ms=delay_ms,
+                              partitions=partitions)
     return flatten_window(totals.select("window", "first.event_ms", "first.pickup", "first.dropoff", "rides"))
 
 
-def route_counts_stream(trips: DataFrame, size_ms: int = 10_000, delay_ms: int = ARRIVAL_DELAY_MS) -> DataFrame:
+def route_counts_stream(trips: DataFrame, size_ms: int = 10_000, delay_ms: int = ARRIVAL_DELAY_MS,
+                        partitions: Sequence[int] = ()) -> DataFrame:
     """Trips per concatenated route per arrival window."""
-    return flatten_window(arrival_windowed(with_route(trips), size_ms, ["route"], delay_ms=delay_ms))
+    return flatten_window(arrival_windowed(with_route(trips), size_ms, ["route"], delay_ms=delay_ms, partitions=partitions))
 
 
 def event_route_counts_stream(trips: DataFrame, size_ms: int = 10_000, delay_ms: int = 2_000) -> DataFrame:
@@ -180,7 +202,8 @@ def leaderboard_batch_writer(path: str):
     return write
 
 
-def two_stage_emission_stream(fares: DataFrame, size_ms: int = 5_000, delay_ms: int = ARRIVAL_DELAY_MS) -> DataFrame:
+def two_stage_emission_stream(fares: DataFrame, size_ms: int = 5_000, delay_ms: int = ARRIVAL_DELAY_MS,
+                              partitions: Sequence[int] = ()) -> DataFrame:
     """The two-stage job labelled by the window in which first-stage totals reach the second stage.
 
     First-stage totals are emitted when their arrival window ends, so they
@@ -189,7 +212,7 @@ def two_stage_emission_stream(fares: DataFrame, size_ms: int = 5_000, delay_ms:
     before the end), which keeps the watermark, on a grid shifted by one
     microsecond short of the size, so that moment opens the next window.
     """
-    totals = arrival_windowed(fares, size_ms, ["driver"], [F.sum("fare").alias("total_fare")], delay_ms)
+    totals = arrival_windowed(fares, size_ms, ["driver"], [F.sum("fare").alias("total_fare")], delay_ms, partitions)
     shift = f"{size_ms * 1000 - 1} microseconds"
     best = F.min(F.struct((-F.col("total_fare")).alias("neg"), F.col("driver").alias("name"))).alias("best")
     picked = totals.groupBy(F.window(F.window_time("window"), f"{size_ms} milliseconds", startTime=shift)

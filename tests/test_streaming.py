@@ -350,6 +350,12 @@ def test_late_records_go_to_a_side_table(spark):
     assert _late_records(spark, [[1000], [12000], [12500], [2000, 2001, 2002], [30000]]) == [2000, 2001, 2002]
 
 
+def test_times_beyond_any_timestamp_are_kept_and_make_no_other_ride_late(spark):
+    far = 2**62  # the line also holds times a little later
+    late, unplaced = _late_records(spark, [[1000], [far, 12000], [12500], [11000], [2000]])
+    assert late == 2000 and unplaced > 2**61
+
+
 def test_side_table_matches_what_the_window_job_drops(spark):
     batches = [[1000, 4000], [9000], [15000], [3000, 21000], [8000], [26000, 14000], [40000], [60000]]
     late = _late_records(spark, batches)
@@ -434,6 +440,33 @@ def test_arrival_windows_wait_for_a_partition_that_lags_by_a_minute(spark):
     assert winners == {BASE_MS: ("bob", 300), BASE_MS + 60_000: ("ann", 1)}
 
 
+def test_arrival_windows_wait_for_every_named_partition(spark):
+    from ridepulse.streaming.windows import route_counts_stream, two_stage_emission_stream, two_stage_top_driver_stream
+
+    root = _scratch()
+    # made-up rides: partition 1 lags more than ten minutes behind partition 0
+    batches = [[(1, 0, 1, "ann", 5), (2, 0, 700, "ann", 1)], [(3, 0, 900, "ann", 1)], [(4, 0, 950, "ann", 1)],
+               [(5, 1, 2, "bob", 300)], [(6, 1, 701, "bob", 7)], [(7, 1, 1000, "bob", 1), (8, 0, 1000, "ann", 1)], [(9, 0, 1001, "ann", 1)]]
+    schema = "msg_id BIGINT, topic_partition INT, arrival_ts TIMESTAMP, driver STRING, fare INT, pickup STRING, dropoff STRING"
+    for n, rows in enumerate(batches):
+        rows = [(m, p, T0 + dt.timedelta(seconds=sec), driver, fare, "A", "B") for m, p, sec, driver, fare in rows]
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(root, "feed", f"n={n}"))
+        time.sleep(0.05)
+
+    def emitted(build, name):
+        rides = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(os.path.join(root, "feed", "n=*"))
+        (build(rides).writeStream.outputMode("append").format("memory").queryName(name)
+         .option("checkpointLocation", os.path.join(root, name)).trigger(availableNow=True).start().awaitTermination())
+        return {((r[0] - BASE_MS) // 1000, *r[2:]) for r in spark.table(name).collect()}
+
+    winners = {(0, "bob", 300), (700, "bob", 7), (900, "ann", 1), (950, "ann", 1)}
+    assert emitted(lambda s: two_stage_top_driver_stream(s, partitions=[0, 1]), "patient") == winners
+    assert emitted(lambda s: two_stage_emission_stream(s, partitions=[0, 1]), "patient_emission") >= {
+        (start + 5, *rest) for start, *rest in winners if start < 950}
+    assert emitted(lambda s: route_counts_stream(s, partitions=[0, 1]), "patient_routes") == {
+        (0, "AB", 2), (700, "AB", 2), (900, "AB", 1), (950, "AB", 1)}
+
+
 def test_trip_streams_equal_their_table_jobs(spark, small_dir):
     from ridepulse.functions.layouts import TRIP
     from ridepulse.plans import trips as jobs
