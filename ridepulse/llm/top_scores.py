@@ -33,6 +33,7 @@ PARTS = 4
 QUERIES = 512  # queries in a block
 ITEMS = 8192  # items in a block
 
+_LEAST = -(2**63)
 _BLOCK = "ids binary, vectors binary"
 
 
@@ -56,7 +57,7 @@ def _pack(scale: int, rows: int):
 
 
 def product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Exact inner products of whole numbers held as doubles."""
+    """Exact inner products of whole numbers held as doubles; Python's own numbers where doubles would round."""
     most = np.abs(a).max(initial=0) * np.abs(b).max(initial=0) * max(1, a.shape[1])
     if most < 2**53:
         return a @ b.T
@@ -64,6 +65,15 @@ def product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return whole[0] @ whole[1].T
 
 
+def _part_scores(q: np.ndarray, v: np.ndarray, parts: int) -> Iterator[np.ndarray]:
+    """The scores of each part of the components; they are all doubles only if their sum is exact as well."""
+    whole = product(np.abs(q).max(axis=0, initial=0)[None], np.abs(v).max(axis=0, initial=0)[None])
+    exact = whole.dtype != object
+    for dims in np.array_split(np.arange(q.shape[1]), parts):
+        part = product(q[:, dims], v[:, dims])
+        yield part if exact else np.array([[int(s) for s in row] for row in part], object).reshape(part.shape)
+
+
 def _read(row: dict, name: str) -> tuple[np.ndarray, np.ndarray]:
     ids = np.frombuffer(row[f"{name}_ids"], np.int64)
     return ids, np.frombuffer(row[f"{name}_vectors"], np.float64).reshape(len(ids), -1)
@@ -71,22 +81,27 @@ def _read(row: dict, name: str) -> tuple[np.ndarray, np.ndarray]:
 
 def _entries(queries: np.ndarray, ids: np.ndarray, scores: np.ndarray, chosen: np.ndarray) -> pa.RecordBatch:
     i, j = np.nonzero(chosen)
-    return pa.RecordBatch.from_arrays([pa.array(queries[i]), pa.array(ids[j]), pa.array([int(s) for s in scores[i, j]], pa.int64())],
+    return pa.RecordBatch.from_arrays([pa.array(queries[i]), pa.array(ids[j]), pa.array(scores[i, j].astype(np.int64))],
                                       ["query_id", "vec_id", "score"])
 
 
-def _top(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
-    """Marks each row's ``k`` highest scores, ties to smaller ids."""
-    chosen = np.zeros(scores.shape, bool)
+def _comparable(scores: np.ndarray) -> np.ndarray:
+    """Scores to rank by: doubles where these are exact, otherwise 64-bit whole numbers."""
+    return np.clip(scores, _LEAST + 1, -_LEAST - 1).astype(np.int64) if scores.dtype == object else scores
+
+
+def _top(scores: np.ndarray, allowed: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """Marks each row's ``k`` highest scores among the ``allowed`` ones, ties to smaller ids."""
     if scores.shape[1] <= k:
-        chosen[:] = True
-        return chosen
-    edge = -np.partition(-scores, k - 1, axis=1)[:, k - 1]
+        return allowed
+    scores = np.where(allowed, scores, _LEAST if scores.dtype == np.int64 else -np.inf)
+    edge = np.partition(scores, -k, axis=1)[:, -k]
+    chosen = np.zeros(scores.shape, bool)
     for row in range(len(scores)):
         sure, ties = np.flatnonzero(scores[row] > edge[row]), np.flatnonzero(scores[row] == edge[row])
         chosen[row, sure] = True
         chosen[row, ties[np.argsort(ids[ties], kind="stable")[:k - len(sure)]]] = True
-    return chosen
+    return chosen & allowed
 
 
 def _local(k: int, parts: int):
@@ -95,15 +110,13 @@ def _local(k: int, parts: int):
         for batch in batches:
             for row in batch.to_pylist():
                 (queries, q), (ids, v) = _read(row, "q"), _read(row, "v")
-                own = queries[:, None] == ids[None, :]
-                chosen = np.zeros(own.shape, bool)
-                for dims in np.array_split(np.arange(q.shape[1]), parts):
-                    part = np.where(own, -np.inf, product(q[:, dims], v[:, dims]).astype(np.float64))
-                    chosen |= _top(part, ids, k)
-                total = product(q, v)
-                chosen &= ~own
-                best = _top(np.where(chosen, total.astype(np.float64), -np.inf), ids, k) & chosen
-                yield _entries(queries, ids, total, best)
+                others = queries[:, None] != ids[None, :]
+                chosen, scores = np.zeros(others.shape, bool), 0
+                for part in _part_scores(q, v, parts):
+                    chosen |= _top(_comparable(part), others, ids, k)
+                    scores = scores + part
+                scores = _comparable(scores)
+                yield _entries(queries, ids, scores, _top(scores, chosen, ids, k))
     return run
 
 
@@ -114,16 +127,14 @@ def _sufficient(k: int, parts: int):
             for row in batch.to_pylist():
                 (queries, q), (ids, v) = _read(row, "q"), _read(row, "v")
                 least = dict(zip(row["asked"], row["least"]))
-                least = np.array([least.get(i, -np.inf) for i in queries.tolist()], np.float64)
-                passed = np.zeros((len(queries), len(ids)), bool)
-                scores = 0
-                for dims in np.array_split(np.arange(q.shape[1]), parts):
-                    part = product(q[:, dims], v[:, dims])
-                    passed |= part >= (least / parts)[:, None]
+                least = np.array([least.get(i, _LEAST) for i in queries.tolist()], object)[:, None]
+                passed, scores = np.zeros((len(queries), len(ids)), bool), 0
+                for part in _part_scores(q, v, parts):
+                    passed |= part * parts >= (least if part.dtype == object else least.astype(np.float64))
                     scores = scores + part
-                passed &= (queries[:, None] != ids[None, :]) & (scores >= least[:, None])
-                best = _top(np.where(passed, scores.astype(np.float64), -np.inf), ids, k) & passed
-                yield _entries(queries, ids, np.asarray(scores), best)
+                scores = _comparable(scores)
+                passed &= (queries[:, None] != ids[None, :]) & (scores >= least.astype(scores.dtype))
+                yield _entries(queries, ids, scores, _top(scores, passed, ids, k))
     return run
 
 
@@ -140,6 +151,7 @@ def top_scores(queries: DataFrame, items: DataFrame, id_col: str = "vec_id", vec
     item with the query's own id is left out. Vectors that are null, empty or
     hold a null or non-finite component take no part, nor do pairs of
     different lengths. A repeated id counts once, with its smallest vector.
+    A score beyond 64 bits counts as the nearest number that fits.
     """
     def packed(table: DataFrame, rows: int, name: str) -> DataFrame:
         good = table.select(F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).cast("array<double>").alias("v"))
@@ -149,9 +161,11 @@ def top_scores(queries: DataFrame, items: DataFrame, id_col: str = "vec_id", vec
                     .withColumn(f"{name}_block", F.monotonically_increasing_id()), f"{name}-blocks")
 
     asked, held = packed(queries, QUERIES, "q"), packed(items, ITEMS, "v")
-    met = asked.join(held, "length")
+    # vectors mostly have one length, so the items of a length are dealt to rooms, and queries visit them all
     width = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    met = met.repartition(width, "q_block", "v_block")
+    visits = asked.withColumn("room", F.explode(F.sequence(F.lit(0), F.lit(width - 1))))
+    met = visits.join(held.withColumn("room", F.pmod(F.xxhash64("v_block"), F.lit(width)).cast("int")), ["length", "room"])
+    met = met.drop("room").repartition(width, "q_block", "v_block")
     fields = "query_id bigint, vec_id bigint, score bigint"
     first = _ranked(met.mapInArrow(_local(k, parts), fields), k)
     # fewer than k entries in phase 1 are all there are: then every item is sufficient

@@ -162,6 +162,17 @@ def test_top_scores_equal_brute_force(spark):
     assert {(r["query_id"], r["rank"], r["vec_id"], r["score"]) for r in found} == want
 
 
+def test_scores_beyond_exact_doubles_rank_as_whole_numbers(spark):
+    # made-up vectors; with scale 1 the scores of items 1 to 4 differ by one, above 2**53
+    big = 2.0**53
+    rows = [(0, [1.0, 1.0, 0.0, 1.0]), (1, [big, 1.0, 0.0, 0.0]), (2, [big, 0.0, 5.0, 0.0]), (3, [big, 1.0, 0.0, 1.0]),
+            (4, [big, 0.0, 0.0, -1.0]), (5, [1.0, 0.0, 0.0, 0.0]), (6, [2.0**70, 0.0, 0.0, 0.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = top_scores.top_scores(table.where("vec_id = 0"), table, k=4, scale=1).collect()
+    assert sorted((r["rank"], r["vec_id"], r["score"]) for r in found) == [
+        (1, 6, 2**63 - 1), (2, 3, 2**53 + 2), (3, 1, 2**53 + 1), (4, 2, 2**53)]
+
+
 def test_toxicity_on_held_out_labels(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     scored = toxicity.score_toxicity(spark, folder).where("held_out")
