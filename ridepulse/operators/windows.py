@@ -18,9 +18,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from ..functions.timecols import epoch_ms, window_end, window_start
 
+BAND = 65_536  # most distinct values of a window that are put in order by one task
+
 
 def with_arrival_ms(df: DataFrame, ts: str = "arrival_ts", name: str = "arrival_ms") -> DataFrame:
     return df.withColumn(name, epoch_ms(ts))
@@ -82,14 +85,20 @@ def rank_per_window(
     """Position of each row within its window: ``value`` descending, then ``name`` ascending.
 
     Ranks are dense positions 1, 2, 3 ... with no shared rank. Rows of a
-    window are first counted per distinct ``value``; running sums over these
-    counts say how many rows come before each value, and only rows that tie are
-    sorted together, by name. So a window's rows are spread over as many tasks
-    as it has distinct values. ``value`` may not be null.
+    window are first counted per distinct ``value``, and these counts are summed
+    up within bands of ``BAND`` consecutive values and over the bands. That says
+    how many rows come before each value; only rows that tie are sorted
+    together, by name. So no task receives all rows, or all distinct values, of
+    a window. ``value`` may not be null.
     """
-    before = Window.partitionBy(*by).orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    counts = totals.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_rows"))
-    places = counts.select(*by, value, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    def before(*group: str) -> WindowSpec:
+        return Window.partitionBy(*by, *group).rowsBetween(Window.unboundedPreceding, -1)
+
+    counts = totals.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_rows")).withColumn("_band", F.floor(F.col(value) / BAND))
+    bands = counts.groupBy(*by, "_band").agg(F.sum("_rows").alias("_rows"))
+    bands = bands.select(*by, "_band", F.sum("_rows").over(before().orderBy(F.desc("_band"))).alias("_above"))
+    places = counts.withColumn("_inside", F.sum("_rows").over(before("_band").orderBy(F.desc(value)))).join(bands, [*by, "_band"])
+    places = places.select(*by, value, (F.coalesce("_above", F.lit(0)) + F.coalesce("_inside", F.lit(0))).alias("_before"))
     among_ties = F.row_number().over(Window.partitionBy(*by, value).orderBy(name))
     ranked = totals.join(places, [*by, value]).withColumn(rank, (F.col("_before") + among_ties).cast("int"))
     return ranked.select(*totals.columns, rank)

@@ -22,6 +22,7 @@ def test_jobs_run_on_empty_tables(spark, tmp_path):
                 out = job(spark, str(tmp_path), str(tmp_path / "routes"))
             else:
                 out = job(spark, str(tmp_path))
-            assert out.count() == 0, name
+            rows = len(earnings.DELAYS_MS) if name == "rides_lost_per_watermark_delay" else 0  # one per delay, all zero
+            assert out.count() == rows, name
             ran += 1
     assert ran >= 45

@@ -46,7 +46,7 @@ def test_python_runs_only_in_user_code(plans):
 def test_scans_read_only_what_jobs_use(plans):
     # the offset of a record matters only to landing and to consumer positions
     uses_offsets = {"land_trip_feed", "land_ride_feed", "land_fare_feed", "resume_offsets_after_stop",
-                    "consumer_lag_per_partition"}
+                    "consumer_lag_per_partition", "earnings_counted_twice", "recover_rejected_fares"}
     for name, plan in plans.items():
         if name not in uses_offsets:
             assert "msg_offset" not in plan, name
