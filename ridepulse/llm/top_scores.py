@@ -10,14 +10,15 @@ the sum of its parts' scores. The phases (Cao and Wang, 2004):
    that pass it.
 3. the remaining parts of these are scored, and the k best are exact.
 
-Vectors are compared in blocks: each block of queries meets each block of
-items once, and only best or sufficient entries leave a task. The work is the
-number of queries times the number of items, the traffic is not.
+Vectors are compared in blocks. A task holds a bounded group of query blocks,
+blocks of items pass by, and only each query's best entries leave. The work is
+the number of queries times the number of items; neither the traffic nor what
+one process holds grows like that, and nothing is broadcast but cutoffs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,10 +32,11 @@ K = 10
 SCALE = 1024
 PARTS = 4
 QUERIES = 512  # queries in a block
-ITEMS = 8192  # items in a block
+ITEMS = 2048  # items in a block
+HELD = 64  # blocks of queries that a task holds, about
 
 _LEAST = -(2**63)
-_BLOCK = "ids binary, vectors binary"
+_FIELDS = "query_id bigint, vec_id bigint, score bigint"
 
 
 def _whole(vectors: pa.Array, scale: int) -> np.ndarray:
@@ -74,15 +76,18 @@ def _part_scores(q: np.ndarray, v: np.ndarray, parts: int) -> Iterator[np.ndarra
         yield part if exact else np.array([[int(s) for s in row] for row in part], object).reshape(part.shape)
 
 
-def _read(row: dict, name: str) -> tuple[np.ndarray, np.ndarray]:
-    ids = np.frombuffer(row[f"{name}_ids"], np.int64)
-    return ids, np.frombuffer(row[f"{name}_vectors"], np.float64).reshape(len(ids), -1)
+def _best(entries: list[tuple[np.ndarray, ...]], k: int) -> tuple[np.ndarray, ...]:
+    """Of (query, id, score) arrays, each query's ``k`` best entries."""
+    queries, ids, scores = (np.concatenate(x) for x in zip(*entries))
+    order = np.lexsort((ids, -scores, queries))
+    queries = queries[order]
+    order = order[np.arange(len(order)) - np.searchsorted(queries, queries) < k]
+    return tuple(np.concatenate(x)[order] for x in zip(*entries))
 
 
-def _entries(queries: np.ndarray, ids: np.ndarray, scores: np.ndarray, chosen: np.ndarray) -> pa.RecordBatch:
+def _entries(queries: np.ndarray, ids: np.ndarray, scores: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, ...]:
     i, j = np.nonzero(chosen)
-    return pa.RecordBatch.from_arrays([pa.array(queries[i]), pa.array(ids[j]), pa.array(scores[i, j].astype(np.int64))],
-                                      ["query_id", "vec_id", "score"])
+    return queries[i], ids[j], scores[i, j].astype(np.int64)
 
 
 def _comparable(scores: np.ndarray) -> np.ndarray:
@@ -92,7 +97,7 @@ def _comparable(scores: np.ndarray) -> np.ndarray:
 
 def _top(scores: np.ndarray, allowed: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     """Marks each row's ``k`` highest scores among the ``allowed`` ones, ties to smaller ids."""
-    if scores.shape[1] <= k:
+    if np.count_nonzero(allowed, axis=1).max(initial=0) <= k:
         return allowed
     scores = np.where(allowed, scores, _LEAST if scores.dtype == np.int64 else -np.inf)
     edge = np.partition(scores, -k, axis=1)[:, -k]
@@ -104,40 +109,72 @@ def _top(scores: np.ndarray, allowed: np.ndarray, ids: np.ndarray, k: int) -> np
     return chosen & allowed
 
 
-def _local(k: int, parts: int):
+def _local(queries: np.ndarray, q: np.ndarray, least: np.ndarray, ids: np.ndarray, v: np.ndarray, k: int, parts: int):
     """Phase 1: the best items of each part, with their full scores."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                (queries, q), (ids, v) = _read(row, "q"), _read(row, "v")
-                others = queries[:, None] != ids[None, :]
-                chosen, scores = np.zeros(others.shape, bool), 0
-                for part in _part_scores(q, v, parts):
-                    chosen |= _top(_comparable(part), others, ids, k)
-                    scores = scores + part
-                scores = _comparable(scores)
-                yield _entries(queries, ids, scores, _top(scores, chosen, ids, k))
-    return run
+    others = queries[:, None] != ids[None, :]
+    chosen, scores = np.zeros(others.shape, bool), 0
+    for part in _part_scores(q, v, parts):
+        chosen |= _top(_comparable(part), others, ids, k)
+        scores = scores + part
+    scores = _comparable(scores)
+    return _entries(queries, ids, scores, _top(scores, chosen, ids, k))
 
 
-def _sufficient(k: int, parts: int):
+def _sufficient(queries: np.ndarray, q: np.ndarray, least: np.ndarray, ids: np.ndarray, v: np.ndarray, k: int, parts: int):
     """Phases 2 and 3: items with a part that reaches the cutoff, scored in full."""
+    passed, scores = np.zeros((len(queries), len(ids)), bool), 0
+    for part in _part_scores(q, v, parts):
+        passed |= part * parts >= (least if part.dtype == object else least.astype(np.float64))
+        scores = scores + part
+    scores = _comparable(scores)
+    passed &= (queries[:, None] != ids[None, :]) & (scores >= least.astype(scores.dtype))
+    return _entries(queries, ids, scores, _top(scores, passed, ids, k))
+
+
+def _pass_by(score: Callable, k: int, parts: int):
+    """Holds the blocks of queries of one length, scores the blocks of items that follow, and returns the best entries."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        length, held, best = None, [], None
         for batch in batches:
-            for row in batch.to_pylist():
-                (queries, q), (ids, v) = _read(row, "q"), _read(row, "v")
-                least = dict(zip(row["asked"], row["least"]))
-                least = np.array([least.get(i, _LEAST) for i in queries.tolist()], object)[:, None]
-                passed, scores = np.zeros((len(queries), len(ids)), bool), 0
-                for part in _part_scores(q, v, parts):
-                    passed |= part * parts >= (least if part.dtype == object else least.astype(np.float64))
-                    scores = scores + part
-                scores = _comparable(scores)
-                passed &= (queries[:, None] != ids[None, :]) & (scores >= least.astype(scores.dtype))
-                yield _entries(queries, ids, scores, _top(scores, passed, ids, k))
+            for row in range(batch.num_rows):
+                values = {name: batch.column(name)[row] for name in batch.schema.names}
+                if values["length"].as_py() != length:
+                    if best is not None:
+                        yield pa.RecordBatch.from_arrays([pa.array(x) for x in best], ["query_id", "vec_id", "score"])
+                    length, held, best = values["length"].as_py(), [], None
+                ids = np.frombuffer(values["ids"].as_py(), np.int64)
+                vectors = np.frombuffer(values["vectors"].as_py(), np.float64).reshape(len(ids), -1)
+                if values["item"].as_py():
+                    found = [score(*block, ids, vectors, k, parts) for block in held]
+                    if found:
+                        best = _best(found if best is None else [best, *found], k)
+                else:
+                    least = dict(zip(values["asked"].as_py() or [], values["least"].as_py() or []))
+                    held.append((ids, vectors, np.array([least.get(i, _LEAST) for i in ids.tolist()], object)[:, None]))
+        if best is not None:
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in best], ["query_id", "vec_id", "score"])
     return run
 
 
+def _meet(asked: DataFrame, items: DataFrame, groups: int, score: Callable, k: int, parts: int) -> DataFrame:
+    """The best entries found where each group of query blocks meets each share of the item blocks.
+
+    Queries go to all shares and items to all groups, one task for each pair,
+    where sorting puts the queries first.
+    """
+    shares = int(asked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # a block's number holds its partition in the upper bits and its place there in the lower 33
+    turn = F.shiftright("block", 33) + F.col("block").bitwiseAND(2**33 - 1)
+    own_group, own_share = F.pmod(F.xxhash64("block"), F.lit(groups)), F.pmod(turn, F.lit(shares))
+    visits = asked.select("*", F.lit(False).alias("item"), F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share"))
+    visits = visits.withColumn("place", own_group * shares + F.col("share")).drop("share")
+    dealt = items.select("*", F.lit(True).alias("item"), F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"))
+    dealt = dealt.withColumn("place", F.col("group") * shares + own_share).drop("group")
+    met = visits.unionByName(dealt, allowMissingColumns=True).withColumn("place", F.col("place").cast("int"))
+    met = met.repartitionById(groups * shares, "place").sortWithinPartitions("length", "item")
+    return _ranked(met.mapInArrow(_pass_by(score, k, parts), _FIELDS), k)
+
+
 def _ranked(entries: DataFrame, k: int) -> DataFrame:
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return entries.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
@@ -156,25 +193,18 @@ def top_scores(queries: DataFrame, items: DataFrame, id_col: str = "vec_id", vec
     def packed(table: DataFrame, rows: int, name: str) -> DataFrame:
         good = table.select(F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).cast("array<double>").alias("v"))
         good = good.where(F.col("id").isNotNull() & usable("v") & (F.size("v") > 0)).groupBy("id").agg(F.min("v").alias("v"))
-        blocks = good.mapInArrow(_pack(scale, rows), f"length bigint, {_BLOCK}")
-        return keep(blocks.select("length", F.col("ids").alias(f"{name}_ids"), F.col("vectors").alias(f"{name}_vectors"))
-                    .withColumn(f"{name}_block", F.monotonically_increasing_id()), f"{name}-blocks")
-
-    asked, held = packed(queries, QUERIES, "q"), packed(items, ITEMS, "v")
-    # vectors mostly have one length, so the items of a length are dealt to rooms, and queries visit them all
-    width = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    visits = asked.withColumn("room", F.explode(F.sequence(F.lit(0), F.lit(width - 1))))
-    met = visits.join(held.withColumn("room", F.pmod(F.xxhash64("v_block"), F.lit(width)).cast("int")), ["length", "room"])
-    met = met.drop("room").repartition(width, "q_block", "v_block")
-    fields = "query_id bigint, vec_id bigint, score bigint"
-    first = _ranked(met.mapInArrow(_local(k, parts), fields), k)
+        blocks = good.mapInArrow(_pack(scale, rows), "length bigint, ids binary, vectors binary")
+        return keep(blocks.withColumn("block", F.monotonically_increasing_id()), name)
+
+    asked, held = packed(queries, QUERIES, "query-blocks"), packed(items, ITEMS, "item-blocks")
+    groups = max(1, -(-asked.count() // HELD))
+    none = F.lit(None).cast("array<bigint>")
+    first = _meet(asked.withColumns({"asked": none, "least": none}), held, groups, _local, k, parts)
     # fewer than k entries in phase 1 are all there are: then every item is sufficient
     cutoff = first.groupBy("query_id").agg(F.min("score").alias("least"), F.count("*").alias("n")).where(F.col("n") == k)
-    by_block = asked.select("q_block", "q_ids").mapInArrow(_ids, "q_block bigint, query_id bigint").join(cutoff, "query_id")
-    by_block = by_block.groupBy("q_block").agg(F.collect_list("query_id").alias("asked"), F.collect_list("least").alias("least"))
-    entries = met.join(by_block, "q_block", "left").withColumn("asked", F.coalesce("asked", F.array().cast("array<bigint>")))
-    entries = entries.withColumn("least", F.coalesce("least", F.array().cast("array<bigint>")))
-    best = _ranked(entries.mapInArrow(_sufficient(k, parts), fields), k)
+    by_block = asked.select("block", "ids").mapInArrow(_ids, "block bigint, query_id bigint").join(cutoff, "query_id")
+    by_block = by_block.groupBy("block").agg(F.collect_list("query_id").alias("asked"), F.collect_list("least").alias("least"))
+    best = _meet(asked.join(by_block, "block", "left"), held, groups, _sufficient, k, parts)
     return best.select("query_id", "rank", "vec_id", "score")
 
 
@@ -182,7 +212,7 @@ def _ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block, ids in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             ids = np.frombuffer(ids, np.int64)
-            yield pa.RecordBatch.from_pydict({"q_block": np.full(len(ids), block), "query_id": ids})
+            yield pa.RecordBatch.from_pydict({"block": np.full(len(ids), block), "query_id": ids})
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -162,6 +162,24 @@ def test_top_scores_equal_brute_force(spark):
     assert {(r["query_id"], r["rank"], r["vec_id"], r["score"]) for r in found} == want
 
 
+def broadcast_columns(plan):
+    """The types of what each broadcast in a physical plan sends."""
+    inner = plan.executedPlan() if plan.nodeName().startswith("AdaptiveSparkPlan") else None
+    children = [inner] if inner else [plan.children().apply(i) for i in range(plan.children().size())]
+    own = [plan.schema().simpleString()] if plan.nodeName() == "BroadcastExchange" else []
+    return own + [x for child in children for x in broadcast_columns(child)]
+
+
+def test_top_scores_broadcast_no_vectors_and_do_not_depend_on_groups(spark, monkeypatch):
+    _, table = vectors(spark)
+    queries = table.where("vec_id % 5 = 0")
+    whole = top_scores.top_scores(queries, table, k=3)
+    assert not [x for x in broadcast_columns(whole._jdf.queryExecution().executedPlan()) if "binary" in x]
+    for name, size in (("QUERIES", 2), ("ITEMS", 5), ("HELD", 3)):
+        monkeypatch.setattr(top_scores, name, size)
+    assert sorted(top_scores.top_scores(queries, table, k=3).collect()) == sorted(whole.collect())
+
+
 def test_scores_beyond_exact_doubles_rank_as_whole_numbers(spark):
     # made-up vectors; with scale 1 the scores of items 1 to 4 differ by one, above 2**53
     big = 2.0**53
