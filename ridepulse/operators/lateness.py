@@ -19,16 +19,17 @@ blocked scan so that no task receives more than its share of records:
 
 1. records are counted per millisecond of arrival, and running sums of the
    counts cut the arrival order into blocks of about equal size, several for
-   each shuffle partition; the boundaries (one value per block) become
-   constants of the plan, so every retry assigns the same blocks;
+   each task; the boundaries (one value per block) become constants of the
+   plan, so every retry assigns the same blocks;
 2. the largest event time per block is aggregated (partially, before its
    shuffle) into a table of one row per block, and an exclusive running
    maximum over that table gives each block the maximum over all earlier
-   blocks; it is broadcast, its size fixed by the number of shuffle partitions;
+   blocks; it is broadcast, one row for some ten thousand records or more;
 3. the records are shuffled once, on their block, and a window function ordered
    by ``(arrival_ts, msg_id)`` inside each block adds the records of the same
    block that came earlier. Copies of a record share their arrival time, so
-   they meet in the same block and de-duplicate there.
+   they meet in the same block and de-duplicate there. The number of tasks
+   grows with the records, so that what one task holds does not.
 
 Blocks split any busy stretch of arrival time, down to a single millisecond:
 only records that arrive in the very same one are always in one block.
@@ -52,6 +53,7 @@ LATE_ALLOWED = "late_allowed"
 DROPPED = "dropped"
 
 BLOCKS_PER_PARTITION = 8  # enough that hashing blocks to shuffle partitions fills them evenly
+TASK_RECORDS = 400_000  # records for one task to order, about
 
 _BLOCK = "_block"
 _PRIOR = "_prior"
@@ -61,14 +63,18 @@ _BEFORE = Window.unboundedPreceding
 def arrival_blocks(df: DataFrame, order_ts: str = "arrival_ts", blocks: int | None = None) -> list[float]:
     """Boundaries cutting ``order_ts`` into about ``blocks`` equal parts (epoch microseconds).
 
+    Without ``blocks`` there are several for each shuffle partition and for
+    every ``TASK_RECORDS`` records.
     Records are counted per millisecond, partially before the shuffle. The
     counts are summed up within each hour, which has a bounded number of
-    milliseconds, and over the hours. The driver receives at most
-    ``blocks - 1`` values.
+    milliseconds, and over the hours. The driver receives one value per block.
     """
-    blocks = blocks or BLOCKS_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if blocks <= 1:
-        return []
+    return _blocks_and_records(df, order_ts, blocks)[0]
+
+
+def _blocks_and_records(df: DataFrame, order_ts: str, blocks: int | None) -> tuple[list[float], int]:
+    """The boundaries of ``arrival_blocks`` and the number of records that they divide."""
+    least = BLOCKS_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = df.where(F.col(order_ts).isNotNull()).groupBy(F.unix_millis(order_ts).alias("ms")).agg(F.count(F.lit(1)).alias("n"))
     counts = counts.withColumn("hour", F.floor(F.col("ms") / HOUR_MS))
     hours = counts.groupBy("hour").agg(F.sum("n").alias("hour_n"))
@@ -77,9 +83,10 @@ def arrival_blocks(df: DataFrame, order_ts: str = "arrival_ts", blocks: int | No
                          (F.sum("hour_n").over(Window.orderBy("hour").rowsBetween(_BEFORE, 0)) - F.col("hour_n")).alias("earlier"))
     within = F.sum("n").over(Window.partitionBy("hour").orderBy("ms").rowsBetween(_BEFORE, 0)) - F.col("n")
     before = counts.withColumn("within", within).join(hours, "hour")
-    block = F.floor((F.col("earlier") + F.col("within")) / F.col("total") * blocks)
-    first = before.groupBy(block.alias("block")).agg(F.min("ms").alias("ms")).where("block > 0")
-    return sorted(row.ms * 1000.0 for row in first.collect())
+    number = F.lit(blocks) if blocks else F.greatest(F.lit(least), F.ceil(F.col("total") / TASK_RECORDS * BLOCKS_PER_PARTITION))
+    block = F.floor((F.col("earlier") + F.col("within")) / F.col("total") * number)
+    first = before.groupBy(block.alias("block")).agg(F.min("ms").alias("ms"), F.max("total").alias("total")).collect()
+    return sorted(row.ms * 1000.0 for row in first if row.block > 0), max((row.total for row in first), default=0)
 
 
 def prior_max(
@@ -103,7 +110,7 @@ def prior_max(
     feed, say), to take them from a cheaper scan. Boundaries only steer how
     evenly the blocks fill, never the result.
     """
-    bounds = arrival_blocks(bounds_from if bounds_from is not None else df, order_ts, blocks)
+    bounds, records = _blocks_and_records(bounds_from if bounds_from is not None else df, order_ts, blocks)
     if bounds:
         bucketizer = Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol="_us", outputCol=_BLOCK,
                                 handleInvalid="keep")
@@ -118,7 +125,11 @@ def prior_max(
     prefix = per_block.select(_BLOCK, F.max("_m").over(earlier).alias(_PRIOR))
 
     # step 3: one shuffle of the records, on their block
-    rows = rows.repartition(_BLOCK)
+    if records > TASK_RECORDS:  # a fixed number, as small partitions would be merged by their bytes
+        tasks = max(math.ceil(records / TASK_RECORDS), df.sparkSession.sparkContext.defaultParallelism)
+        rows = rows.repartition(tasks, _BLOCK)
+    else:
+        rows = rows.repartition(_BLOCK)
     if dedup:
         rows = rows.distinct()
     same_block = Window.partitionBy(_BLOCK).orderBy(order_ts, tiebreak).rowsBetween(_BEFORE, -1)

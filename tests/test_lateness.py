@@ -5,6 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from ridepulse.operators import lateness
 from ridepulse.operators.lateness import arrival_blocks, classify, prior_max
 
 EPOCH = dt.datetime(2025, 3, 3, 7, 59, 58, tzinfo=dt.timezone.utc)
@@ -93,3 +94,11 @@ def test_blocks_fill_evenly_whatever_the_spread_of_arrivals(spark):
     micros = [(t - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1) for t, in busy + calm]
     sizes = [sum(a <= m < b for m in micros) for a, b in zip([float("-inf"), *bounds], [*bounds, float("inf")])]
     assert sum(sizes) == 10_000 and max(sizes) <= 520
+
+
+def test_more_records_make_more_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(lateness, "TASK_RECORDS", 100, raising=False)
+    for n in (2_000, 8_000):
+        df = spark.range(n).selectExpr("id AS msg_id", "timestamp_millis(id * 7) AS arrival_ts", "id % 1000 AS pickup_ms")
+        held = prior_max(df, "pickup_ms", "m").groupBy(F.spark_partition_id()).count().collect()
+        assert sum(row["count"] for row in held) == n and max(row["count"] for row in held) <= 400
