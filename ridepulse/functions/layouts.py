@@ -146,7 +146,8 @@ def split_line(line: Column, layout: Layout | None = None) -> Column:
 
 
 def strip_trailing_commas(line: Column) -> Column:
-    return F.rtrim(line, F.lit(","))
+    # trimming maps out the whole line first, so only lines that need it are trimmed
+    return F.when(line.endswith(","), F.rtrim(line, F.lit(","))).otherwise(line)
 
 
 def ascii_digits(text: Column) -> Column:

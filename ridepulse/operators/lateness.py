@@ -35,6 +35,13 @@ Blocks split any busy stretch of arrival time, down to a single millisecond:
 only records that arrive in the very same one are always in one block.
 Correctness does not depend on the boundaries; only the balance of the blocks
 does.
+
+A job that only asks which records are dropped needs no watermark per record.
+All records of a window become late at the same point of the arrival order:
+after the first record whose event time, minus the delay, reaches the window's
+end. ``window_closings`` finds these points with plain aggregates, and
+``classify`` compares each record with that of its window, so the records are
+neither shuffled nor sorted.
 """
 
 from __future__ import annotations
@@ -54,6 +61,7 @@ DROPPED = "dropped"
 
 BLOCKS_PER_PARTITION = 8  # enough that hashing blocks to shuffle partitions fills them evenly
 TASK_RECORDS = 400_000  # records for one task to order, about
+SPAN_WINDOWS = 4_096  # most windows for one task to order
 
 _BLOCK = "_block"
 _PRIOR = "_prior"
@@ -169,6 +177,38 @@ def lateness_status(watermark: Column, window_end: Column, lateness_ms: int) ->
     )
 
 
+def _end_of_window(time_ms: str, size_ms: int) -> Column:
+    size = F.lit(size_ms).cast("bigint")
+    return F.try_add(F.col(time_ms), size - F.pmod(F.col(time_ms), size))  # fits even where the start does not
+
+
+def window_closings(rides: DataFrame, time_ms: str, size_ms: int, delay_ms: int) -> DataFrame:
+    """Where in the arrival order each window closes: ``(window_end, closed_ts, closed_id)``.
+
+    That is the first record, in ``(arrival_ts, msg_id)`` order, whose watermark
+    has reached the end of the window. Windows that no record of theirs
+    follows are left out, as nothing in them is late. ``rides`` is read three
+    times; only one row per window is shuffled by each task.
+    """
+    mark = F.try_subtract(F.col(time_ms), F.lit(delay_ms).cast("bigint"))
+    last_closed = F.coalesce(window_start_of(F.try_add(mark, F.lit(1)), size_ms), window_start_of(mark, size_ms))
+    marks = rides.select(last_closed.alias("window_end"), F.col("arrival_ts").alias("ts"), "msg_id").where("window_end is not null")
+    # the first arrival, then the smallest id in it: numbers aggregate without sorting, pairs of them do not
+    first = marks.groupBy("window_end").agg(F.min("ts").alias("ts"))
+    first = marks.join(F.broadcast(first), ["window_end", "ts"]).groupBy("window_end", "ts").agg(F.min("msg_id").alias("id"))
+    own = rides.groupBy(_end_of_window(time_ms, size_ms).alias("window_end")).agg(F.max("arrival_ts").alias("latest"))
+    windows = own.where("window_end is not null").join(first, "window_end", "full")
+    windows = windows.withColumn("at", F.when(F.col("ts").isNotNull(), F.struct("ts", "id")))
+
+    # what closes a window closes all before it: the smallest position over this and all later windows
+    windows = windows.withColumn("span", F.floor(F.col("window_end") / (size_ms * SPAN_WINDOWS)))
+    spans = windows.groupBy("span").agg(F.min("at").alias("at"))
+    spans = spans.select("span", F.min("at").over(Window.orderBy(F.desc("span")).rowsBetween(_BEFORE, -1)).alias("beyond"))
+    within = F.min("at").over(Window.partitionBy("span").orderBy(F.desc("window_end")).rowsBetween(_BEFORE, 0))
+    closed = windows.withColumn("at", within).join(spans, "span").withColumn("at", F.least("at", "beyond"))
+    return closed.where("latest >= at.ts").select("window_end", F.col("at.ts").alias("closed_ts"), F.col("at.id").alias("closed_id"))
+
+
 def classify(
     rides: DataFrame,
     time_ms: str,
@@ -178,12 +218,27 @@ def classify(
     dedup: bool = True,
     bounds_from: DataFrame | None = None,
     seen: int | None = None,
+    closings: DataFrame | None = None,
 ) -> DataFrame:
-    """Each distinct record with ``window_start``, ``window_end``, ``watermark`` and ``status``."""
+    """Each distinct record with ``window_start``, ``window_end``, ``watermark`` and ``status``.
+
+    With ``closings``, the ``window_closings`` of the same rides, the status comes
+    from these: there is no ``watermark`` column, copies stay unless ``dedup``
+    is set, and no lateness can be allowed.
+    """
+    start, end = window_start_of(F.col(time_ms), size_ms), _end_of_window(time_ms, size_ms)
+    if closings is not None:
+        if lateness_ms:
+            raise ValueError("closings tell on-time from dropped records only, so lateness_ms has to be 0")
+        rides = rides.distinct() if dedup else rides
+        marked = rides.withColumn("window_start", start).withColumn("window_end", end).join(F.broadcast(closings), "window_end", "left")
+        late = (F.col("arrival_ts") > F.col("closed_ts")) | (
+            (F.col("arrival_ts") == F.col("closed_ts")) & (F.col("msg_id") > F.col("closed_id")))
+        before = F.try_subtract(F.lit(seen).cast("bigint"), F.lit(delay_ms).cast("bigint"))
+        late = F.coalesce(late, F.lit(False)) | (lateness_status(before, F.col("window_end"), 0) == DROPPED)
+        status = F.when(late, F.lit(DROPPED)).otherwise(F.lit(ON_TIME))
+        return marked.select(*rides.columns, "window_start", "window_end", status.alias("status"))
     marked = with_watermark(rides, time_ms, delay_ms, dedup=dedup, bounds_from=bounds_from, seen=seen)
-    start = window_start_of(F.col(time_ms), size_ms)
-    size = F.lit(size_ms).cast("bigint")
-    end = F.try_add(F.col(time_ms), size - F.pmod(F.col(time_ms), size))  # fits even where the start does not
     marked = marked.withColumn("window_start", start).withColumn("window_end", end)
     return marked.withColumn("status", lateness_status(F.col("watermark"), F.col("window_end"), lateness_ms))
 

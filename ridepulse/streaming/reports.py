@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 from ..functions.layouts import FARE, RIDE, TRIP, Layout
 from ..functions.timecols import window_end, window_start
 from ..operators.ingest import rejects, valid_records
-from ..operators.lateness import DROPPED, classify
+from ..operators.lateness import DROPPED, ON_TIME, classify, window_closings
 from ..operators.windows import top_per_window, with_arrival_ms
 from ..sources.feeds import FARE_FEED, RIDE_FEED, TRIP_FEED
 from ..sources.sinks import BATCH_COLUMN, path_exists, remove_folder
@@ -151,37 +151,44 @@ def report_writer(report: Report, out_dir: str, run: int = 0, partitions: Sequen
             known = F.broadcast(stored.select("topic_partition", "next_offset"))
             batch = batch.join(known, "topic_partition", "left").where("next_offset is null or msg_offset >= next_offset")
             batch = batch.drop("next_offset")
-        batch = batch.distinct().persist()
-        rides = with_arrival_ms(valid_records(batch, report.layout))
-        event = F.max(report.time_ms) if report.by_event else F.lit(None)
-        seen = _closed_before(report, progress, partitions)
+        held = []
 
+        # copies are still present; they are dropped from the few columns that each output needs
         if report.by_event:
+            rides = valid_records(batch, report.layout).persist()
+            closings = window_closings(rides, report.time_ms, report.size_ms, report.delay_ms).persist()
+            held += [rides, closings]
             earlier = max((p[2] for p in progress.values() if p[2] is not None), default=None)
-            marked = classify(rides, report.time_ms, report.size_ms, report.delay_ms, dedup=False, seen=earlier)
-            marked = marked.withColumn("late", F.col("status") == DROPPED).drop("status", "watermark", "window_end")
+            marked = classify(with_arrival_ms(rides), report.time_ms, report.size_ms, report.delay_ms, dedup=False,
+                              seen=earlier, closings=closings).drop("window_end")
+            late, counted = (marked.where(F.col("status") == status).drop("status") for status in (DROPPED, ON_TIME))
         else:
-            marked = rides.withColumn("window_start", window_start("arrival_ms", report.size_ms))
-            marked = marked.withColumn("late", window_end("window_start", report.size_ms) <= F.lit(seen))
-        marked = marked.persist()
+            start = window_start(F.unix_millis("arrival_ts"), report.size_ms)
+            passed = window_end(start, report.size_ms) <= F.lit(_closed_before(report, progress, partitions))
+            late, counted = (  # told apart before their lines are parsed
+                with_arrival_ms(valid_records(batch.where(part), report.layout)).withColumn("window_start", start)
+                for part in (passed, ~F.coalesce(passed, F.lit(False))))
 
         store(rejects(batch, report.layout, report.feed, keep_line=True), "quarantine")
-        store(marked.where("late").drop("late"), "late")
+        store(late.distinct(), "late")
 
         positions = batch.groupBy("topic_partition").agg(F.max("msg_offset") + 1, F.max(F.unix_millis("arrival_ts")))
-        events = {r[0]: r[1] for r in rides.groupBy("topic_partition").agg(event.cast("bigint")).collect()}
+        events = {}
+        if report.by_event:
+            events = {r[0]: r[1] for r in rides.groupBy("topic_partition").agg(F.max(report.time_ms)).collect()}
         for partition, offset, arrival in positions.collect():
             old = progress.get(partition, (None, None, None))
             times = [t for t in (old[2], events.get(partition)) if t is not None]
             progress[partition] = (offset, arrival, max(times, default=None))
         store(spark.createDataFrame([(k, *v) for k, v in progress.items()], PROGRESS).coalesce(1), "progress")
 
-        totals = marked.where("not coalesce(late, false)").select(
+        totals = counted.select(
             "window_start", F.expr(report.item).alias("item"), F.expr(report.value).cast("bigint").alias("value"),
-            "arrival_ts", "msg_id")
+            "arrival_ts", "msg_id").distinct()
         if batch_id:
             totals = totals.unionByName(spark.read.schema(TOTALS).parquet(place("open", batch_id - 1)))
         totals = _totals(report, totals).persist()
+        held.append(totals)
         closed = F.coalesce(window_end("window_start", report.size_ms) <= F.lit(_closed_before(report, progress, partitions)),
                             F.lit(False))
         store(_results(report, totals.where(closed)), "results")
@@ -189,8 +196,8 @@ def report_writer(report: Report, out_dir: str, run: int = 0, partitions: Sequen
         outdated.append(place("open"))
         while len(outdated) > 2:
             remove_folder(spark, outdated.pop(0))
-        for held in (totals, marked, batch):
-            held.unpersist()
+        for table in held:
+            table.unpersist()
 
     return write
 

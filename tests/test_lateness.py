@@ -6,7 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from ridepulse.operators import lateness
-from ridepulse.operators.lateness import arrival_blocks, classify, prior_max
+from ridepulse.operators.lateness import arrival_blocks, classify, prior_max, window_closings
 
 EPOCH = dt.datetime(2025, 3, 3, 7, 59, 58, tzinfo=dt.timezone.utc)
 
@@ -102,3 +102,20 @@ def test_more_records_make_more_tasks_not_larger_ones(spark, monkeypatch):
         df = spark.range(n).selectExpr("id AS msg_id", "timestamp_millis(id * 7) AS arrival_ts", "id % 1000 AS pickup_ms")
         held = prior_max(df, "pickup_ms", "m").groupBy(F.spark_partition_id()).count().collect()
         assert sum(row["count"] for row in held) == n and max(row["count"] for row in held) <= 400
+
+
+def test_closings_tell_late_records_without_moving_them(spark):
+    for seed, delay, seen, size in [(1, 0, None, 1_000), (2, 2_000, None, 10_000), (3, 1_000, 1_740_988_790_000, 10_000)]:
+        rows = _rows(seed, 400)
+        # records made up for the test: ties in arrival time, and times at both ends of 64 bits
+        rows += [(10**6 + i, rows[0][1], t) for i, t in enumerate([-(2**63), -(2**63) + 1, 1_740_988_830_000, 5])]
+        rows += [(10**7, EPOCH + dt.timedelta(hours=2), 2**63 - 1), (10**7 + 1, EPOCH + dt.timedelta(hours=2), 2**63 - 2)]
+        df = spark.createDataFrame(rows, "msg_id BIGINT, arrival_ts TIMESTAMP, pickup_ms BIGINT")
+        closings = window_closings(df, "pickup_ms", size, delay)
+        closings = spark.createDataFrame(closings.collect(), closings.schema)
+        marked = classify(df, "pickup_ms", size, delay, dedup=False, seen=seen, closings=closings)
+        scanned = classify(df, "pickup_ms", size, delay, dedup=False, seen=seen).drop("watermark")
+        assert sorted(map(str, marked.collect())) == sorted(map(str, scanned.select(marked.columns).collect()))
+        assert {row.status for row in marked.collect()} == {"on_time", "dropped"}
+        plan = marked._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning" not in plan and "Sort" not in plan and "Window " not in plan
